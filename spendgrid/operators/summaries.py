@@ -146,7 +146,7 @@ def _both_dimensions(ledger: DataFrame, kind_col: str, name_col: str) -> DataFra
         F.struct(F.lit("budget_line").alias(kind_col), F.col("budget_line").alias(name_col)),
     )
     return (ledger.select(F.inline(pair)).where(F.col(name_col).isNotNull())
-            .groupBy(kind_col, name_col).agg())
+            .distinct())
 
 
 def dimension_values(ledger: DataFrame) -> DataFrame:
