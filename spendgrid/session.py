@@ -23,17 +23,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "spend
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables, checkpoints and stream progress.
 
-    Jobs write intermediate tables, checkpoints and stream progress below it, so
-    it must be storage every executor can reach.  The library never picks a
-    folder of its own.
+    It is ``spark.checkpoint.dir`` when the cluster names one, else the
+    context's checkpoint folder, else a folder below the session's warehouse
+    (which a cluster keeps on shared storage).  The library never falls back
+    to a machine-local temporary folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_spendgrid_work"
     return base.rstrip("/")
 
 
