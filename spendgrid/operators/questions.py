@@ -60,6 +60,9 @@ def route(question: Column) -> tuple[Column, Column]:
     amount = F.regexp_replace(F.regexp_extract(q, AMOUNT_PATTERN, 1), ",", "").cast("double")
     threshold = F.when(amount_text == "", F.lit(DEFAULT_THRESHOLD)).otherwise(
         amount * F.when(amount_text.contains("k"), F.lit(1000.0)).otherwise(F.lit(1.0)))
+    year_text = F.regexp_extract(q, r"\b(20\d{2})\b", 1)
+    month_param = F.when(year_text != "", F.format_string("%s-%02d", year_text, month_hit)).otherwise(
+        month_hit.cast("string"))
     quoted = F.regexp_extract(q, TERM_PATTERN, 1)
     bare = F.regexp_extract(q, TERM_PATTERN, 2)
     term = F.when(quoted != "", quoted).when(bare != "", bare)
@@ -81,7 +84,7 @@ def route(question: Column) -> tuple[Column, Column]:
         .when(_any_word(q, "bar") | q.rlike(r"\bproject\b"), "project_totals")
         .when(_any_word(q, "export") & (q.contains("pdf") | q.contains("report")), "export_report")
         .otherwise("unknown"))
-    parameter = (F.when(intent == "month_spend", month_hit.cast("string"))
+    parameter = (F.when(intent == "month_spend", month_param)
                  .when(intent == "months_above", F.format_string("%.2f", threshold))
                  .when(intent == "term_lookup", term))
     return intent, parameter
@@ -142,14 +145,21 @@ def _fixed_answers(ledger: DataFrame) -> DataFrame:
 
 
 def _month_answers(ledger: DataFrame) -> DataFrame:
-    """Answers for each calendar month, using the latest year that has it (at most 12 rows)."""
+    """Answers for every observed (year, month), and for each month in its latest year.
+
+    Both sets are bounded by the calendar span of the ledger (at most 12 rows per year).
+    """
     by_month = (ledger.where(F.col("txn_date").isNotNull())
                 .groupBy(F.month("txn_date").alias("m"), F.year("txn_date").alias("y"))
                 .agg(money.total("amount").alias("amount")))
-    latest = by_month.groupBy("m").agg(F.max_by(F.struct("y", "amount"), "y").alias("l"))
-    return latest.select(F.lit("month_spend").alias("intent"), F.col("m").cast("string").alias("parameter"),
-                         F.format_string("Spend in %d-%02d was %s.", "l.y", "m",
-                                         money.money_text("l.amount")).alias("answer"))
+    text = F.format_string("Spend in %d-%02d was %s.", "y", "m", money.money_text("amount"))
+    dated = by_month.select(F.lit("month_spend").alias("intent"),
+                            F.format_string("%d-%02d", "y", "m").alias("parameter"), text.alias("answer"))
+    latest = (by_month.groupBy("m").agg(F.max_by(F.struct("y", "amount"), "y").alias("l"))
+              .select("m", "l.y", "l.amount"))
+    undated = latest.select(F.lit("month_spend").alias("intent"), F.col("m").cast("string").alias("parameter"),
+                            text.alias("answer"))
+    return dated.unionByName(undated)
 
 
 def _threshold_answers(ledger: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -188,6 +198,7 @@ def _term_answers(ledger: DataFrame, terms: DataFrame) -> DataFrame:
 
 STATIC_ANSWERS = {
     "no_question": "Please type a question about the spending data.",
+    "month_spend": "There is no spending data for that month.",
     "unclear_filter": "Which project or budget line should be filtered? Name it after 'for'.",
     "export_report": "The spending report can be exported from the report tables.",
     "unknown": "Try asking about total expenses, project breakdown, monthly trends, or filtering.",
