@@ -42,11 +42,19 @@ def write_csv(df: DataFrame, path: str) -> None:
     as_text(df).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
+_EMPTY_MARK = "\u0001empty\u0001"
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a headed CSV folder back with every column as text (quoted line breaks allowed)."""
+    """Read a headed CSV folder back with every column as text (quoted line breaks allowed).
+
+    An empty field is null and a quoted empty field (``""``) is the empty string,
+    as they were written.
+    """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
-            .option("emptyValue", "").csv(path))
+    raw = (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
+           .option("emptyValue", _EMPTY_MARK).csv(path))
+    return raw.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in columns])
 
 
 def write_documents(docs: DataFrame, path: str, column: str = "doc") -> None:

@@ -156,6 +156,16 @@ def decode_file(file_name: str, content: bytes) -> tuple[str | None, list[str],
     return None, header, rows
 
 
+def _frame(records: list[dict], columns: list[str]) -> pd.DataFrame:
+    """Records as a frame with fixed dtypes, so all-null columns still convert to Arrow."""
+    pdf = pd.DataFrame.from_records(records, columns=columns)
+    types = {"file_id": "int64", "row_num": "Int32", "has_vendor": "bool", "has_start": "bool", "has_end": "bool"}
+    for c in columns:
+        if c not in types and c != "uploaded_at":
+            types[c] = "object"
+    return pdf.astype(types)
+
+
 def _decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = [c.split(" ")[0] for c in RAW_SCHEMA.split(", ")]
     out: list[dict] = []
@@ -177,10 +187,10 @@ def _decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
                 values = {f: (row[i] if i < len(row) else "") for f, i in positions.items()}
                 out.append({**base, "row_num": row_num, **values})
                 if len(out) >= BATCH_ROWS:
-                    yield pd.DataFrame(out, columns=columns)
+                    yield _frame(out, columns)
                     out = []
     if out:
-        yield pd.DataFrame(out, columns=columns)
+        yield _frame(out, columns)
 
 
 def decode_uploads(uploads: DataFrame) -> DataFrame:
