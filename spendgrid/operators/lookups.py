@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spendgrid.functions import money
 from spendgrid.functions.text import contains_ignore_case, matches
 from spendgrid.operators.ranking import rank_rows
-from spendgrid.operators.summaries import totals_by
+from spendgrid.operators.summaries import spend_cube, totals_by
 
 
 def newest_first() -> list[Column]:
@@ -91,21 +91,26 @@ def term_lookup(ledger: DataFrame, term: str) -> DataFrame:
 
 
 def network_nodes(ledger: DataFrame, expanded: Sequence[str]) -> DataFrame:
-    """Every project, plus the lines used by expanded projects, sized relative to their kind."""
-    projects = totals_by(ledger, "project")
-    lines = totals_by(ledger, "budget_line")
-    used = ledger.where(F.col("project").isin(list(expanded)) & F.col("budget_line").isNotNull()) \
-        .select("budget_line").distinct() if expanded else None
+    """Every project, plus the lines used by expanded projects, sized relative to their kind.
+
+    Project, line and pair totals come from one :func:`spend_cube` (one scan);
+    a line's amount covers all projects, not only the expanded ones.
+    """
+    cube = spend_cube(ledger, {"project": ["project"], "budget_line": ["budget_line"],
+                               "pair": ["project", "budget_line"]})
+    g = F.col("grouping")
+    projects = cube.where((g == "project") & F.col("project").isNotNull())
+    lines = cube.where((g == "budget_line") & F.col("budget_line").isNotNull())
     p_max = projects.agg(F.max("amount")).scalar()
     l_max = lines.agg(F.max("amount")).scalar()
-    p_nodes = projects.select(F.lit("project").alias("kind"), F.col("project").alias("name"), "amount",
-                              money.ratio(F.col("amount"), p_max).alias("weight"))
-    out = p_nodes
-    if used is not None:
-        l_nodes = lines.join(used, "budget_line", "left_semi").select(
+    out = projects.select(F.lit("project").alias("kind"), F.col("project").alias("name"), "amount",
+                          money.ratio(F.col("amount"), p_max).alias("weight"))
+    if expanded:
+        used = cube.where((g == "pair") & F.col("project").isin(list(expanded))
+                          & F.col("budget_line").isNotNull()).select("budget_line")
+        out = out.unionByName(lines.join(used, "budget_line", "left_semi").select(
             F.lit("budget_line").alias("kind"), F.col("budget_line").alias("name"), "amount",
-            money.ratio(F.col("amount"), l_max).alias("weight"))
-        out = out.unionByName(l_nodes)
+            money.ratio(F.col("amount"), l_max).alias("weight")))
     return out.withColumn("size", F.lit(30.0) + F.lit(20.0) * F.col("weight"))
 
 

@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendgrid.functions import money, periods
-from spendgrid.operators.summaries import monthly_totals, totals_by
+from spendgrid.operators.summaries import month_figures, sorted_months, spend_cube
 
 # Keyword lists the router tests, by topic.
 KEYWORDS = {
@@ -90,29 +90,30 @@ def route(question: Column) -> tuple[Column, Column]:
     return intent, parameter
 
 
-def _fixed_answers(ledger: DataFrame) -> DataFrame:
+def question_cube(ledger: DataFrame) -> DataFrame:
+    """Every total the answers need, from one scan of the ledger."""
+    rows = (ledger.withColumn("month_start", periods.month_start("txn_date"))
+            .withColumn("non_positive", F.col("amount") <= 0))
+    return spend_cube(rows, {"project": ["project"], "budget_line": ["budget_line"], "month": ["month_start"],
+                             "non_positive": ["non_positive"]}, entries=True)
+
+
+def _fixed_answers(cube: DataFrame) -> DataFrame:
     """One answer row per analysis that needs no parameter (a handful of rows by construction)."""
-    projects = totals_by(ledger, "project")
-    p = projects.agg(
+    g = F.col("grouping")
+    p = cube.where((g == "project") & F.col("project").isNotNull()).agg(
         money.total("amount").alias("total"), F.count(F.lit(1)).alias("n"),
         F.min_by(F.struct("project", "amount"), F.struct(-F.col("amount"), F.col("project"))).alias("top"),
         money.mean("amount").alias("mean"))
-    lines = totals_by(ledger, "budget_line")
-    line_total = lines.agg(money.total("amount")).scalar()
-    top_line = lines.agg(F.min_by(F.struct("budget_line", "amount"),
-                                  F.struct(-F.col("amount"), F.col("budget_line"))).alias("t"))
-    monthly = monthly_totals(ledger)
-    m = monthly.agg(F.count(F.lit(1)).alias("n"), money.mean("amount").alias("mean"),
-                    F.max_by(F.struct("month_start", "amount"), "month_start").alias("last"),
-                    F.min_by(F.struct(periods.month_label("month_start").alias("m"), "amount"),
-                             F.struct(-F.col("amount"), F.col("month_start"))).alias("peak"))
-    latest_first = Window.orderBy(F.col("month_start").desc())
-    change = (monthly.withColumn("_d", F.row_number().over(latest_first)).where(F.col("_d") <= 2)
-              .agg(F.max(F.when(F.col("_d") == 1, F.col("amount"))).alias("last"),
-                   F.max(F.when(F.col("_d") == 2, F.col("amount"))).alias("prev"),
-                   F.max(F.when(F.col("_d") == 1, F.col("month_start"))).alias("month_start")))
-    neg = ledger.agg(F.count_if(F.col("amount") <= 0).alias("n"),
-                     money.total(F.when(F.col("amount") <= 0, F.col("amount"))).alias("s"))
+    lines = cube.where((g == "budget_line") & F.col("budget_line").isNotNull())
+    t = lines.agg(money.total("amount").alias("total"),
+                  F.min_by(F.struct("budget_line", "amount"),
+                           F.struct(-F.col("amount"), F.col("budget_line"))).alias("t"))
+    m = cube.agg(sorted_months().alias("months"))
+    fig = month_figures(F.col("months"))
+    neg = cube.where((g == "non_positive") & F.col("non_positive")).agg(
+        F.coalesce(F.sum("entries"), F.lit(0)).alias("n"), money.total("amount").alias("s"))
+    last = F.element_at("months", -1)
     rows = [
         p.select(F.lit("project_totals").alias("intent"), F.format_string(
             "Total spend is %s across %d projects; the largest is %s with %s.", money.money_text("total"),
@@ -122,18 +123,19 @@ def _fixed_answers(ledger: DataFrame) -> DataFrame:
             money.money_text("top.amount"), money.money_text("mean")).alias("answer")),
         p.select(F.lit("project_average").alias("intent"), F.format_string(
             "The mean project total is %s over %d projects.", money.money_text("mean"), "n").alias("answer")),
-        top_line.select(F.lit("budget_line_shares").alias("intent"), F.format_string(
+        t.select(F.lit("budget_line_shares").alias("intent"), F.format_string(
             "%s is the largest budget line: %s, %.1f%% of budget-line spend.", "t.budget_line",
-            money.money_text("t.amount"), money.pct(F.col("t.amount"), line_total)).alias("answer")),
+            money.money_text("t.amount"), money.pct(F.col("t.amount"), F.col("total"))).alias("answer")),
         m.select(F.lit("monthly_trend").alias("intent"), F.format_string(
-            "%d months observed; the latest, %s, totals %s; the peak is %s with %s.", "n",
-            periods.month_label("last.month_start"), money.money_text("last.amount"), "peak.m",
-            money.money_text("peak.amount")).alias("answer")),
+            "%d months observed; the latest, %s, totals %s; the peak is %s with %s.", fig["months"],
+            periods.month_label(last["month_start"]), money.money_text(last["amount"]), fig["peak_month"],
+            money.money_text(fig["peak_amount"])).alias("answer")),
         m.select(F.lit("monthly_average").alias("intent"), F.format_string(
-            "Mean monthly spend is %s over %d months.", money.money_text("mean"), "n").alias("answer")),
-        change.select(F.lit("monthly_variance").alias("intent"), F.format_string(
-            "Spend in %s changed by %s from the month before.", periods.month_label("month_start"),
-            F.coalesce(money.signed_pct_text(money.change_pct("last", "prev")), F.lit("an undefined share")))
+            "Mean monthly spend is %s over %d months.", money.money_text(fig["avg_monthly"]),
+            fig["months"]).alias("answer")),
+        m.select(F.lit("monthly_variance").alias("intent"), F.format_string(
+            "Spend in %s changed by %s from the month before.", periods.month_label(last["month_start"]),
+            F.coalesce(money.signed_pct_text(fig["mom_change_pct"]), F.lit("an undefined share")))
             .alias("answer")),
         neg.select(F.lit("non_positive_entries").alias("intent"), F.format_string(
             "%d entries are zero or negative, totalling %s.", "n", money.money_text("s")).alias("answer")),
@@ -144,14 +146,13 @@ def _fixed_answers(ledger: DataFrame) -> DataFrame:
     return out.withColumn("parameter", F.lit(None).cast("string"))
 
 
-def _month_answers(ledger: DataFrame) -> DataFrame:
+def _month_answers(cube: DataFrame) -> DataFrame:
     """Answers for every observed (year, month), and for each month in its latest year.
 
     Both sets are bounded by the calendar span of the ledger (at most 12 rows per year).
     """
-    by_month = (ledger.where(F.col("txn_date").isNotNull())
-                .groupBy(F.month("txn_date").alias("m"), F.year("txn_date").alias("y"))
-                .agg(money.total("amount").alias("amount")))
+    by_month = cube.where((F.col("grouping") == "month") & F.col("month_start").isNotNull()).select(
+        F.month("month_start").alias("m"), F.year("month_start").alias("y"), "amount")
     text = F.format_string("Spend in %d-%02d was %s.", "y", "m", money.money_text("amount"))
     dated = by_month.select(F.lit("month_spend").alias("intent"),
                             F.format_string("%d-%02d", "y", "m").alias("parameter"), text.alias("answer"))
@@ -162,9 +163,10 @@ def _month_answers(ledger: DataFrame) -> DataFrame:
     return dated.unionByName(undated)
 
 
-def _threshold_answers(ledger: DataFrame, thresholds: DataFrame) -> DataFrame:
+def _threshold_answers(cube: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Months above each asked threshold; monthly totals are bounded by the calendar span."""
-    monthly = monthly_totals(ledger).select(periods.month_label("month_start").alias("month"), "amount")
+    monthly = cube.where((F.col("grouping") == "month") & F.col("month_start").isNotNull()).select(
+        periods.month_label("month_start").alias("month"), "amount")
     hits = thresholds.join(F.broadcast(monthly), F.col("amount").cast("double") > F.col("t"), "left")
     return hits.groupBy("parameter").agg(F.count("month").alias("n"), F.min("month").alias("first"),
                                          F.max("month").alias("last")).select(
@@ -174,17 +176,18 @@ def _threshold_answers(ledger: DataFrame, thresholds: DataFrame) -> DataFrame:
                                     "first", "last")).alias("answer"))
 
 
-def _term_answers(ledger: DataFrame, terms: DataFrame) -> DataFrame:
+def _term_answers(cube: DataFrame, terms: DataFrame) -> DataFrame:
     """Total spend of the project, else budget line, whose name contains each asked term.
 
     Matching runs against the distinct project and line names (a small
     dimension), never against ledger rows; among several matches the smallest
     name is taken.
     """
-    names = (ledger.select(F.inline(F.array(
-        F.struct(F.lit(1).alias("tier"), F.col("project").alias("name"), F.col("amount")),
-        F.struct(F.lit(2).alias("tier"), F.col("budget_line").alias("name"), F.col("amount")))))
-        .where(F.col("name").isNotNull()).groupBy("tier", "name").agg(money.total("amount").alias("amount")))
+    g = F.col("grouping")
+    names = (cube.where(g.isin("project", "budget_line"))
+             .select(F.when(g == "project", 1).otherwise(2).alias("tier"),
+                     F.coalesce("project", "budget_line").alias("name"), "amount")
+             .where(F.col("name").isNotNull()))
     hits = terms.join(names, F.lower(F.col("name")).contains(F.lower(F.col("parameter"))), "left")
     best = hits.groupBy("parameter").agg(
         F.min_by(F.struct("tier", "name", "amount"), F.struct("tier", "name")).alias("b"))
@@ -213,10 +216,11 @@ def answer_questions(questions: DataFrame, ledger: DataFrame) -> DataFrame:
     thresholds = (routed.where(F.col("intent") == "months_above").select("parameter").distinct()
                   .withColumn("t", F.col("parameter").cast("double")))
     terms = routed.where(F.col("intent") == "term_lookup").select("parameter").distinct()
-    answers = (_fixed_answers(ledger).select("intent", "parameter", "answer")
-               .unionByName(_month_answers(ledger))
-               .unionByName(_threshold_answers(ledger, thresholds))
-               .unionByName(_term_answers(ledger, terms)))
+    cube = question_cube(ledger)
+    answers = (_fixed_answers(cube).select("intent", "parameter", "answer")
+               .unionByName(_month_answers(cube))
+               .unionByName(_threshold_answers(cube, thresholds))
+               .unionByName(_term_answers(cube, terms)))
     static = F.create_map(*[F.lit(x) for kv in STATIC_ANSWERS.items() for x in kv])
     joined = routed.join(answers, (routed["intent"] == answers["intent"])
                          & routed["parameter"].eqNullSafe(answers["parameter"]), "left")

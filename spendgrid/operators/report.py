@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendgrid.functions import money, periods
-from spendgrid.operators.summaries import kpi_summary, monthly_totals, totals_by
+from spendgrid.operators.summaries import month_figures, sorted_months, spend_cube
 
 TOP_PROJECTS = 7
 LAST_MONTHS = 6
@@ -31,31 +31,48 @@ def _numbered(top: DataFrame, order: list[Column], section: str, label: Column,
 
 
 def report_tables(ledger: DataFrame) -> DataFrame:
-    """Rows ``(section, position, label, detail, value)`` for all report sections."""
-    kpi = kpi_summary(ledger)
-    prev_zero_or_missing = F.col("mom_change_pct").isNull() | (F.col("_months") < 2)
-    monthly = monthly_totals(ledger)
-    months_seen = monthly.agg(F.count(F.lit(1))).scalar()
+    """Rows ``(section, position, label, detail, value)`` for all report sections.
+
+    All sections come from one :func:`spend_cube` of the ledger (one scan): per
+    project, per budget line, per pair, per month and overall.
+    """
+    cube = spend_cube(ledger.withColumn("month_start", periods.month_start("txn_date")), {
+        "project": ["project"], "budget_line": ["budget_line"], "pair": ["project", "budget_line"],
+        "month": ["month_start"], "all": [],
+    })
+    g = F.col("grouping")
+    head = cube.agg(
+        F.sum(F.when(g == "all", F.col("amount"))).alias("total_amount"),
+        F.count_if(g == "project").alias("project_count"),
+        sorted_months().alias("months"),
+    )
+    fig = month_figures(F.col("months"))
+    total = F.coalesce(F.col("total_amount"), F.lit(0)).cast(money.TOTAL_TYPE)
+    n = F.size("months")
+    prev = F.element_at("months", -2)["amount"]
+    mom_text = F.when((n < 2) | (prev == 0), F.lit("N/A")).otherwise(money.signed_pct_text(fig["mom_change_pct"]))
 
     def line(position: int, label: str, value: Column) -> Column:
         return F.struct(F.lit(position).alias("position"), F.lit(label).alias("label"), value.alias("value"))
 
-    mom_text = F.when(prev_zero_or_missing, F.lit("N/A")).otherwise(money.signed_pct_text("mom_change_pct"))
-    summary = kpi.withColumn("_months", months_seen).select(F.inline(F.array(
-        line(1, "Total Expenses", money.money_text("total_amount")),
+    summary = head.select(F.inline(F.array(
+        line(1, "Total Expenses", money.money_text(total)),
         line(2, "Projects", F.col("project_count").cast("string")),
-        line(3, "Avg/Project", money.money_text("per_project")),
+        line(3, "Avg/Project", money.money_text(money.ratio(total, F.col("project_count")))),
         line(4, "Month-over-Month", mom_text),
     ))).select(F.lit("summary").alias("section"), F.col("position").cast("int"), "label",
                F.lit(None).cast("string").alias("detail"), "value")
 
     proj_order = [F.col("amount").desc(), F.col("project").asc()]
-    projects = totals_by(ledger, "project").orderBy(*proj_order).limit(TOP_PROJECTS)
+    projects = cube.where((g == "project") & F.col("project").isNotNull()).orderBy(*proj_order).limit(TOP_PROJECTS)
     line_order = [F.col("amount").desc(), F.col("budget_line").asc()]
-    lines = totals_by(ledger, "budget_line").orderBy(*line_order).limit(TOP_LINES)
+    lines = (cube.where((g == "budget_line") & F.col("budget_line").isNotNull())
+             .orderBy(*line_order).limit(TOP_LINES))
     pair_order = [F.col("amount").desc(), F.col("project").asc(), F.col("budget_line").asc()]
-    pairs = totals_by(ledger, "project", "budget_line").orderBy(*pair_order).limit(TOP_CONNECTIONS)
-    recent = monthly.orderBy(F.col("month_start").desc()).limit(LAST_MONTHS)
+    pairs = (cube.where((g == "pair") & F.col("project").isNotNull() & F.col("budget_line").isNotNull())
+             .orderBy(*pair_order).limit(TOP_CONNECTIONS))
+    recent = (cube.where((g == "month") & F.col("month_start").isNotNull())
+              .orderBy(F.col("month_start").desc()).limit(LAST_MONTHS))
 
     return (summary
             .unionByName(_numbered(projects, proj_order, "projects", F.col("project"),

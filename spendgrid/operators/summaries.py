@@ -7,7 +7,7 @@ trimming, case folding or Unicode normalisation, and a null key forms no group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendgrid.functions import money, periods
@@ -56,38 +56,73 @@ def monthly_totals_report(ledger: DataFrame) -> DataFrame:
         periods.month_label("month_start").alias("month"), "amount", "entries")
 
 
-def kpi_summary(ledger: DataFrame) -> DataFrame:
-    """One row of headline figures for the dashboard.
+def spend_cube(ledger: DataFrame, groupings: dict[str, list[str]], entries: bool = False) -> DataFrame:
+    """Totals for several groupings from a single scan of the ledger.
 
-    The ledger is scanned once into per (month, project) sums; the total, the
-    project count and the monthly figures are all derived from that small table.
+    The ledger is first summed by every key used in any grouping (map-side
+    partial sums, one shuffle), and the grouping sets are then taken over that
+    small table.  The ``grouping`` column names the grouping of each row; keys
+    outside a row's grouping are null, and null key values form their own row.
     """
-    pm = (ledger.withColumn("month_start", periods.month_start("txn_date"))
-          .groupBy("month_start", "project").agg(money.total("amount").alias("amount")))
-    monthly = pm.where(F.col("month_start").isNotNull()).groupBy("month_start").agg(
-        F.sum("amount").alias("amount"))
-    latest_first = Window.orderBy(F.col("month_start").desc())
-    stats = monthly.withColumn("_d", F.row_number().over(latest_first)).agg(
-        F.max(F.when(F.col("_d") == 1, F.col("amount"))).alias("last"),
-        F.max(F.when(F.col("_d") == 2, F.col("amount"))).alias("prev"),
-        F.count(F.lit(1)).alias("n"),
-        money.mean("amount").alias("avg_monthly"),
-        F.min_by(F.struct("month_start", "amount"),
-                 F.struct(-F.col("amount"), F.col("month_start"))).alias("peak"),
+    keys: list[str] = []
+    for cols in groupings.values():
+        for c in cols:
+            if c not in keys:
+                keys.append(c)
+    aggs = [money.total("amount").alias("amount")]
+    if entries:
+        aggs.append(F.count(F.lit(1)).alias("entries"))
+    base = ledger.groupBy(*keys).agg(*aggs)
+    sums = [F.sum("amount").alias("amount")] + ([F.sum("entries").alias("entries")] if entries else [])
+    cube = base.groupingSets([list(cols) for cols in groupings.values()], *keys).agg(
+        *sums, F.grouping_id().alias("_gid"))
+    label = None
+    for name, cols in groupings.items():
+        gid = sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in cols)
+        label = (F.when(F.col("_gid") == gid, F.lit(name)) if label is None
+                 else label.when(F.col("_gid") == gid, F.lit(name)))
+    return cube.withColumn("grouping", label).drop("_gid")
+
+
+def month_figures(months: Column) -> dict[str, Column]:
+    """Latest change, mean and peak from a sorted array of ``struct(month_start, amount)``."""
+    n = F.size(months)
+    last = F.element_at(months, -1)["amount"]
+    prev = F.element_at(months, -2)["amount"]
+    peak = F.element_at(F.array_sort(F.transform(months, lambda m: F.struct(
+        (-m["amount"]).alias("k"), m["month_start"].alias("month_start"), m["amount"].alias("amount")))), 1)
+    mean = F.aggregate(months, F.lit(0.0), lambda acc, m: acc + m["amount"].cast("double")) / n
+    return {
+        "months": n,
+        "mom_change_pct": F.when(n < 2, F.lit(0.0)).otherwise(money.change_pct(last, prev)),
+        "avg_monthly": F.when(n > 0, mean),
+        "peak_month": F.when(n > 0, periods.month_label(peak["month_start"])),
+        "peak_amount": F.when(n > 0, peak["amount"]).cast(money.TOTAL_TYPE),
+    }
+
+
+def sorted_months() -> Column:
+    """Monthly totals of a cube as a sorted array; bounded by the calendar span, not the ledger."""
+    is_month = (F.col("grouping") == "month") & F.col("month_start").isNotNull()
+    return F.array_sort(F.collect_list(F.when(is_month, F.struct("month_start", "amount"))))
+
+
+def kpi_summary(ledger: DataFrame) -> DataFrame:
+    """One row of headline figures for the dashboard, from one scan of the ledger."""
+    cube = spend_cube(ledger.withColumn("month_start", periods.month_start("txn_date")),
+                      {"month": ["month_start"], "project": ["project"], "all": []})
+    one = cube.agg(
+        F.sum(F.when(F.col("grouping") == "all", F.col("amount"))).alias("total_amount"),
+        F.count_if(F.col("grouping") == "project").alias("project_count"),
+        sorted_months().alias("months"),
     )
-    total_amount = pm.agg(money.total("amount")).scalar()
-    project_count = pm.agg(
-        F.countDistinct("project") + F.coalesce(F.max(F.col("project").isNull().cast("int")), F.lit(0))
-    ).scalar()
-    mom = F.when(F.col("n") < 2, F.lit(0.0)).otherwise(money.change_pct("last", "prev"))
-    return stats.select(
-        total_amount.cast(money.TOTAL_TYPE).alias("total_amount"),
-        mom.alias("mom_change_pct"),
-        "avg_monthly",
-        periods.month_label("peak.month_start").alias("peak_month"),
-        F.col("peak.amount").cast(money.TOTAL_TYPE).alias("peak_amount"),
-        project_count.cast("long").alias("project_count"),
-        money.ratio(total_amount, project_count).alias("per_project"),
+    fig = month_figures(F.col("months"))
+    total = F.coalesce(F.col("total_amount"), F.lit(0)).cast(money.TOTAL_TYPE)
+    return one.select(
+        total.alias("total_amount"), fig["mom_change_pct"].alias("mom_change_pct"),
+        fig["avg_monthly"].alias("avg_monthly"), fig["peak_month"].alias("peak_month"),
+        fig["peak_amount"].alias("peak_amount"), F.col("project_count").cast("long").alias("project_count"),
+        money.ratio(total, F.col("project_count")).alias("per_project"),
     )
 
 

@@ -30,16 +30,27 @@ def keyed(ledger: DataFrame) -> DataFrame:
 
 
 def vendor_metrics(ledger: DataFrame) -> DataFrame:
-    """Per non-empty vendor: total, mean and count of amounts, distinct projects and lines, dates."""
-    return keyed(ledger).where(F.col("vendor") != "").groupBy("vendor").agg(
+    """Per non-empty vendor: total, mean and count of amounts, distinct projects and lines, dates.
+
+    Rows are first summed per (vendor, project, budget line), so the distinct
+    counts run over that small table instead of expanding every ledger row.
+    """
+    base = keyed(ledger).where(F.col("vendor") != "").groupBy("vendor", "project", "budget_line").agg(
         money.total("amount").alias("total_amount"),
-        money.mean("amount").alias("avg_amount"),
+        F.sum(F.col("amount").cast("double")).alias("_dsum"),
         F.count("amount").alias("transactions"),
-        F.countDistinct("project").alias("projects"),
-        F.countDistinct("budget_line").alias("budget_lines"),
         F.min("txn_date").alias("first_date"),
         F.max("txn_date").alias("last_date"),
     )
+    return base.groupBy("vendor").agg(
+        money.total("total_amount").cast(money.TOTAL_TYPE).alias("total_amount"),
+        F.try_divide(F.sum("_dsum"), F.sum("transactions").cast("double")).alias("avg_amount"),
+        F.sum("transactions").cast("long").alias("transactions"),
+        F.countDistinct("project").alias("projects"),
+        F.countDistinct("budget_line").alias("budget_lines"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    )
 
 
 def vendor_search(ledger: DataFrame, pattern: str | None = None, projects: Sequence[str] = (),
