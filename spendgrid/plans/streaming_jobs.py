@@ -1,8 +1,8 @@
 """Streaming jobs over the stored tables.
 
 Each job lands its input table in a folder as a sequence of files ordered by
-load (or upload) time, streams that folder one file per micro-batch until it is
-drained, and returns the published result.  Stopping and restarting a job at
+load (or upload) time, streams that folder a few files per micro-batch until it
+is drained, and returns the published result.  Stopping and restarting a job at
 any point resumes from its checkpoint; the final rows are the same as the batch
 answer over the whole table.
 """
@@ -17,6 +17,7 @@ from spendgrid.sources.tables import read_ledger, read_uploads
 from spendgrid.streaming import ledger_stream
 
 ARRIVAL_FILES = 8
+FILES_PER_BATCH = 2
 
 
 def land_in_order(df: DataFrame, order_col: str, folder: str, files: int = ARRIVAL_FILES) -> None:
@@ -34,7 +35,7 @@ def stream_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spend per project and month, maintained as ledger rows arrive in load order."""
     folder = run_folder(spark, "stream_monthly_spend")
     land_in_order(read_ledger(spark, tables_dir), "loaded_at", f"{folder}/landing")
-    result = ledger_stream.monthly_spend(ledger_stream.ledger_rows(spark, f"{folder}/landing"))
+    result = ledger_stream.monthly_spend(ledger_stream.ledger_rows(spark, f"{folder}/landing", FILES_PER_BATCH))
     _drain(ledger_stream.run_aggregate(result, f"{folder}/output", f"{folder}/checkpoint"))
     return snapshot.read_current(spark, f"{folder}/output")
 
@@ -43,7 +44,7 @@ def stream_vendor_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendor totals and last activity, maintained as ledger rows arrive in load order."""
     folder = run_folder(spark, "stream_vendor_totals")
     land_in_order(read_ledger(spark, tables_dir), "loaded_at", f"{folder}/landing")
-    result = ledger_stream.vendor_totals(ledger_stream.ledger_rows(spark, f"{folder}/landing"))
+    result = ledger_stream.vendor_totals(ledger_stream.ledger_rows(spark, f"{folder}/landing", FILES_PER_BATCH))
     _drain(ledger_stream.run_aggregate(result, f"{folder}/output", f"{folder}/checkpoint"))
     return snapshot.read_current(spark, f"{folder}/output")
 
@@ -52,7 +53,7 @@ def stream_ledger_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current rows of each uploaded file name, maintained as uploads arrive in upload order."""
     folder = run_folder(spark, "stream_uploads")
     land_in_order(read_uploads(spark, tables_dir), "uploaded_at", f"{folder}/landing")
-    stream = ledger_stream.upload_stream(spark, f"{folder}/landing")
+    stream = ledger_stream.upload_stream(spark, f"{folder}/landing", FILES_PER_BATCH)
     _drain(ledger_stream.run_uploads(stream, f"{folder}/output", f"{folder}/rejected", f"{folder}/checkpoint"))
     return snapshot.read_current(spark, f"{folder}/output").select(*uploads.INGEST_COLUMNS)
 
