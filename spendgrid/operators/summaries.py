@@ -224,3 +224,25 @@ def fiscal_periods(ledger: DataFrame, start_month: int = periods.DEFAULT_FISCAL_
     return ledger.select("entry_id", "txn_date", fy.alias("fiscal_year"), fq.alias("fiscal_quarter"),
                          periods.quarter_label(fy, fq).alias("quarter_label"),
                          periods.year_label(fy).alias("year_label"))
+
+
+def top_projects(ledger: DataFrame, k: int = 7) -> DataFrame:
+    """The ``k`` largest projects by total (smaller name on ties), as a distributed top-k."""
+    return totals_by(ledger, "project").orderBy(F.col("amount").desc(), F.col("project").asc()).limit(k)
+
+
+def top_budget_lines(ledger: DataFrame, k: int = 7) -> DataFrame:
+    """The ``k`` largest budget lines by total."""
+    return totals_by(ledger, "budget_line").orderBy(F.col("amount").desc(), F.col("budget_line").asc()).limit(k)
+
+
+def top_connections(ledger: DataFrame, k: int = 12) -> DataFrame:
+    """The ``k`` largest (project, budget line) pairs by total."""
+    return (totals_by(ledger, "project", "budget_line")
+            .orderBy(F.col("amount").desc(), F.col("project").asc(), F.col("budget_line").asc()).limit(k))
+
+
+def last_months(ledger: DataFrame, n: int = 6) -> DataFrame:
+    """The latest ``n`` monthly totals, labelled ``yyyy-MM``."""
+    return (monthly_totals(ledger).orderBy(F.col("month_start").desc()).limit(n)
+            .select(periods.month_label("month_start").alias("month"), "amount", "month_start"))

@@ -199,6 +199,20 @@ def decode_uploads(uploads: DataFrame) -> DataFrame:
         _decode_partition, RAW_SCHEMA)
 
 
+def read_ledger_files(spark, paths) -> DataFrame:
+    """Raw cells of ledger files (CSV or workbooks) read from storage paths or folders.
+
+    Files are read with Spark's ``binaryFile`` source and decoded exactly like
+    uploads; ``file_name`` is the file's path, ``uploaded_at`` its modification
+    time and ``file_id`` a stable hash of the path.  Pass the result to
+    :func:`typed_rows` and :func:`load_diagnostics`.
+    """
+    files = spark.read.format("binaryFile").load(paths)
+    return decode_uploads(files.select(
+        F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"),
+        F.col("modificationTime").alias("uploaded_at"), "content"))
+
+
 def _blank_to_null(c: str) -> Column:
     return F.when(F.col(c) == "", F.lit(None)).otherwise(F.col(c))
 

@@ -111,3 +111,16 @@ def test_budget_tree_levels_add_up(spark, small_tables):
     led = read_ledger(spark, small_tables)
     assert totals["root"] == led.agg(F.sum("amount")).first()[0]
     assert totals["project"] == led.where(F.col("project").isNotNull()).agg(F.sum("amount")).first()[0]
+
+
+def test_top_k_operators_follow_the_report(spark, small_tables):
+    from spendgrid.operators import summaries
+    led = read_ledger(spark, small_tables)
+    report = {(r.section, r.position): r for r in dashboard.spend_report_tables(spark, small_tables).collect()}
+    tops = summaries.top_projects(led, 7).collect()
+    assert [r.project for r in tops] == [report[("projects", i)].label for i in range(1, len(tops) + 1)]
+    lines = summaries.top_budget_lines(led, 7).collect()
+    assert [r.budget_line for r in lines] == [report[("budget_lines", i)].label for i in range(1, len(lines) + 1)]
+    months = summaries.last_months(led, 6).collect()
+    assert sorted(r.month for r in months) == [report[("months", i)].label for i in range(1, 7)]
+    assert len(summaries.top_connections(led, 12).collect()) == 12

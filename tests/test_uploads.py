@@ -129,3 +129,20 @@ def test_merge_replaces_a_file_by_its_latest_accepted_upload(spark, raw):
     again = sorted((r.entry_id, r.source_file, r.row_num) for r in merge_uploads(stored, raw).collect())
     assert again == sorted((r.entry_id, r.source_file, r.row_num) for r in merged)
     assert F is not None
+
+
+def test_reading_files_from_paths_matches_the_upload_table(spark, raw):
+    folder = __import__("tempfile").mkdtemp(prefix="run-", dir="/tmp")
+    for file_id, name, _, content in FILES[:8]:
+        path = f"{folder}/{file_id}-{name.split('/')[-1]}"
+        with open(path, "wb") as fh:
+            fh.write(content)
+    from_paths = uploads.typed_rows(uploads.read_ledger_files(spark, folder))
+    by_name = {}
+    for r in from_paths.collect():
+        by_name.setdefault(r.file_name.rsplit("/", 1)[-1].split("-", 1)[1], []).append(
+            (r.row_num, r.project, r.amount, r.txn_date, r.vendor))
+    expected = {}
+    for r in uploads.typed_rows(raw).where(F.col("file_id") <= 8).collect():
+        expected.setdefault(r.file_name.split("/")[-1], []).append((r.row_num, r.project, r.amount, r.txn_date, r.vendor))
+    assert {k: sorted(v) for k, v in by_name.items()} == {k: sorted(v) for k, v in expected.items()}
