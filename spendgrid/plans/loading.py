@@ -54,7 +54,7 @@ def merge_uploads(stored: DataFrame, raw: DataFrame) -> DataFrame:
     """
     latest = uploads.latest_accepted(raw)
     kept = (stored.join(latest.select(F.col("file_name").alias("source_file")), "source_file", "left_anti")
-            .dropDuplicates(["entry_id"])
+            .transform(one_row_per_entry)
             .select(*LEDGER_COLUMNS, F.lit("stored").alias("origin")))
     fresh = uploads.typed_rows(raw).join(latest.select("file_id"), "file_id", "left_semi")
     numbered = rank_rows(fresh, [F.col("file_id").asc(), F.col("row_num").asc()], rank_col="_n")
@@ -76,9 +76,20 @@ def refresh_ledger_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot.read_current(spark, base).select(*SNAPSHOT_COLUMNS)
 
 
+def one_row_per_entry(ledger: DataFrame) -> DataFrame:
+    """Drop the copies a rerun load appended.
+
+    Rows sharing an ``entry_id`` are whole copies (same values in every column),
+    so removing duplicate rows leaves one row per ``entry_id``.  A whole-row
+    ``distinct`` runs as a hash aggregate; keeping the first row per key would
+    need a sort of the whole ledger.
+    """
+    return ledger.distinct()
+
+
 def dedupe_reloaded_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per ``entry_id``, written as the new version of the stored ledger."""
-    deduped = read_ledger(spark, tables_dir).dropDuplicates(["entry_id"])
+    deduped = one_row_per_entry(read_ledger(spark, tables_dir))
     base = f"{work_dir(spark)}/spendgrid/ledger_deduplicated"
     snapshot.write_version(deduped, base)
     return snapshot.read_current(spark, base).select(*LEDGER_COLUMNS)

@@ -193,10 +193,17 @@ def _decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         yield _frame(out, columns)
 
 
-def decode_uploads(uploads: DataFrame) -> DataFrame:
-    """Raw text cells of every upload, plus one marker row per file (``row_num`` null)."""
-    return uploads.select("file_id", "file_name", "uploaded_at", "content").mapInPandas(
-        _decode_partition, RAW_SCHEMA)
+def decode_uploads(uploads: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Raw text cells of every upload, plus one marker row per file (``row_num`` null).
+
+    Files are first spread over ``partitions`` tasks by a hash of ``file_id``
+    (default: the shuffle partition count), because decoding is the costly
+    Python step and the stored uploads may sit in a few large row groups.
+    """
+    n = partitions or int(uploads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (uploads.select("file_id", "file_name", "uploaded_at", "content")
+            .repartition(n, "file_id")
+            .mapInPandas(_decode_partition, RAW_SCHEMA))
 
 
 def read_ledger_files(spark, paths) -> DataFrame:
