@@ -58,3 +58,16 @@ def test_forecast_metrics_growth_needs_twelve_months(spark):
     assert m.yoy_growth is None
     assert m.history_total == pytest.approx(sum(a for _, a in months))
     assert fit.select(F.size("preds")).first()[0] == 12
+
+
+def test_staff_series_use_the_staff_guardrail(spark):
+    from spendgrid.functions.staff import is_staff_related
+    # A series that falls steeply: the raw trend goes far below the recent mean.
+    months = [((2024, m), a) for m, a in [(1, 9000), (2, 7000), (3, 5000), (4, 3000), (5, 1000)]]
+    rows = [dict(r, budget_line=line) for line in ("Staff Wages", "Software") for r in __import__("ledgers").month_rows(months)]
+    out, fit = regression.forecast(ledger(spark, rows), ("project", "budget_line"), 3,
+                                   staff=is_staff_related("budget_line"))
+    got = {(r.budget_line, r.step): r.amount for r in out.collect()}
+    recent = (5000 + 3000 + 1000) / 3
+    assert got[("Staff Wages", 1)] == pytest.approx(0.7 * recent)
+    assert got[("Software", 1)] < got[("Staff Wages", 1)]
