@@ -115,8 +115,10 @@ def test_diagnostics(raw):
 
 def test_merge_replaces_a_file_by_its_latest_accepted_upload(spark, raw):
     stored = ledger(spark, [{"entry_id": 1, "source_file": "in/one.csv", "amount": 1, "txn_date": dt.date(2024, 1, 1)},
-                            {"entry_id": 2, "source_file": "old.csv", "amount": 2, "txn_date": dt.date(2024, 1, 1)},
-                            {"entry_id": 2, "source_file": "old.csv", "amount": 2, "txn_date": dt.date(2024, 1, 1)}])
+                            {"entry_id": 2, "source_file": "old.csv", "row_num": 1, "amount": 2,
+                             "txn_date": dt.date(2024, 1, 1)},
+                            {"entry_id": 2, "source_file": "old.csv", "row_num": 1, "amount": 2,
+                             "txn_date": dt.date(2024, 1, 1)}])
     merged = merge_uploads(stored, raw).collect()
     by_file = {}
     for r in merged:
