@@ -99,51 +99,54 @@ def question_cube(ledger: DataFrame) -> DataFrame:
 
 
 def _fixed_answers(cube: DataFrame) -> DataFrame:
-    """One answer row per analysis that needs no parameter (a handful of rows by construction)."""
+    """One answer row per analysis that needs no parameter, all from one aggregate of the cube."""
     g = F.col("grouping")
-    p = cube.where((g == "project") & F.col("project").isNotNull()).agg(
-        money.total("amount").alias("total"), F.count(F.lit(1)).alias("n"),
-        F.min_by(F.struct("project", "amount"), F.struct(-F.col("amount"), F.col("project"))).alias("top"),
-        money.mean("amount").alias("mean"))
-    lines = cube.where((g == "budget_line") & F.col("budget_line").isNotNull())
-    t = lines.agg(money.total("amount").alias("total"),
-                  F.min_by(F.struct("budget_line", "amount"),
-                           F.struct(-F.col("amount"), F.col("budget_line"))).alias("t"))
-    m = cube.agg(sorted_months().alias("months"))
+    is_project = (g == "project") & F.col("project").isNotNull()
+    is_line = (g == "budget_line") & F.col("budget_line").isNotNull()
+    is_refund = (g == "non_positive") & F.coalesce(F.col("non_positive"), F.lit(False))
+    one = cube.agg(
+        money.total(F.when(is_project, F.col("amount"))).alias("p_total"),
+        F.count_if(is_project).alias("p_n"),
+        F.avg(F.when(is_project, F.col("amount").cast("double"))).alias("p_mean"),
+        F.min_by(F.when(is_project, F.struct("project", "amount")),
+                 F.when(is_project, F.struct(-F.col("amount"), F.col("project")))).alias("top"),
+        money.total(F.when(is_line, F.col("amount"))).alias("l_total"),
+        F.min_by(F.when(is_line, F.struct("budget_line", "amount")),
+                 F.when(is_line, F.struct(-F.col("amount"), F.col("budget_line")))).alias("line"),
+        sorted_months().alias("months"),
+        F.coalesce(F.sum(F.when(is_refund, F.col("entries"))), F.lit(0)).alias("neg_n"),
+        money.total(F.when(is_refund, F.col("amount"))).alias("neg_s"),
+    )
     fig = month_figures(F.col("months"))
-    neg = cube.where((g == "non_positive") & F.col("non_positive")).agg(
-        F.coalesce(F.sum("entries"), F.lit(0)).alias("n"), money.total("amount").alias("s"))
     last = F.element_at("months", -1)
-    rows = [
-        p.select(F.lit("project_totals").alias("intent"), F.format_string(
-            "Total spend is %s across %d projects; the largest is %s with %s.", money.money_text("total"),
-            "n", "top.project", money.money_text("top.amount")).alias("answer")),
-        p.select(F.lit("top_project").alias("intent"), F.format_string(
+
+    def answer(intent: str, text: Column) -> Column:
+        return F.struct(F.lit(intent).alias("intent"), text.alias("answer"))
+
+    return one.select(F.inline(F.array(
+        answer("project_totals", F.format_string(
+            "Total spend is %s across %d projects; the largest is %s with %s.", money.money_text("p_total"),
+            "p_n", "top.project", money.money_text("top.amount"))),
+        answer("top_project", F.format_string(
             "%s spends the most: %s, against a mean project total of %s.", "top.project",
-            money.money_text("top.amount"), money.money_text("mean")).alias("answer")),
-        p.select(F.lit("project_average").alias("intent"), F.format_string(
-            "The mean project total is %s over %d projects.", money.money_text("mean"), "n").alias("answer")),
-        t.select(F.lit("budget_line_shares").alias("intent"), F.format_string(
-            "%s is the largest budget line: %s, %.1f%% of budget-line spend.", "t.budget_line",
-            money.money_text("t.amount"), money.pct(F.col("t.amount"), F.col("total"))).alias("answer")),
-        m.select(F.lit("monthly_trend").alias("intent"), F.format_string(
+            money.money_text("top.amount"), money.money_text("p_mean"))),
+        answer("project_average", F.format_string(
+            "The mean project total is %s over %d projects.", money.money_text("p_mean"), "p_n")),
+        answer("budget_line_shares", F.format_string(
+            "%s is the largest budget line: %s, %.1f%% of budget-line spend.", "line.budget_line",
+            money.money_text("line.amount"), money.pct(F.col("line.amount"), F.col("l_total")))),
+        answer("monthly_trend", F.format_string(
             "%d months observed; the latest, %s, totals %s; the peak is %s with %s.", fig["months"],
             periods.month_label(last["month_start"]), money.money_text(last["amount"]), fig["peak_month"],
-            money.money_text(fig["peak_amount"])).alias("answer")),
-        m.select(F.lit("monthly_average").alias("intent"), F.format_string(
-            "Mean monthly spend is %s over %d months.", money.money_text(fig["avg_monthly"]),
-            fig["months"]).alias("answer")),
-        m.select(F.lit("monthly_variance").alias("intent"), F.format_string(
+            money.money_text(fig["peak_amount"]))),
+        answer("monthly_average", F.format_string(
+            "Mean monthly spend is %s over %d months.", money.money_text(fig["avg_monthly"]), fig["months"])),
+        answer("monthly_variance", F.format_string(
             "Spend in %s changed by %s from the month before.", periods.month_label(last["month_start"]),
-            F.coalesce(money.signed_pct_text(fig["mom_change_pct"]), F.lit("an undefined share")))
-            .alias("answer")),
-        neg.select(F.lit("non_positive_entries").alias("intent"), F.format_string(
-            "%d entries are zero or negative, totalling %s.", "n", money.money_text("s")).alias("answer")),
-    ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.withColumn("parameter", F.lit(None).cast("string"))
+            F.coalesce(money.signed_pct_text(fig["mom_change_pct"]), F.lit("an undefined share")))),
+        answer("non_positive_entries", F.format_string(
+            "%d entries are zero or negative, totalling %s.", "neg_n", money.money_text("neg_s"))),
+    ))).withColumn("parameter", F.lit(None).cast("string"))
 
 
 def _month_answers(cube: DataFrame) -> DataFrame:

@@ -53,11 +53,11 @@ def test_fit_matches_numpy_least_squares(spark, small_tables):
 
 def test_forecast_metrics_growth_needs_twelve_months(spark):
     months = [((2024, m), 1000 + 10 * m) for m in range(1, 7)]
-    _, fit = regression.forecast(ledger(spark, month_rows(months)), ("project",), 12)
-    m = regression.forecast_metrics(fit, ("project",)).first()
+    rows, fit = regression.forecast(ledger(spark, month_rows(months)), ("project",), 12)
+    m = regression.forecast_metrics(rows, fit, ("project",)).first()
     assert m.yoy_growth is None
     assert m.history_total == pytest.approx(sum(a for _, a in months))
-    assert fit.select(F.size("preds")).first()[0] == 12
+    assert rows.count() == 12 and m.forecast_total == pytest.approx(rows.agg(F.sum("amount")).first()[0])
 
 
 def test_staff_series_use_the_staff_guardrail(spark):
