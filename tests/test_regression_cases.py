@@ -71,3 +71,15 @@ def test_staff_series_use_the_staff_guardrail(spark):
     recent = (5000 + 3000 + 1000) / 3
     assert got[("Staff Wages", 1)] == pytest.approx(0.7 * recent)
     assert got[("Software", 1)] < got[("Staff Wages", 1)]
+
+
+def test_line_forecast_matches_a_forecast_of_each_line_alone(spark, small_tables):
+    from spendgrid.plans.forecasting import line_monthly_regression_forecast
+    got = line_monthly_regression_forecast(spark, small_tables)
+    pair = got.select("project", "budget_line", "is_staff").where(F.col("is_staff")).first()
+    alone_rows = read_ledger(spark, small_tables).where(
+        (F.col("project") == pair.project) & (F.col("budget_line") == pair.budget_line))
+    alone, _ = regression.forecast(alone_rows, ("project", "budget_line"), 12, staff=True)
+    mine = got.where((F.col("project") == pair.project) & (F.col("budget_line") == pair.budget_line))
+    assert [r.amount for r in mine.orderBy("step").collect()] == pytest.approx(
+        [r.amount for r in alone.orderBy("step").collect()])
