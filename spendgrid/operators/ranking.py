@@ -29,8 +29,16 @@ _OFF_N = "_before_n"
 _OFF_SUM = "_before_sum"
 
 
+SLICES_CONF = "spendgrid.ranking.slices"
+
+
 def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Range slices for ranking: ``spendgrid.ranking.slices`` if set, else the shuffle partition count.
+
+    Size it so one slice (rows ranked / slices) sorts comfortably in one task.
+    """
+    conf = df.sparkSession.conf
+    return int(conf.get(SLICES_CONF, None) or conf.get("spark.sql.shuffle.partitions"))
 
 
 def rank_rows(

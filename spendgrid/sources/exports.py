@@ -23,12 +23,17 @@ CSV_OPTIONS = {
 
 
 def as_text(df: DataFrame) -> DataFrame:
-    """Every column as text: decimals plain, dates ``yyyy-MM-dd``, timestamps with microseconds (UTC)."""
+    """Every column as text: decimals plain, dates ``yyyy-MM-dd``, timestamps with microseconds in UTC.
+
+    Timestamps are shifted from the session time zone to UTC before formatting,
+    so the text does not depend on the session setting.
+    """
+    session_tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.TimestampType):
-            c = F.date_format(c, TIMESTAMP_TEXT)
+            c = F.date_format(F.to_utc_timestamp(c, session_tz), TIMESTAMP_TEXT)
         elif isinstance(f.dataType, T.DateType):
             c = F.date_format(c, "yyyy-MM-dd")
         elif not isinstance(f.dataType, T.StringType):

@@ -61,3 +61,14 @@ def test_streamed_monthly_spend_equals_batch_and_survives_restart(spark, small_t
     assert total == sum(v[1] for v in batch.values()) + late.where(
         F.col("project").isNotNull() & F.col("txn_date").isNotNull()).count()
     assert Decimal is not None
+
+
+def test_csv_timestamps_are_utc_whatever_the_session_zone(spark):
+    df = ledger(spark, [{"amount": 1, "txn_date": dt.date(2024, 1, 1)}])
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        text = exports.as_text(df).first().loaded_at
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert text == "2024-01-01 12:00:00.000000"
