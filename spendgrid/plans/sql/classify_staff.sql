@@ -12,4 +12,4 @@ WITH c AS (
     ELSE 'Other' END AS staff_category
   FROM ledger_entries
 )
-SELECT * FROM c WHERE staff_category <> 'Other'
+SELECT * REPLACE (timezone('UTC', loaded_at) AS loaded_at) FROM c WHERE staff_category <> 'Other'

@@ -4,4 +4,6 @@ WITH flag AS (
   SELECT l.* FROM ledger_entries l, flag f
   WHERE CASE WHEN f.is_project THEN l.project = 'Marketing' ELSE l.budget_line = 'Marketing' END
 )
-SELECT *, row_number() OVER (ORDER BY txn_date DESC NULLS LAST, entry_id) AS position FROM rows
+SELECT * REPLACE (timezone('UTC', loaded_at) AS loaded_at),
+       row_number() OVER (ORDER BY txn_date DESC NULLS LAST, entry_id) AS position
+FROM rows
