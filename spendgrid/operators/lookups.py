@@ -23,15 +23,24 @@ def newest_first() -> list[Column]:
 
 
 def _is_project(ledger: DataFrame, item: str) -> Column:
-    """True when some project equals ``item`` exactly (the project wins a name clash)."""
-    return ledger.agg(F.count_if(F.col("project") == F.lit(item)) > 0).scalar()
+    """True when some project equals ``item`` exactly (the project wins a name clash).
+
+    An ``EXISTS`` subquery: the scan stops at the first match and the equality
+    is pushed into the Parquet reader.
+    """
+    return ledger.where(F.col("project") == F.lit(item)).exists()
 
 
 def item_rows(ledger: DataFrame, item: str) -> tuple[DataFrame, Column]:
-    """The rows of a drill-down item and the mode flag (true for a project)."""
+    """The rows of a drill-down item and the mode flag (true for a project).
+
+    The first filter (project or line equals the item) is pushed into the scan;
+    the second keeps the side the item names.
+    """
     is_project = _is_project(ledger, item)
-    rows = ledger.where(F.when(is_project, F.col("project") == F.lit(item))
-                        .otherwise(F.col("budget_line") == F.lit(item)))
+    either = (F.col("project") == F.lit(item)) | (F.col("budget_line") == F.lit(item))
+    rows = ledger.where(either).where(F.when(is_project, F.col("project") == F.lit(item))
+                                      .otherwise(F.col("budget_line") == F.lit(item)))
     return rows, is_project
 
 

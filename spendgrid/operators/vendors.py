@@ -74,8 +74,13 @@ def vendor_search(ledger: DataFrame, pattern: str | None = None, projects: Seque
 
 
 def vendor_transactions(ledger: DataFrame, vendor: str) -> DataFrame:
-    """All rows of one vendor (exact trimmed key), newest first, numbered."""
-    rows = keyed(ledger).where(F.col("vendor") == F.lit(vendor)).select(
+    """All rows of one vendor (exact trimmed key), newest first, numbered.
+
+    The raw text must contain the name, which the Parquet reader can test, so
+    the scan skips data before the exact key is compared.
+    """
+    rows = ledger.where(F.col("vendor").contains(vendor)) if vendor else ledger
+    rows = keyed(rows).where(F.col("vendor") == F.lit(vendor)).select(
         "vendor", "entry_id", "project", "budget_line", "amount", "txn_date")
     return rank_rows(rows, newest_first(), rank_col="position")
 
