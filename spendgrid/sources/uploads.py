@@ -258,6 +258,36 @@ def typed_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def conform_ledger(raw: DataFrame) -> DataFrame:
+    """Type a DataFrame whose columns carry the ledger headers (for example ``spark.read.csv``
+    with ``header=True`` on files of one layout).
+
+    Raises ``ValueError`` when a required header is missing (names are
+    case-sensitive).  Absent optional columns become an empty vendor and null
+    service dates; other columns are dropped.  Values follow the same rules as
+    uploads: blank text is null, vendors are trimmed, amounts and dates must
+    parse or become null.
+    """
+    missing = [name for name in REQUIRED if name not in raw.columns]
+    if missing:
+        raise ValueError(f"ledger lacks required columns: {missing}")
+    cols = []
+    for name, field in FIELDS.items():
+        c = F.col(f"`{name}`").cast("string") if name in raw.columns else F.lit(None).cast("string")
+        cols.append(c.alias(field))
+    flat = raw.select(*cols)
+    return flat.select(
+        _blank_to_null("project").alias("project"),
+        _blank_to_null("expense").alias("expense"),
+        _blank_to_null("budget_line").alias("budget_line"),
+        parse_amount("amount_text").alias("amount"),
+        parse_date("date_text").alias("txn_date"),
+        F.coalesce(strip_edges(F.col("vendor_text")), F.lit("")).alias("vendor"),
+        parse_date("start_text").alias("start_date"),
+        parse_date("end_text").alias("end_date"),
+    )
+
+
 INGEST_COLUMNS = ["file_id", "file_name", "row_num", "project", "expense", "budget_line", "amount", "txn_date",
                   "vendor", "start_date", "end_date"]
 

@@ -148,3 +148,15 @@ def test_reading_files_from_paths_matches_the_upload_table(spark, raw):
     for r in uploads.typed_rows(raw).where(F.col("file_id") <= 8).collect():
         expected.setdefault(r.file_name.split("/")[-1], []).append((r.row_num, r.project, r.amount, r.txn_date, r.vendor))
     assert {k: sorted(v) for k, v in by_name.items()} == {k: sorted(v) for k, v in expected.items()}
+
+
+def test_conform_a_frame_read_with_spark_csv(spark):
+    folder = __import__("tempfile").mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{folder}/two.csv", "w", encoding="utf-8") as fh:
+        fh.write(CSV_TWO)
+    read = spark.read.option("header", True).csv(folder)
+    got = uploads.conform_ledger(read).collect()
+    assert [(r.project, r.amount, r.txn_date, r.vendor, r.start_date) for r in got] == [
+        ("Gamma", Decimal("100.00"), dt.date(2024, 4, 1), "", None)]
+    with pytest.raises(ValueError):
+        uploads.conform_ledger(read.drop("Date"))
