@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 import tempfile
-from decimal import Decimal
 
 from ledgers import ledger
 from pyspark.sql import functions as F
@@ -60,7 +59,6 @@ def test_streamed_monthly_spend_equals_batch_and_survives_restart(spark, small_t
     total = snapshot.read_current(spark, folder + "/out").agg(F.sum("entries")).first()[0]
     assert total == sum(v[1] for v in batch.values()) + late.where(
         F.col("project").isNotNull() & F.col("txn_date").isNotNull()).count()
-    assert Decimal is not None
 
 
 def test_csv_timestamps_are_utc_whatever_the_session_zone(spark):

@@ -130,7 +130,6 @@ def test_merge_replaces_a_file_by_its_latest_accepted_upload(spark, raw):
     assert len(ids) == len(set(ids)) and min(i for i in ids if i != 2) > 2
     again = sorted((r.entry_id, r.source_file, r.row_num) for r in merge_uploads(stored, raw).collect())
     assert again == sorted((r.entry_id, r.source_file, r.row_num) for r in merged)
-    assert F is not None
 
 
 def test_reading_files_from_paths_matches_the_upload_table(spark, raw):
