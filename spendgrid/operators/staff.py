@@ -15,7 +15,7 @@ from spendgrid.functions.text import vendor_key
 from spendgrid.operators.filters import amount_range, date_range
 from spendgrid.operators.lookups import newest_first
 from spendgrid.operators.ranking import rank_rows
-from spendgrid.operators.summaries import totals_by
+from spendgrid.operators.summaries import month_figures, totals_by
 
 
 def classify_staff(ledger: DataFrame) -> DataFrame:
@@ -39,30 +39,32 @@ def staff_transactions(ledger: DataFrame, category: str | None = None, project:
 
 
 def staff_summary(ledger: DataFrame) -> DataFrame:
-    """One row of headline staff figures; zero totals and null extremes without staff rows."""
+    """One row of headline staff figures; zero totals and null extremes without staff rows.
+
+    Staff rows are summed per month first; the row's figures come from that
+    small table (one row per month, bounded by the calendar).
+    """
     rows = classify_staff(ledger).withColumn("month_start", periods.month_start("txn_date"))
     by_month = rows.groupBy("month_start").agg(
         money.total("amount").alias("amount"), F.count(F.lit(1)).alias("n"),
         F.sum(F.col("amount").cast("double")).alias("dsum"), F.count("amount").alias("namt"),
         F.max("amount").alias("mx"))
-    latest_first = Window.orderBy(F.col("month_start").desc_nulls_last())
     dated = F.col("month_start").isNotNull()
-    ranked = by_month.withColumn("_d", F.when(dated, F.row_number().over(latest_first)))
-    mom = (F.when(F.count_if(dated) < 2, F.lit(0.0))
-           .otherwise(money.change_pct(F.max(F.when(F.col("_d") == 1, F.col("amount"))),
-                                       F.max(F.when(F.col("_d") == 2, F.col("amount"))))))
-    return ranked.agg(
+    one = by_month.agg(
         money.total("amount").alias("total_amount"),
         F.try_divide(F.sum("dsum"), F.sum("namt").cast("double")).alias("avg_transaction"),
         F.max("mx").alias("max_transaction"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("transactions"),
-        F.when(F.count(F.lit(1)) == 0, F.lit(None).cast("double")).otherwise(mom).alias("mom_change_pct"),
-        F.avg(F.when(dated, F.col("amount").cast("double"))).alias("avg_monthly"),
-        F.min_by(F.when(dated, F.struct("month_start", "amount")),
-                 F.when(dated, F.struct(-F.col("amount"), F.col("month_start")))).alias("peak"),
-    ).select(F.col("total_amount").cast(money.TOTAL_TYPE).alias("total_amount"), "avg_transaction", "max_transaction", "transactions", "mom_change_pct",
-             "avg_monthly", periods.month_label("peak.month_start").alias("peak_month"),
-             F.col("peak.amount").alias("peak_amount"))
+        F.array_sort(F.collect_list(F.when(dated, F.struct("month_start", "amount")))).alias("months"),
+    )
+    fig = month_figures(F.col("months"))
+    return one.select(
+        F.col("total_amount").cast(money.TOTAL_TYPE).alias("total_amount"), "avg_transaction",
+        "max_transaction", "transactions",
+        F.when(F.col("transactions") == 0, F.lit(None).cast("double")).otherwise(fig["mom_change_pct"])
+         .alias("mom_change_pct"),
+        fig["avg_monthly"].alias("avg_monthly"), fig["peak_month"].alias("peak_month"),
+        fig["peak_amount"].alias("peak_amount"))
 
 
 def staff_by_category(ledger: DataFrame) -> DataFrame:

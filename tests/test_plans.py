@@ -11,7 +11,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
 
 # Jobs whose unpartitioned windows see only small inputs: one row per day, month or fiscal quarter
 # of the whole ledger (bounded by the calendar), or the few rows left after a top-k.
-SMALL_WINDOWS = {"cumulative_spend", "staff_summary", "cut_candidates", "cuts_needed_summary",
+SMALL_WINDOWS = {"cumulative_spend", "cut_candidates", "cuts_needed_summary",
                  "spend_report_tables"}
 
 BATCH_JOBS = sorted(n for n in reference_sql() if not n.startswith("stream_") and n != "dedupe_reloaded_entries")
