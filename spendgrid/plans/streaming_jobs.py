@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendgrid.session import run_folder
-from spendgrid.sources import snapshot, uploads
+from spendgrid.sources import snapshot
 from spendgrid.sources.tables import read_ledger, read_uploads
 from spendgrid.streaming import ledger_stream
 
@@ -55,5 +55,5 @@ def stream_ledger_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     land_in_order(read_uploads(spark, tables_dir), "uploaded_at", f"{folder}/landing")
     stream = ledger_stream.upload_stream(spark, f"{folder}/landing", FILES_PER_BATCH)
     _drain(ledger_stream.run_uploads(stream, f"{folder}/output", f"{folder}/rejected", f"{folder}/checkpoint"))
-    return snapshot.read_current(spark, f"{folder}/output").select(*uploads.INGEST_COLUMNS)
+    return ledger_stream.current_rows(spark, f"{folder}/output")
 

@@ -70,3 +70,27 @@ def test_csv_timestamps_are_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert text == "2024-01-01 12:00:00.000000"
+
+
+def test_upload_stream_keeps_the_latest_accepted_upload_per_name(spark):
+    # Made-up uploads: a name loaded, then re-uploaded empty, then an older copy arriving late.
+    import datetime as dt2
+    from spendgrid.sources.tables import UPLOAD_SCHEMA
+    head = "Project,Expense,Budget Line,Amount,Date\n"
+    t0 = dt2.datetime(2025, 1, 1)
+    batches = [
+        [(1, "a.csv", t0, (head + "P,x,L,1,2024-01-01\nP,y,L,2,2024-01-02\n").encode()),
+         (2, "b.csv", t0, (head + "Q,z,L,3,2024-01-03\n").encode())],
+        [(3, "a.csv", t0 + dt2.timedelta(days=2), head.encode()),
+         (4, "b.txt", t0 + dt2.timedelta(days=2), b"not a ledger")],
+        [(5, "a.csv", t0 + dt2.timedelta(days=1), (head + "P,old,L,9,2024-01-09\n").encode())],
+    ]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, UPLOAD_SCHEMA).write.mode("append").parquet(f"{folder}/landing/part{i}")
+        stream = ledger_stream.upload_stream(spark, f"{folder}/landing/*", 10)
+        q = ledger_stream.run_uploads(stream, f"{folder}/out", f"{folder}/rejected", f"{folder}/ck", buckets=4)
+        q.awaitTermination()
+    got = sorted((r.file_name, r.row_num, r.expense) for r in ledger_stream.current_rows(spark, f"{folder}/out").collect())
+    assert got == [("b.csv", 1, "z")]
+    assert [r.reason for r in spark.read.parquet(f"{folder}/rejected").collect()] == ["unsupported_extension"]
