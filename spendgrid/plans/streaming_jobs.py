@@ -16,7 +16,7 @@ from spendgrid.sources import snapshot
 from spendgrid.sources.tables import read_ledger, read_uploads
 from spendgrid.streaming import ledger_stream
 
-ARRIVAL_FILES = 8
+ARRIVAL_FILES = 4
 FILES_PER_BATCH = 2
 
 

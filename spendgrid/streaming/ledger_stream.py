@@ -88,7 +88,8 @@ def current_upload_rows(current: DataFrame | None, raw: DataFrame) -> DataFrame:
             .agg(F.max(F.struct("uploaded_at", "file_id")).alias("_best")))
     merged = (both.join(best, "file_name")
               .where(F.struct("uploaded_at", "file_id") == F.col("_best")).drop("_best"))
-    return merged.dropDuplicates(["file_id", "row_num"])
+    # A replayed batch brings rows already stored; they are whole copies.
+    return merged.distinct()
 
 
 def read_current_rows(spark: SparkSession, output: str) -> DataFrame | None:
@@ -130,7 +131,7 @@ def run_uploads(stream: DataFrame, output: str, rejected: str, checkpoint: str,
                 current = current.join(F.broadcast(accepted), "bucket", "left_semi").drop("bucket")
             merged = current_upload_rows(current, raw).withColumn("bucket", name_bucket(buckets))
             merged.write.mode("overwrite").parquet(staging)
-            (spark.read.parquet(staging).write.mode("overwrite")
+            (spark.read.parquet(staging).repartition("bucket").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(output))
             (raw.where(F.col("row_num").isNull() & (F.col("status") == uploads.REJECTED))
              .select("file_id", "file_name", "uploaded_at", "reason", F.lit(batch_id).alias("batch_id"))
