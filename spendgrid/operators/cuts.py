@@ -105,8 +105,8 @@ def cut_priority(ledger: DataFrame, as_of) -> DataFrame:
     score = (F.lit(0.5) * F.try_divide(F.col("idle_days").cast("double"), F.col("_max_idle").cast("double"))
              + F.lit(0.5) * (1 - F.try_divide(F.col("amount").cast("double"), F.col("_max_amount").cast("double"))))
     scored = scored.withColumn("score", score)
-    ranked = rank_rows(scored, [F.col("score").desc_nulls_last(), F.col("name").asc()], group=["dimension"],
-                       rank_col="rank", value="amount", running_col="running_amount")
+    ranked = rank_rows(scored, [("score", True), ("name", False)], group=["dimension"],
+                       rank_col="rank", value="amount", running_col="running_amount", materialize=True)
     return ranked.select("dimension", "name", "amount", "idle_days", "score",
                          F.col("rank").cast("int").alias("rank"), "running_amount")
 

@@ -18,8 +18,9 @@ from spendgrid.operators.ranking import rank_rows
 from spendgrid.operators.summaries import spend_cube, totals_by
 
 
-def newest_first() -> list[Column]:
-    return [F.col("txn_date").desc_nulls_last(), F.col("entry_id").asc()]
+def newest_first() -> list[tuple[str, bool]]:
+    """Transaction date descending (undated rows last), then entry id."""
+    return [("txn_date", True), ("entry_id", False)]
 
 
 def _is_project(ledger: DataFrame, item: str) -> Column:

@@ -69,7 +69,7 @@ def vendor_search(ledger: DataFrame, pattern: str | None = None, projects: Seque
         found = found.where(F.col("total_amount") >= F.lit(lo).cast("decimal(28,2)"))
     if hi is not None:
         found = found.where(F.col("total_amount") <= F.lit(hi).cast("decimal(28,2)"))
-    ranked = rank_rows(found, [F.col("total_amount").desc(), F.col("vendor").asc()], rank_col="rank")
+    ranked = rank_rows(found, [("total_amount", True), ("vendor", False)], rank_col="rank", materialize=True)
     return ranked.select(*METRIC_COLUMNS, F.col("rank").cast("int").alias("rank"))
 
 
@@ -89,6 +89,6 @@ def vendor_cumulative(ledger: DataFrame) -> DataFrame:
     """Per vendor, dated rows in date order with a running total."""
     rows = keyed(ledger).where((F.col("vendor") != "") & F.col("txn_date").isNotNull()).select(
         "vendor", "entry_id", "txn_date", "amount")
-    ranked = rank_rows(rows, [F.col("txn_date").asc(), F.col("entry_id").asc()], group=["vendor"],
+    ranked = rank_rows(rows, [("txn_date", False), ("entry_id", False)], group=["vendor"],
                        rank_col="seq", value="amount", running_col="running_amount")
     return ranked.select("vendor", "seq", "entry_id", "txn_date", "amount", "running_amount")

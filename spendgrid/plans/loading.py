@@ -57,7 +57,7 @@ def merge_uploads(stored: DataFrame, raw: DataFrame) -> DataFrame:
             .transform(one_row_per_entry)
             .select(*LEDGER_COLUMNS, F.lit("stored").alias("origin")))
     fresh = uploads.typed_rows(raw).join(latest.select("file_id"), "file_id", "left_semi")
-    numbered = rank_rows(fresh, [F.col("file_id").asc(), F.col("row_num").asc()], rank_col="_n")
+    numbered = rank_rows(fresh, [("file_id", False), ("row_num", False)], rank_col="_n")
     base_id = stored.agg(F.coalesce(F.max("entry_id"), F.lit(0))).scalar()
     added = numbered.select(
         (base_id + F.col("_n")).cast("long").alias("entry_id"), F.col("file_name").alias("source_file"),

@@ -1,5 +1,6 @@
 """Plan shape: Python runs only to decode uploads, and windows over everything see only small inputs."""
 
+import os
 import re
 
 import pytest
@@ -36,9 +37,15 @@ def global_windows(plan: str) -> list[str]:
             and not re.search(r"\], \[_slice#\d+ ASC NULLS FIRST\]$", ln)]
 
 
+@pytest.fixture(scope="module")
+def plan_tables(data_root):
+    """Tables large enough that every ranked input is cut into several slices."""
+    return os.path.join(data_root, "sf0.01")
+
+
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_no_python_and_no_global_window_over_rows(spark, small_tables, name):
-    plan = _plan(job(name)(spark, small_tables))
+def test_no_python_and_no_global_window_over_rows(spark, plan_tables, name):
+    plan = _plan(job(name)(spark, plan_tables))
     assert not any(node in plan for node in PYTHON_NODES)
     found = global_windows(plan)
     if found:

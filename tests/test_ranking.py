@@ -3,7 +3,6 @@
 import random
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from spendgrid.operators.ranking import rank_rows
 
@@ -16,7 +15,7 @@ def test_rank_rows_matches_sorting_with_a_hot_group(spark):
         amount = None if i % 97 == 0 else Decimal(rng.randint(-500, 5000)) / 100
         rows.append((g, rng.randint(0, 200), i, amount))
     df = spark.createDataFrame(rows, "g string, day int, id long, amount decimal(18,2)")
-    got = rank_rows(df, [F.col("day").asc(), F.col("id").asc()], group=["g"], rank_col="seq",
+    got = rank_rows(df, [("day", False), ("id", False)], group=["g"], rank_col="seq",
                     value="amount", running_col="running", partitions=16).collect()
     by_group = {}
     for g, day, i, amount in rows:
@@ -34,6 +33,30 @@ def test_rank_rows_matches_sorting_with_a_hot_group(spark):
 
 def test_rank_rows_without_groups_is_one_global_order(spark):
     df = spark.createDataFrame([(i % 5, i) for i in range(100)], "k int, id int")
-    got = rank_rows(df, [F.col("k").desc(), F.col("id").asc()], rank_col="pos", partitions=7).collect()
+    got = rank_rows(df, [("k", True), ("id", False)], rank_col="pos", partitions=7).collect()
     order = sorted(range(100), key=lambda i: (-(i % 5), i))
     assert {r.id: r.pos for r in got} == {i: n for n, i in enumerate(order, 1)}
+
+
+def test_rank_rows_with_nulls_and_mixed_directions(spark):
+    import datetime as dt
+    rng = random.Random(11)
+    rows = []
+    for i in range(2000):
+        day = None if i % 13 == 0 else dt.date(2024, 1, 1) + dt.timedelta(days=rng.randint(0, 30))
+        name = None if i % 17 == 0 else rng.choice(["a", "b", "c", "d"])
+        rows.append((i, day, name, Decimal(rng.randint(0, 100))))
+    df = spark.createDataFrame(rows, "id long, day date, name string, amount decimal(18,2)")
+    got = rank_rows(df, [("day", True), ("name", False), ("id", False)], rank_col="pos",
+                    value="amount", running_col="run", partitions=9).collect()
+
+    def key(r):
+        _, day, name, _ = r
+        # Descending date with nulls last, then name ascending with nulls first, then id.
+        return (day is None, -(day.toordinal()) if day else 0, name is not None, name or "", r[0])
+    expected = {}
+    run = Decimal(0)
+    for n, r in enumerate(sorted(rows, key=key), 1):
+        run += r[3]
+        expected[r[0]] = (n, run)
+    assert {r.id: (r.pos, r.run) for r in got} == expected
