@@ -73,7 +73,8 @@ def spend_cube(ledger: DataFrame, groupings: dict[str, list[str]], entries: bool
     if entries:
         aggs.append(F.count(F.lit(1)).alias("entries"))
     base = ledger.groupBy(*keys).agg(*aggs)
-    sums = [F.sum("amount").alias("amount")] + ([F.sum("entries").alias("entries")] if entries else [])
+    sums = ([F.sum("amount").cast(money.TOTAL_TYPE).alias("amount")]
+            + ([F.sum("entries").alias("entries")] if entries else []))
     cube = base.groupingSets([list(cols) for cols in groupings.values()], *keys).agg(
         *sums, F.grouping_id().alias("_gid"))
     label = None
