@@ -26,6 +26,26 @@ def test_regression_cases(spark, case, months, rank, expected):
     assert got == pytest.approx(expected, rel=1e-6)
 
 
+def min_norm_solution(z, y, tol=1e-10):
+    """Minimum-norm least squares on standardised features, dropping directions whose
+    covariance eigenvalue is at most ``tol`` (exactly collinear month features leave
+    rounding noise there, which an unqualified solver would fit)."""
+    n = len(y)
+    cov = z.T @ z / n
+    r = z.T @ (y - y.mean()) / n
+    vals, vecs = np.linalg.eigh(cov)
+    inv = np.array([1 / v if v > tol else 0.0 for v in vals])
+    return vecs @ (inv * (vecs.T @ r))
+
+
+def test_min_norm_solution_agrees_with_lstsq_on_full_rank_data():
+    rng = np.random.default_rng(3)
+    z = rng.normal(size=(40, 3))
+    y = rng.normal(size=40)
+    ref, *_ = np.linalg.lstsq(z - z.mean(axis=0), y - y.mean(), rcond=None)
+    assert np.allclose(min_norm_solution(z - z.mean(axis=0), y), ref)
+
+
 def test_fit_matches_numpy_least_squares(spark, small_tables):
     ledger_df = read_ledger(spark, small_tables)
     fit = {r.project: r for r in regression.fit(ledger_df, ("project",)).collect()}
@@ -39,7 +59,7 @@ def test_fit_matches_numpy_least_squares(spark, small_tables):
         sd = x.std(axis=0)
         sd[sd == 0] = 1.0
         z = (x - x.mean(axis=0)) / sd
-        beta, *_ = np.linalg.lstsq(z, y - y.mean(), rcond=None)
+        beta = min_norm_solution(z, y)
         f = fit[project]
         got = np.array([f.beta_ordinal, f.beta_year, f.beta_month])
         pred_got = z @ got
