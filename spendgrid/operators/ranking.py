@@ -3,25 +3,14 @@
 A window ``partitionBy(group).orderBy(...)`` sends each group to a single task,
 and a window without ``partitionBy`` sends everything to one task.  One vendor or
 project can hold a third of the ledger, so positions and running totals here are
-computed in slices instead:
-
-1. the sort keys ``(group, order)`` are sampled, the sample is sorted by Spark,
-   and evenly spaced sample rows become slice bounds;
-2. every row gets the number of its slice from its own key values (a binary
-   search over the bounds written as a ``CASE`` expression), so a hot group is
-   spread over many slices, and recomputing a lost partition puts every row in
-   the same slice again;
-3. rows are numbered, and values summed, inside each ``(slice, group)`` with one
-   shuffle;
-4. the counts and sums of the earlier slices of the same group, taken from a
-   small summary with one row per ``(group, slice)``, are added.
-
-Only the sort keys of the sample reach the driver (about twenty rows per slice).
-
-The input is read four times (count, sample, numbering, summary).  That is the
-cheapest plan for rows read straight from storage; when the input is a costly
-but small result, such as an aggregate, pass ``materialize=True`` to checkpoint
-it once into the shared folder first.
+computed in three steps instead:
+
+1. range-partition the rows on ``(group, order)``; a hot group is spread over
+   many contiguous range partitions, and the tagged rows are checkpointed so the
+   partition of every row is fixed;
+2. number the rows and run the sums inside each ``(partition, group)`` slice;
+3. add the counts and sums of the earlier slices of the same group, taken from
+   a small summary with one row per ``(group, partition)``.
 """
 
 from __future__ import annotations
@@ -33,21 +22,18 @@ from pyspark.sql import functions as F
 
 from spendgrid.session import ensure_checkpoint_dir
 
-_SLICE = "_slice"
+_PART = "_slice"
 _RN = "_slice_rn"
 _RUN = "_slice_run"
 _OFF_N = "_before_n"
 _OFF_SUM = "_before_sum"
 
-SLICES_CONF = "spendgrid.ranking.slices"
-SAMPLE_PER_SLICE = 20
-SAMPLE_SEED = 20240601
 
-OrderSpec = Sequence[tuple[str, bool]]
+SLICES_CONF = "spendgrid.ranking.slices"
 
 
 def _partitions(df: DataFrame) -> int:
-    """Slices for ranking: ``spendgrid.ranking.slices`` if set, else the shuffle partition count.
+    """Range slices for ranking: ``spendgrid.ranking.slices`` if set, else the shuffle partition count.
 
     Size it so one slice (rows ranked / slices) sorts comfortably in one task.
     """
@@ -55,64 +41,14 @@ def _partitions(df: DataFrame) -> int:
     return int(conf.get(SLICES_CONF, None) or conf.get("spark.sql.shuffle.partitions"))
 
 
+OrderSpec = Sequence[tuple[str, bool]]
+
+
 def _sort_col(name: str, descending: bool) -> Column:
     """Spark's default null placement: first when ascending, last when descending."""
     return F.col(name).desc() if descending else F.col(name).asc()
 
 
-def _after(keys: OrderSpec, bound: Sequence) -> Column:
-    """True when a row sorts strictly after ``bound`` under ``keys``."""
-    result = F.lit(False)
-    for (name, descending), value in reversed(list(zip(keys, bound))):
-        c = F.col(name)
-        if value is None:
-            later = F.lit(False) if descending else c.isNotNull()
-            same = c.isNull()
-        else:
-            v = F.lit(value)
-            if descending:
-                later = c.isNull() | (c < v)
-            else:
-                later = c.isNotNull() & (c > v)
-            same = c.isNotNull() & (c == v)
-        result = F.coalesce(later, F.lit(False)) | (F.coalesce(same, F.lit(False)) & result)
-    return result
-
-
-def _slice_of(keys: OrderSpec, bounds: list[tuple]) -> Column:
-    """Number of bounds a row sorts after, by binary search (bounds are in ascending order)."""
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_after(keys, bounds[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return search(0, len(bounds))
-
-
-def slice_bounds(df: DataFrame, keys: OrderSpec, slices: int) -> list[tuple]:
-    """Evenly spaced sort-key values from a sample of ``df``, in sort order, without repeats."""
-    if slices <= 1:
-        return []
-    names = [name for name, _ in keys]
-    total = df.count()
-    if total == 0:
-        return []
-    fraction = min(1.0, SAMPLE_PER_SLICE * slices / total)
-    sample = df.select(*names)
-    if fraction < 1.0:
-        sample = sample.sample(withReplacement=False, fraction=fraction, seed=SAMPLE_SEED)
-    rows = [tuple(r) for r in sample.orderBy(*[_sort_col(n, d) for n, d in keys]).collect()]
-    if len(rows) < 2:
-        return []
-    picks = [rows[(i * len(rows)) // slices] for i in range(1, slices)]
-    bounds: list[tuple] = []
-    for p in picks:
-        if not bounds or p != bounds[-1]:
-            bounds.append(p)
-    return bounds
-
-
 def rank_rows(
     df: DataFrame,
     order: OrderSpec,
@@ -122,25 +58,26 @@ def rank_rows(
     running_col: str | None = None,
     running_type: str = "decimal(28,2)",
     partitions: int | None = None,
-    materialize: bool = False,
 ) -> DataFrame:
     """Add a 1-based consecutive ``rank_col`` within ``group`` by ``order``.
 
     ``order`` lists ``(column, descending)`` pairs; nulls come first when
     ascending and last when descending.  With ``value`` and ``running_col``,
-    also add the running sum of ``value`` (nulls count as 0) over the rows
-    ranked up to and including this one.  Rows tied on every ``order`` key may
-    come in either order.
+    also add the running sum of ``value``
+    (nulls count as 0) over the rows ranked up to and including this one.
+    Rows tied on every ``order`` key may come in either order.
     """
-    if materialize:
-        ensure_checkpoint_dir(df.sparkSession)
-        df = df.checkpoint(eager=True)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or _partitions(df)
     group = list(group)
-    keys = [(g, False) for g in group] + list(order)
-    bounds = slice_bounds(df, keys, partitions or _partitions(df))
-    tagged = df.withColumn(_SLICE, _slice_of(keys, bounds))
+    order_cols = [_sort_col(n, d) for n, d in order]
+    keys = [F.col(g).asc_nulls_last() for g in group] + order_cols
+    tagged = (df.repartitionByRange(n, *keys)
+                .withColumn(_PART, F.spark_partition_id())
+                .checkpoint(eager=True))
 
-    w = Window.partitionBy(_SLICE, *group).orderBy(*[_sort_col(n, d) for n, d in order])
+    w = Window.partitionBy(_PART, *group).orderBy(*order_cols)
     local = tagged.withColumn(_RN, F.row_number().over(w))
     aggs = [F.count(F.lit(1)).alias("_n")]
     if value is not None:
@@ -148,18 +85,18 @@ def rank_rows(
         local = local.withColumn(_RUN, F.sum(v).over(w.rowsBetween(Window.unboundedPreceding, 0)))
         aggs.append(F.sum(v).alias("_s"))
 
-    slices = tagged.groupBy(*group, _SLICE).agg(*aggs)
-    before = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    slices = tagged.groupBy(*group, _PART).agg(*aggs)
+    before = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select(
-        *group, _SLICE,
+        *group, _PART,
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFF_N),
         *([F.coalesce(F.sum("_s").over(before), F.lit(0)).alias(_OFF_SUM)] if value is not None else []),
     )
-    cond = [local[_SLICE] == offsets[_SLICE]] + [local[g].eqNullSafe(offsets[g]) for g in group]
-    joined = local.join(offsets, cond, "inner").drop(offsets[_SLICE])
+    cond = [local[_PART] == offsets[_PART]] + [local[g].eqNullSafe(offsets[g]) for g in group]
+    joined = local.join(offsets, cond, "inner").drop(offsets[_PART])
     for g in group:
         joined = joined.drop(offsets[g])
     out = joined.withColumn(rank_col, (F.col(_RN) + F.col(_OFF_N)).cast("long"))
     if value is not None:
         out = out.withColumn(running_col, (F.col(_RUN) + F.col(_OFF_SUM)).cast(running_type))
-    return out.drop(_SLICE, _RN, _RUN, _OFF_N, _OFF_SUM)
+    return out.drop(_PART, _RN, _RUN, _OFF_N, _OFF_SUM)

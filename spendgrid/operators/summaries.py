@@ -28,7 +28,7 @@ def totals_by(ledger: DataFrame, *keys: str, entries: bool = False) -> DataFrame
 def project_totals(ledger: DataFrame) -> DataFrame:
     """Per project: amount, rank (largest first, smaller name on ties), all_projects."""
     totals = totals_by(ledger, "project")
-    ranked = rank_rows(totals, [("amount", True), ("project", False)], rank_col="rank", materialize=True)
+    ranked = rank_rows(totals, [("amount", True), ("project", False)], rank_col="rank")
     all_projects = ranked.agg(money.total("amount")).scalar()
     return ranked.select("project", "amount", F.col("rank").cast("int").alias("rank"),
                          all_projects.cast(money.TOTAL_TYPE).alias("all_projects"))
@@ -188,7 +188,7 @@ def _both_dimensions(ledger: DataFrame, kind_col: str, name_col: str) -> DataFra
 def dimension_values(ledger: DataFrame) -> DataFrame:
     """Distinct non-null projects and budget lines with their code-point order."""
     values = _both_dimensions(ledger, "dimension", "value")
-    ranked = rank_rows(values, [("value", False)], group=["dimension"], rank_col="position", materialize=True)
+    ranked = rank_rows(values, [("value", False)], group=["dimension"], rank_col="position")
     return ranked.select("dimension", "value", F.col("position").cast("int").alias("position"))
 
 
@@ -196,7 +196,7 @@ def drilldown_items(ledger: DataFrame) -> DataFrame:
     """Projects, then budget lines, each in code-point order, numbered across the list."""
     items = _both_dimensions(ledger, "kind", "name").withColumn(
         "_lines_last", (F.col("kind") == "budget_line").cast("int"))
-    ranked = rank_rows(items, [("_lines_last", False), ("name", False)], rank_col="position", materialize=True)
+    ranked = rank_rows(items, [("_lines_last", False), ("name", False)], rank_col="position")
     return ranked.select("kind", "name", F.col("position").cast("int").alias("position"))
 
 
@@ -208,7 +208,7 @@ def filter_bounds(ledger: DataFrame) -> DataFrame:
 def budget_line_shares(ledger: DataFrame) -> DataFrame:
     """Per budget line: amount, percent of all line spend, rank (largest first)."""
     lines = totals_by(ledger, "budget_line")
-    ranked = rank_rows(lines, [("amount", True), ("budget_line", False)], rank_col="rank", materialize=True)
+    ranked = rank_rows(lines, [("amount", True), ("budget_line", False)], rank_col="rank")
     all_lines = ranked.agg(money.total("amount")).scalar()
     return ranked.select("budget_line", "amount", money.pct(F.col("amount"), all_lines).alias("share_pct"),
                          F.col("rank").cast("int").alias("rank"))

@@ -69,7 +69,7 @@ def vendor_search(ledger: DataFrame, pattern: str | None = None, projects: Seque
         found = found.where(F.col("total_amount") >= F.lit(lo).cast("decimal(28,2)"))
     if hi is not None:
         found = found.where(F.col("total_amount") <= F.lit(hi).cast("decimal(28,2)"))
-    ranked = rank_rows(found, [("total_amount", True), ("vendor", False)], rank_col="rank", materialize=True)
+    ranked = rank_rows(found, [("total_amount", True), ("vendor", False)], rank_col="rank")
     return ranked.select(*METRIC_COLUMNS, F.col("rank").cast("int").alias("rank"))
 
 
