@@ -85,12 +85,19 @@ def span_hash(sums: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarra
     return mix((sums[end] - sums[begin]) * down[begin])
 
 
-def scan(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Words:
-    """Find and hash the words of the texts that lie in ``data`` at ``offsets``."""
+def scan(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, alone: np.ndarray | None = None) -> Words:
+    """Find and hash the words of the texts that lie in ``data`` at ``offsets``.
+
+    ``alone`` flags bytes that are words by themselves, such as punctuation marks.
+    """
     values = table[data]
     inside = values != 0
     first = inside.copy()
-    first[1:] &= ~inside[:-1]
+    if alone is None:
+        first[1:] &= ~inside[:-1]
+    else:
+        single = alone[data]
+        first[1:] &= ~inside[:-1] | single[1:] | single[:-1]
     edges = offsets[:-1][offsets[:-1] < len(data)]
     first[edges] = inside[edges]
     starts = np.flatnonzero(first)
