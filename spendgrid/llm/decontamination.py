@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendgrid.llm.staging import stage
 from spendgrid.llm.words import Words, byte_table, scan, slices, span_hash
 
 #: Words are digits, letters and everything beyond ASCII; capitals A-Z count as small letters.
@@ -162,18 +163,7 @@ def _merged_length(spans):
     return F.aggregate(F.array_sort(spans), F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")), step, lambda s: s["n"])
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-               item_text_col: str = "text", size: int = 10) -> DataFrame:
-    """Which words of each document belong to benchmark items.
-
-    Returns for every row of ``docs``: its id, ``n_words``, ``n_hit`` (words inside an occurring window),
-    ``spans`` of hit words as [first, end) pairs, ``items`` (sorted ids, as text, of items with occurring
-    windows) and ``contaminated``.  A window is ``size`` consecutive words of an item, or the whole of a
-    shorter one.  Documents of any length are searched whole.
-
-    Null and empty texts have no words; repeated rows are answered once each.  An item with a null id marks
-    words but isn't listed; repeated items count once.  An empty benchmark hits nothing.
-    """
+def _search(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_col: str, item_text_col: str, size: int) -> DataFrame:
     windows = benchmark_windows(benchmark, item_col, item_text_col, size)
     # Each pass takes a bounded share of the windows, so any benchmark fits into the tasks' memory.
     passes = max(1, -(-windows.count() // WINDOWS_PER_PASS))
@@ -193,5 +183,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         found = found.join(more, ["text_key", "n_words"], "left").withColumns({
             "spans": F.concat("spans", F.coalesce("more_spans", F.array().cast("array<array<bigint>>"))),
             "items": F.array_sort(F.array_union("items", F.coalesce("more_items", F.array().cast("array<string>"))))}).drop("more_spans", "more_items")
+    return found
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
+               item_text_col: str = "text", size: int = 10) -> DataFrame:
+    """Which words of each document belong to benchmark items.
+
+    Returns for every row of ``docs``: its id, ``n_words``, ``n_hit`` (words inside an occurring window),
+    ``spans`` of hit words as [first, end) pairs, ``items`` (sorted ids, as text, of items with occurring
+    windows) and ``contaminated``.  A window is ``size`` consecutive words of an item, or the whole of a
+    shorter one.  Documents of any length are searched whole.
+
+    Null and empty texts have no words; repeated rows are answered once each.  An item with a null id marks
+    words but isn't listed; repeated items count once.  An empty benchmark hits nothing.
+    """
+    found = _search(docs, benchmark, id_col, text_col, item_col, item_text_col, size)
     n_hit = _merged_length(F.col("spans"))
     return found.select(id_col, "n_words", n_hit.alias("n_hit"), "spans", "items", (F.size("spans") > 0).alias("contaminated"))
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
+               item_text_col: str = "text", size: int = 10) -> DataFrame:
+    """``docs`` without the rows that hold a window of a benchmark item; the others stay as they are."""
+    found = _search(docs, benchmark, id_col, text_col, item_col, item_text_col, size)
+    # Written out, the table has a known size, by which Spark chooses how to join it.
+    leaked = stage(found.where(F.size("spans") > 0).select(F.col("text_key").alias("_leaked")).distinct(), "leaked-texts")
+    return docs.join(leaked, F.xxhash64(docs[text_col]) == leaked["_leaked"], "left_anti")

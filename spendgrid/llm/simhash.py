@@ -106,3 +106,14 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     smallest = named.groupBy("group").agg(F.min("first").alias("component_id"))
     groups = stage(named.join(smallest, "group").select("f", "component_id"), "simhash-groups")
     return prints.join(groups, prints["fingerprint"] == groups["f"]).select(id_col, "fingerprint", "component_id")
+
+
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """``docs`` with one document of each group of near copies: the one with the smallest id.
+
+    Of rows that repeat an id one stays.  Rows with a null id can't be told apart and all stay.
+    """
+    groups = near_copy_groups(docs.where(F.col(id_col).isNotNull()), id_col, text_col, words_per_shingle, max_bits)
+    first = stage(groups.select(F.col("component_id").alias("_first")).distinct(), "first-copies")
+    one = docs.join(first, docs[id_col] == first["_first"], "left_semi").dropDuplicates([id_col])
+    return one.unionByName(docs.where(F.col(id_col).isNull()))
