@@ -1,233 +1,154 @@
-"""Route typed spending questions to fixed analyses and answer them.
-
-Routing is an ordered chain of keyword tests on the lower-cased, trimmed
-question; a keyword matches on word boundaries.  The first test that passes
-picks the analysis.  Routing, parameter extraction (month name, amount, filter
-term) and the answer text are Spark expressions, so questions of any volume are
-answered in one job: each analysis is computed once from the ledger and joined
-to the questions that asked for it.
+"""Answer typed spending questions from the figures that the other analyses define.
+
+A question asks for the first topic in ``TOPICS`` whose word it contains.  All
+questions are answered in one job: figures about the whole ledger are computed
+once, and search terms are matched with names through the letters they share.
 """
 
 from __future__ import annotations
 
+import calendar
 import re
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendgrid.functions import money, periods
-from spendgrid.operators.summaries import month_figures, sorted_months, spend_cube
-
-# Keyword lists the router tests, by topic.
-KEYWORDS = {
-    "total": ["total", "sum", "overall", "all"],
-    "average": ["average", "avg", "mean", "typical"],
-    "project": ["project", "projects"],
-    "budget_line": ["budget line", "category", "categories", "budget category", "expense category"],
-    "monthly": ["monthly", "month", "months", "per month"],
-    "trend": ["trend", "over time", "pattern", "history"],
-    "highest": ["highest", "most", "largest", "biggest", "top", "maximum", "max"],
-    "pie": ["pie", "pie chart", "distribution"],
-    "bar": ["bar", "bar chart", "column chart"],
-    "filter": ["filter", "only", "just", "specifically", "for"],
-    "export": ["export", "download", "save", "generate", "report", "pdf", "csv"],
-    "threshold": ["exceed", "above", "below", "over", "under", "more than", "less than", "greater than"],
-    "negative": ["negative", "zero", "missing", "empty", "invalid"],
-    "variance": ["variance", "difference", "change", "delta", "variation"],
-    "breakdown": ["breakdown", "break down", "distribution", "composition", "split", "divide", "divided"],
-}
-
-MONTH_NAMES = ["january", "february", "march", "april", "may", "june", "july", "august", "september",
-               "october", "november", "december"]
-
-DEFAULT_THRESHOLD = 10000.0
-AMOUNT_PATTERN = r"\$?(\d{1,3}(?:,\d{3})*(?:\.\d+)?|\d+(?:\.\d+)?)\s*k?"
-TERM_PATTERN = r'for\s+"([^"]+)"|for\s+([^\s.,]+)'
-
-
-def _any_word(text: Column, *topics: str) -> Column:
-    words = [w for t in topics for w in KEYWORDS[t]]
-    return text.rlike(r"\b(?:" + "|".join(re.escape(w).replace("\\ ", " ") for w in words) + r")\b")
-
-
-def route(question: Column) -> tuple[Column, Column]:
-    """``(intent, parameter)`` of a question; the first matching test wins."""
-    q = F.lower(F.trim(F.regexp_replace(question, r"\s+$|^\s+", "")))
-    month_hit = F.lit(None).cast("int")
-    for i, name in reversed(list(enumerate(MONTH_NAMES, 1))):
-        month_hit = F.when(q.contains(name), F.lit(i)).otherwise(month_hit)
-    amount_text = F.regexp_extract(q, AMOUNT_PATTERN, 0)
-    amount = F.regexp_replace(F.regexp_extract(q, AMOUNT_PATTERN, 1), ",", "").cast("double")
-    threshold = F.when(amount_text == "", F.lit(DEFAULT_THRESHOLD)).otherwise(
-        amount * F.when(amount_text.contains("k"), F.lit(1000.0)).otherwise(F.lit(1.0)))
-    year_text = F.regexp_extract(q, r"\b(20\d{2})\b", 1)
-    month_param = F.when(year_text != "", F.format_string("%s-%02d", year_text, month_hit)).otherwise(
-        month_hit.cast("string"))
-    quoted = F.regexp_extract(q, TERM_PATTERN, 1)
-    bare = F.regexp_extract(q, TERM_PATTERN, 2)
-    term = F.when(quoted != "", quoted).when(bare != "", bare)
-    intent = (
-        F.when(q.isNull() | (q == ""), "no_question")
-        .when(_any_word(q, "total", "project"), "project_totals")
-        .when(_any_word(q, "highest", "project"), "top_project")
-        .when(_any_word(q, "budget_line") & _any_word(q, "breakdown"), "budget_line_shares")
-        .when(month_hit.isNotNull(), "month_spend")
-        .when(_any_word(q, "monthly", "trend"), "monthly_trend")
-        .when(_any_word(q, "average", "project"), "project_average")
-        .when(_any_word(q, "monthly", "average"), "monthly_average")
-        .when(_any_word(q, "negative"), "non_positive_entries")
-        .when(_any_word(q, "threshold"), "months_above")
-        .when(_any_word(q, "variance"), "monthly_variance")
-        .when(_any_word(q, "filter") & term.isNotNull(), "term_lookup")
-        .when(_any_word(q, "filter"), "unclear_filter")
-        .when(_any_word(q, "pie"), "budget_line_shares")
-        .when(_any_word(q, "bar") | q.rlike(r"\bproject\b"), "project_totals")
-        .when(_any_word(q, "export") & (q.contains("pdf") | q.contains("report")), "export_report")
-        .otherwise("unknown"))
-    parameter = (F.when(intent == "month_spend", month_param)
-                 .when(intent == "months_above", F.format_string("%.2f", threshold))
-                 .when(intent == "term_lookup", term))
-    return intent, parameter
-
-
-def question_cube(ledger: DataFrame) -> DataFrame:
-    """Every total the answers need, from one scan of the ledger."""
-    rows = (ledger.withColumn("month_start", periods.month_start("txn_date"))
-            .withColumn("non_positive", F.col("amount") <= 0))
-    return spend_cube(rows, {"project": ["project"], "budget_line": ["budget_line"], "month": ["month_start"],
-                             "non_positive": ["non_positive"]}, entries=True)
-
-
-def _fixed_answers(cube: DataFrame) -> DataFrame:
-    """One answer row per analysis that needs no parameter, all from one aggregate of the cube."""
-    g = F.col("grouping")
-    is_project = (g == "project") & F.col("project").isNotNull()
-    is_line = (g == "budget_line") & F.col("budget_line").isNotNull()
-    is_refund = (g == "non_positive") & F.coalesce(F.col("non_positive"), F.lit(False))
-    one = cube.agg(
-        money.total(F.when(is_project, F.col("amount"))).alias("p_total"),
-        F.count_if(is_project).alias("p_n"),
-        F.avg(F.when(is_project, F.col("amount").cast("double"))).alias("p_mean"),
-        F.min_by(F.when(is_project, F.struct("project", "amount")),
-                 F.when(is_project, F.struct(-F.col("amount"), F.col("project")))).alias("top"),
-        money.total(F.when(is_line, F.col("amount"))).alias("l_total"),
-        F.min_by(F.when(is_line, F.struct("budget_line", "amount")),
-                 F.when(is_line, F.struct(-F.col("amount"), F.col("budget_line")))).alias("line"),
-        sorted_months().alias("months"),
-        F.coalesce(F.sum(F.when(is_refund, F.col("entries"))), F.lit(0)).alias("neg_n"),
-        money.total(F.when(is_refund, F.col("amount"))).alias("neg_s"),
-    )
-    fig = month_figures(F.col("months"))
-    last = F.element_at("months", -1)
-
-    def answer(intent: str, text: Column) -> Column:
-        return F.struct(F.lit(intent).alias("intent"), text.alias("answer"))
-
-    return one.select(F.inline(F.array(
-        answer("project_totals", F.format_string(
-            "Total spend is %s across %d projects; the largest is %s with %s.", money.money_text("p_total"),
-            "p_n", "top.project", money.money_text("top.amount"))),
-        answer("top_project", F.format_string(
-            "%s spends the most: %s, against a mean project total of %s.", "top.project",
-            money.money_text("top.amount"), money.money_text("p_mean"))),
-        answer("project_average", F.format_string(
-            "The mean project total is %s over %d projects.", money.money_text("p_mean"), "p_n")),
-        answer("budget_line_shares", F.format_string(
-            "%s is the largest budget line: %s, %.1f%% of budget-line spend.", "line.budget_line",
-            money.money_text("line.amount"), money.pct(F.col("line.amount"), F.col("l_total")))),
-        answer("monthly_trend", F.format_string(
-            "%d months observed; the latest, %s, totals %s; the peak is %s with %s.", fig["months"],
-            periods.month_label(last["month_start"]), money.money_text(last["amount"]), fig["peak_month"],
-            money.money_text(fig["peak_amount"]))),
-        answer("monthly_average", F.format_string(
-            "Mean monthly spend is %s over %d months.", money.money_text(fig["avg_monthly"]), fig["months"])),
-        answer("monthly_variance", F.format_string(
-            "Spend in %s changed by %s from the month before.", periods.month_label(last["month_start"]),
-            F.coalesce(money.signed_pct_text(fig["mom_change_pct"]), F.lit("an undefined share")))),
-        answer("non_positive_entries", F.format_string(
-            "%d entries are zero or negative, totalling %s.", "neg_n", money.money_text("neg_s"))),
-    ))).withColumn("parameter", F.lit(None).cast("string"))
-
-
-def _month_answers(cube: DataFrame) -> DataFrame:
-    """Answers for every observed (year, month), and for each month in its latest year.
-
-    Both sets are bounded by the calendar span of the ledger (at most 12 rows per year).
+from spendgrid.functions.text import strip_edges
+from spendgrid.operators.summaries import totals_by
+from spendgrid.operators.trends import largest_monthly_swing, recent_trend
+
+#: Topics by precedence. "month" stands for the name of any month.
+TOPICS = ["month", "above", "below", "filter", "variance", "trend", "average", "negative", "budget line", "highest", "total"]
+MONTHS = [m.lower() for m in calendar.month_name[1:]]
+#: "may" is a month only where a preposition says so.
+MONTH = r"(?i)\b(" + "|".join(m for m in MONTHS if m != "may") + r")\b|\b(?:in|for)\s+(may)\b"
+#: Limit when a question names no amount.
+USUAL_LIMIT = 10000.0
+_FILE_ORDER = ["loaded_at", "source_file", "row_num"]
+
+
+def _has(text: Column, word: str) -> Column:
+    return F.coalesce(text.rlike(MONTH if word == "month" else rf"(?i)\b{word}\b"), F.lit(False))
+
+
+def understand(questions: DataFrame) -> DataFrame:
+    """``questions`` with what each asks for: ``intent``, ``month``, ``year``, ``limit_amount`` and ``term``."""
+    q = F.col("question")
+    intent = F.coalesce(*(F.when(_has(q, topic), topic) for topic in TOPICS), F.lit("none"))
+    named = F.concat(F.regexp_extract(q, MONTH, 1), F.regexp_extract(q, MONTH, 2))
+    after = F.when(F.col("intent") == "above", F.regexp_replace(q, r"(?is)^.*?\b(?=above\b)", "")).otherwise(F.regexp_replace(q, r"(?is)^.*?\b(?=below\b)", ""))
+    number = lambda part: F.regexp_extract(after, r"(?is)^\w+.*?([0-9][0-9,]*(?:\.[0-9]+)?)(k\b)?", part)
+    limit = F.coalesce(F.regexp_replace(number(1), ",", "").try_cast("double") * F.when(number(2) != "", 1000.0).otherwise(1.0), F.lit(USUAL_LIMIT))
+    asks = lambda *topics: F.col("intent").isin(*topics)
+    return questions.withColumn("intent", intent).withColumns({
+        "month": F.when(asks("month"), F.array_position(F.array(*map(F.lit, MONTHS)), F.lower(named)).cast("int")),
+        "year": F.when(asks("month"), F.regexp_extract(q, r"\b(20[0-9]{2})\b", 1).try_cast("int")),
+        "limit_amount": F.when(asks("above", "below"), limit),
+        "term": F.when(asks("filter"), strip_edges(F.regexp_extract(q, r"(?is)\bfilter\b(.*)", 1)))})
+
+
+def month_splits(ledger: DataFrame) -> DataFrame:
+    """Spend of every month by project; ``latest`` marks the last year that has the month."""
+    cells = (ledger.where("txn_date is not null").groupBy(F.year("txn_date").alias("year"), F.month("txn_date").alias("month"), "project")
+             .agg(money.total().alias("amount")))
+    months = cells.groupBy("year", "month").agg(money.total("amount").alias("month_total"))
+    last = months.groupBy("month").agg(F.max("year").alias("last_year"))
+    return (cells.join(months, ["year", "month"]).join(last, "month")
+            .select("year", "month", "month_total", "project", "amount", money.pct("amount", "month_total").alias("share_pct"),
+                    (F.col("year") == F.col("last_year")).alias("latest")))
+
+
+def _grams(text: Column, size: int) -> Column:
+    many = F.length(text) - size + 1
+    return F.when(many > 0, F.transform(F.sequence(F.lit(1), many), lambda i: F.substring(text, i, F.lit(size))))
+
+
+@F.pandas_udf(T.BooleanType())
+def _is_pattern(terms: pd.Series) -> pd.Series:
+    def valid(term: str) -> bool:
+        try:
+            re.compile(term)
+        except re.error:
+            return False
+        return "(?P" not in term
+    return terms.map(valid).astype(bool)
+
+
+def term_splits(ledger: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each search ``term`` the rows it selects, by project and budget line, as a single search gives them.
+
+    The first project whose name contains the term, else the first budget line, else all rows whose
+    description matches it as a pattern.  Terms and names meet on their first three letters, so no term is
+    compared with every name.
     """
-    by_month = cube.where((F.col("grouping") == "month") & F.col("month_start").isNotNull()).select(
-        F.month("month_start").alias("m"), F.year("month_start").alias("y"), "amount")
-    text = F.format_string("Spend in %d-%02d was %s.", "y", "m", money.money_text("amount"))
-    dated = by_month.select(F.lit("month_spend").alias("intent"),
-                            F.format_string("%d-%02d", "y", "m").alias("parameter"), text.alias("answer"))
-    latest = (by_month.groupBy("m").agg(F.max_by(F.struct("y", "amount"), "y").alias("l"))
-              .select("m", "l.y", "l.amount"))
-    undated = latest.select(F.lit("month_spend").alias("intent"), F.col("m").cast("string").alias("parameter"),
-                            text.alias("answer"))
-    return dated.unionByName(undated)
-
-
-def _threshold_answers(cube: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Months above each asked threshold; monthly totals are bounded by the calendar span."""
-    monthly = cube.where((F.col("grouping") == "month") & F.col("month_start").isNotNull()).select(
-        periods.month_label("month_start").alias("month"), "amount")
-    hits = thresholds.join(F.broadcast(monthly), F.col("amount").cast("double") > F.col("t"), "left")
-    return hits.groupBy("parameter").agg(F.count("month").alias("n"), F.min("month").alias("first"),
-                                         F.max("month").alias("last")).select(
-        F.lit("months_above").alias("intent"), "parameter",
-        F.when(F.col("n") == 0, F.format_string("No month totals more than $%s.", "parameter"))
-         .otherwise(F.format_string("%d months total more than $%s, from %s to %s.", "n", "parameter",
-                                    "first", "last")).alias("answer"))
-
-
-def _term_answers(cube: DataFrame, terms: DataFrame) -> DataFrame:
-    """Total spend of the project, else budget line, whose name contains each asked term.
-
-    Matching runs against the distinct project and line names (a small
-    dimension), never against ledger rows; among several matches the smallest
-    name is taken.
+    terms = terms.where("term != ''").select("term", F.lower("term").alias("t")).distinct()
+    seen = [ledger.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("name")).agg(F.min(F.struct(*_FILE_ORDER)).alias("seen")).withColumn("tier", F.lit(tier))
+            for tier, c in ((1, "project"), (2, "budget_line"))]
+    low = F.lower("name")
+    names = seen[0].union(seen[1]).withColumn("gram", F.explode(F.array_distinct(F.concat(*(
+        F.coalesce(_grams(low, n), F.array().cast("array<string>")) for n in (1, 2, 3))))))
+    found = (terms.withColumn("gram", F.substring("t", 1, 3)).join(names, "gram").where(low.contains(F.col("t")))
+             .groupBy("term").agg(F.min_by(F.struct("tier", "name"), F.struct("tier", "seen")).alias("b")).select("term", "b.tier", "b.name"))
+    cells = ledger.groupBy("project", "budget_line").agg(money.total().alias("amount"))
+    by_name = [found.where(F.col("tier") == tier).join(cells, F.col(c) == F.col("name")).select("term", "tier", F.col("name").alias("matched"), "project", "budget_line", "amount")
+               for tier, c in ((1, "project"), (2, "budget_line"))]
+    patterns = terms.join(found, "term", "left_anti").where(_is_pattern("term")).agg(F.collect_set("term").alias("patterns"))  # one row
+    matching = F.filter("patterns", lambda t: F.rlike(F.col("expense"), F.concat(F.lit("(?iu)"), t)))
+    by_text = (ledger.where("expense is not null").crossJoin(patterns).select(F.explode(matching).alias("term"), "project", "budget_line", "amount")
+               .groupBy("term", "project", "budget_line").agg(money.total().alias("amount"))
+               .select("term", F.lit(3).alias("tier"), F.col("term").alias("matched"), "project", "budget_line", "amount"))
+    rows = by_name[0].union(by_name[1]).union(by_text)
+    totals = rows.groupBy("term").agg(money.total("amount").alias("total"))
+    named = (F.col("project").isNotNull() | (F.col("tier") == 1)) & (F.col("budget_line").isNotNull() | (F.col("tier") == 2))
+    return rows.where(named).join(totals, "term").withColumn("share_pct", F.when(F.col("tier") < 3, money.pct("amount", "total")))
+
+
+def _ledger_figures(ledger: DataFrame) -> DataFrame:
+    """One row for each topic about the whole ledger: ``intent``, ``monthly`` (asked per month), ``name`` and ``value``."""
+    months = totals_by(ledger.where("txn_date is not null").withColumn("month_start", periods.month_start("txn_date")), "month_start")
+    whole = months.select(F.lit("all").alias("project"), F.col("month_start").alias("txn_date"), "amount")
+    largest = lambda c: totals_by(ledger.where(F.col(c).isNotNull()), c).orderBy(F.desc("amount"), c).limit(1).select(F.col(c).alias("name"), F.col("amount").alias("value"))
+    no_name = F.lit(None).cast("string").alias("name")
+    parts = {
+        ("variance", None): largest_monthly_swing(whole).select(F.col("month").alias("name"), F.col("change_pct").alias("value")),
+        ("trend", None): recent_trend(whole).select(no_name, F.col("change_pct").alias("value")),
+        ("average", True): months.agg(money.mean("amount").alias("value")).select(no_name, "value"),
+        ("average", False): totals_by(ledger.where("project is not null"), "project").select(money.mean("amount").alias("value")).select(no_name, "value"),
+        ("negative", None): ledger.where("amount <= 0").agg(F.count("*").alias("value")).select(no_name, "value"),
+        ("budget line", None): largest("budget_line"),
+        ("highest", None): largest("project"),
+        ("total", None): ledger.agg(money.total().alias("value")).select(no_name, "value"),
+    }
+    rows = None
+    for (intent, monthly), part in parts.items():
+        part = part.select(F.lit(intent).alias("intent"), F.lit(monthly).cast("boolean").alias("monthly"), "name", F.col("value").cast("double").alias("value"))
+        rows = part if rows is None else rows.union(part)
+    return rows
+
+
+def answer_questions(questions: DataFrame, ledger: DataFrame, months: DataFrame | None = None, terms: DataFrame | None = None) -> DataFrame:
+    """One row per question: what it asks for and the figure that answers it.
+
+    ``months`` and ``terms`` may hold the results of ``month_splits`` and ``term_splits`` if these exist already.
     """
-    g = F.col("grouping")
-    names = (cube.where(g.isin("project", "budget_line"))
-             .select(F.when(g == "project", 1).otherwise(2).alias("tier"),
-                     F.coalesce("project", "budget_line").alias("name"), "amount")
-             .where(F.col("name").isNotNull()))
-    hits = terms.join(names, F.lower(F.col("name")).contains(F.lower(F.col("parameter"))), "left")
-    best = hits.groupBy("parameter").agg(
-        F.min_by(F.struct("tier", "name", "amount"), F.struct("tier", "name")).alias("b"))
-    return best.select(
-        F.lit("term_lookup").alias("intent"), "parameter",
-        F.when(F.col("b.name").isNull(), F.format_string("No project or budget line matches '%s'.", "parameter"))
-         .otherwise(F.format_string("%s '%s' totals %s.", F.when(F.col("b.tier") == 1, "Project")
-                                    .otherwise("Budget line"), "b.name", money.money_text("b.amount")))
-         .alias("answer"))
-
-
-STATIC_ANSWERS = {
-    "no_question": "Please type a question about the spending data.",
-    "month_spend": "There is no spending data for that month.",
-    "unclear_filter": "Which project or budget line should be filtered? Name it after 'for'.",
-    "export_report": "The spending report can be exported from the report tables.",
-    "unknown": "Try asking about total expenses, project breakdown, monthly trends, or filtering.",
-}
-
-
-def answer_questions(questions: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Each question with its intent, extracted parameter and answer text."""
-    intent, parameter = route(F.col("question"))
-    routed = questions.select("question_id", "session_id", "asked_at", "question",
-                              intent.alias("intent"), parameter.alias("parameter"))
-    thresholds = (routed.where(F.col("intent") == "months_above").select("parameter").distinct()
-                  .withColumn("t", F.col("parameter").cast("double")))
-    terms = routed.where(F.col("intent") == "term_lookup").select("parameter").distinct()
-    cube = question_cube(ledger)
-    answers = (_fixed_answers(cube).select("intent", "parameter", "answer")
-               .unionByName(_month_answers(cube))
-               .unionByName(_threshold_answers(cube, thresholds))
-               .unionByName(_term_answers(cube, terms)))
-    static = F.create_map(*[F.lit(x) for kv in STATIC_ANSWERS.items() for x in kv])
-    joined = routed.join(answers, (routed["intent"] == answers["intent"])
-                         & routed["parameter"].eqNullSafe(answers["parameter"]), "left")
+    asked = understand(questions)
+    months = (months or month_splits(ledger)).select("year", "month", "month_total", "latest").distinct()
+    terms = (terms or term_splits(ledger, asked.where("term is not null"))).select("term", "matched", "total").distinct()
+    by_month = months.select(F.col("month").alias("m"), F.col("year").alias("y"), "month_total", "latest")
+    totals = months.agg(F.collect_list(F.col("month_total").cast("double")).alias("month_totals"))  # one row
+    figures = _ledger_figures(ledger).select(F.col("intent").alias("topic"), "monthly", "name", "value")
+    per_month = F.when(F.col("intent") == "average", _has(F.col("question"), "monthly"))
+    joined = (asked.withColumn("per_month", per_month).crossJoin(totals)
+              .join(by_month, (F.col("month") == F.col("m")) & F.when(F.col("year").isNull(), F.col("latest")).otherwise(F.col("year") == F.col("y")), "left")
+              .join(terms.withColumnRenamed("term", "searched"), F.col("term") == F.col("searched"), "left")
+              .join(figures, (F.col("intent") == F.col("topic")) & F.col("per_month").eqNullSafe(F.col("monthly")), "left"))
+    beyond = F.size(F.filter("month_totals", lambda t: F.when(F.col("intent") == "above", t > F.col("limit_amount")).otherwise(t < F.col("limit_amount"))))
+    year = F.coalesce("year", "y")
     return joined.select(
-        routed["question_id"], routed["session_id"], routed["asked_at"], routed["question"],
-        routed["intent"], routed["parameter"],
-        F.coalesce(answers["answer"], static[routed["intent"]]).alias("answer"))
+        "question_id", "intent",
+        F.coalesce("term", F.when(year.isNotNull(), F.format_string("%04d-%02d", year, "month"))).alias("parameter"),
+        "limit_amount", F.coalesce("matched", "name").alias("name"),
+        F.coalesce(F.col("month_total").cast("double"), F.when(F.col("limit_amount").isNotNull(), beyond.cast("double")), F.col("total").cast("double"), "value").alias("value"))

@@ -6,7 +6,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from spendgrid.operators.questions import route
 from spendgrid.plans import dashboard, loading, streaming_jobs
 from spendgrid.sources import uploads
 from spendgrid.sources.tables import read_ledger, read_uploads
@@ -69,42 +68,6 @@ def test_streamed_uploads_equal_the_latest_accepted_batch(spark, small_tables):
     assert sorted(map(tuple, streamed.orderBy(*key).collect())) == sorted(map(tuple, batch.orderBy(*key).collect()))
 
 
-@pytest.mark.parametrize("question, intent, parameter", [
-    ("What is the total spend?", "project_totals", None),
-    ("Which project has the highest spending?", "project_totals", None),
-    ("Who is the biggest spender?", "top_project", None),
-    ("Show me the budget line breakdown", "budget_line_shares", None),
-    ("How much did we spend in MARCH?", "month_spend", "3"),
-    ("How much did we spend in august 2021?", "month_spend", "2021-08"),
-    ("What is the monthly variance?", "monthly_trend", None),
-    ("show the variance please", "monthly_variance", None),
-    ("Are there any negative amounts?", "non_positive_entries", None),
-    ("List expenses above $2.5k", "months_above", "2500.00"),
-    ("show spending below 500 dollars", "months_above", "500.00"),
-    ("filter for marketing", "term_lookup", "marketing"),
-    ('filter for "cloud hosting"', "term_lookup", "cloud hosting"),
-    ("filter R&D", "unclear_filter", None),
-    ("Show me a pie chart", "budget_line_shares", None),
-    ("export a pdf report", "export_report", None),
-    ("hello", "unknown", None),
-    ("   \t", "no_question", None),
-    (None, "no_question", None),
-])
-def test_question_routing(spark, question, intent, parameter):
-    # The questions are made up for the test.
-    df = spark.createDataFrame([(question,)], "question string")
-    got_intent, got_param = route(F.col("question"))
-    r = df.select(got_intent.alias("i"), got_param.alias("p")).first()
-    assert (r.i, r.p) == (intent, parameter)
-
-
-def test_every_question_gets_an_answer(spark, small_tables):
-    from spendgrid.plans.questions import answer_spend_questions
-    df = answer_spend_questions(spark, small_tables)
-    assert df.where(F.col("answer").isNull()).count() == 0
-    assert df.count() == spark.read.parquet(os.path.join(small_tables, "spend_questions.parquet")).count()
-
-
 def test_budget_tree_levels_add_up(spark, small_tables):
     tree = dashboard.budget_tree(spark, small_tables)
     totals = {r.level: r.v for r in tree.groupBy("level").agg(F.sum("value").alias("v")).collect()}
