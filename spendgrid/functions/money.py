@@ -39,7 +39,7 @@ def change_pct(new, old) -> Column:
 
 def money_text(c) -> Column:
     """``$1,234.50`` or ``$-1,234.50``, rounded half up to cents."""
-    v = F.round(_col(c).cast("decimal(38,4)"), 2)
+    v = _col(c).cast("decimal(38,2)")
     return F.when(v.isNull(), F.lit(None)).otherwise(
         F.concat(F.lit("$"), F.when(v < 0, F.lit("-")).otherwise(F.lit("")),
                  F.format_number(F.abs(v), 2)))

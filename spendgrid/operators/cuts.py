@@ -22,27 +22,12 @@ from pyspark.sql import functions as F
 from spendgrid.functions import money
 from spendgrid.operators.ranking import rank_rows
 
-MAX_INLINE_SCENARIOS = 100_000
 FIXED_CAP = 0.9
 
 
-def pair_with_scenarios(df: DataFrame, scenarios: DataFrame, max_inline: int = MAX_INLINE_SCENARIOS,
-                        buckets: int | None = None) -> DataFrame:
-    """Every row of ``df`` once per scenario (the result is that product by definition).
-
-    The scenario table is counted first.  Up to ``max_inline`` rows it becomes
-    one array value (a scalar subquery, computed once) and each row of ``df`` is
-    expanded over it with ``inline``, so no join runs at all.  Larger tables are
-    spread over hash buckets: each row of ``df`` is replicated once per bucket and
-    equi-joined to the scenarios of that bucket, so no task holds them all.
-    """
-    if scenarios.count() <= max_inline:
-        every = scenarios.agg(F.collect_list(F.struct(*scenarios.columns))).scalar()
-        return df.select("*", F.inline(every))
-    b = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tagged = scenarios.withColumn("_bucket", F.pmod(F.hash(*scenarios.columns), F.lit(b)))
-    spread = df.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(b - 1))))
-    return spread.join(tagged, "_bucket").drop("_bucket")
+def pair_with_scenarios(df: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Every row of ``df`` once per scenario: the result is that product by definition."""
+    return df.crossJoin(scenarios)
 
 
 def cut_amount(total: Column, cut_type: Column, cut_value: Column) -> Column:

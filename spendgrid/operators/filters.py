@@ -46,9 +46,9 @@ def members(projects: Sequence[str] | None = None, lines: Sequence[str] | None =
     """Exact membership; an empty or absent list imposes no condition, null never matches a list."""
     cond = F.lit(True)
     if projects:
-        cond = cond & F.coalesce(F.col("project").isin(list(projects)), F.lit(False))
+        cond = cond & F.col("project").isin(list(projects))
     if lines:
-        cond = cond & F.coalesce(F.col("budget_line").isin(list(lines)), F.lit(False))
+        cond = cond & F.col("budget_line").isin(list(lines))
     return cond
 
 

@@ -25,10 +25,12 @@ so per-file reports need no second pass over the content.
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 import re
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -78,6 +80,7 @@ def extension(file_name: str) -> str:
 
 def _csv_rows(content: bytes) -> Iterator[list[str]]:
     text = content.decode("utf-8-sig", errors="replace")
+    csv.field_size_limit(max(len(text), csv.field_size_limit()))  # an unclosed quote makes one cell of the rest
     yield from csv.reader(io.StringIO(text, newline=""))
 
 
@@ -88,7 +91,27 @@ def _column_index(letters: str) -> int:
     return n - 1
 
 
-def _cell_text(cell, shared: list[str]) -> str:
+def _date_styles(z: zipfile.ZipFile) -> set[int]:
+    """Numbers of the cell styles that show a number of days as a date."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    styles = ElementTree.fromstring(z.read("xl/styles.xml"))
+    # Built-in formats 14 to 17 and 22 are dates; own formats are if they spell out a year or a day.
+    dates = {14, 15, 16, 17, 22} | {int(f.get("numFmtId")) for f in styles.iter(f"{_SHEET_NS}numFmt")
+                                    if re.search(r"[yd]", re.sub(r'"[^"]*"|\[[^]]*\]|\\.', "", f.get("formatCode", "").lower()))}
+    formats = styles.find(f"{_SHEET_NS}cellXfs")
+    return {i for i, x in enumerate(formats if formats is not None else []) if int(x.get("numFmtId", "0")) in dates}
+
+
+def _date_text(days: str) -> str:
+    """A stored day number, counted from 1899-12-30, as ``yyyy-MM-dd``; other text stays."""
+    try:
+        return (dt.date(1899, 12, 30) + dt.timedelta(days=int(float(days)))).isoformat()
+    except (ValueError, OverflowError):
+        return days
+
+
+def _cell_text(cell, shared: list[str], dates: set[int]) -> str:
     kind = cell.get("t")
     if kind == "inlineStr":
         return "".join(t.text or "" for t in cell.iter(f"{_SHEET_NS}t"))
@@ -98,7 +121,7 @@ def _cell_text(cell, shared: list[str]) -> str:
         return shared[int(raw)] if raw.strip().isdigit() and int(raw) < len(shared) else ""
     if kind == "b":
         return "TRUE" if raw == "1" else "FALSE"
-    return raw
+    return _date_text(raw) if kind in (None, "n") and int(cell.get("s") or 0) in dates else raw
 
 
 def _first_sheet_path(z: zipfile.ZipFile) -> str:
@@ -121,6 +144,7 @@ def _xlsx_rows(content: bytes) -> list[list[str]]:
         sst = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
         for si in sst.iter(f"{_SHEET_NS}si"):
             shared.append("".join(t.text or "" for t in si.iter(f"{_SHEET_NS}t")))
+    dates = _date_styles(z)
     sheet = ElementTree.fromstring(z.read(_first_sheet_path(z)))
     rows: dict[int, dict[int, str]] = {}
     for row in sheet.iter(f"{_SHEET_NS}row"):
@@ -129,7 +153,7 @@ def _xlsx_rows(content: bytes) -> list[list[str]]:
         for i, cell in enumerate(row.iter(f"{_SHEET_NS}c")):
             m = _CELL_REF.match(cell.get("r") or "")
             col = _column_index(m.group(1)) if m else i
-            cells[col] = _cell_text(cell, shared)
+            cells[col] = _cell_text(cell, shared, dates)
     out = []
     for r in range(1, (max(rows) if rows else 0) + 1):
         cells = rows.get(r, {})
@@ -146,7 +170,8 @@ def decode_file(file_name: str, content: bytes) -> tuple[str | None, list[str],
     elif ext == "xlsx":
         try:
             rows = iter(_xlsx_rows(content))
-        except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError, AttributeError, TypeError):
+        except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, LookupError, ElementTree.ParseError,
+                ValueError, AttributeError, TypeError):
             return UNREADABLE, [], iter(())
     else:
         return UNSUPPORTED, [], iter(())
@@ -230,7 +255,7 @@ AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?$"
 def parse_amount(c: str) -> Column:
     """Trimmed text that is a plain number with at most two decimals, else null."""
     t = strip_edges(F.col(c))
-    return F.when(t.rlike(AMOUNT_PATTERN), t.cast("decimal(18,2)"))
+    return F.when(t.rlike(AMOUNT_PATTERN), t.try_cast("decimal(18,2)"))
 
 
 def parse_date(c: str) -> Column:

@@ -40,13 +40,11 @@ def test_cut_ranking_and_cuts_needed(spark):
     assert cand[(1, "A")] == 33.3 and cand[(1, "B")] == 133.3 and cand[(1, "C")] == 166.7
 
 
-def test_pairing_without_broadcast_gives_every_pair_once(spark):
+def test_pairing_gives_every_pair_once(spark):
     left = spark.range(7).withColumnRenamed("id", "x")
     scen = spark.range(5).withColumnRenamed("id", "scenario_id")
-    paired = cuts.pair_with_scenarios(left, scen, max_inline=0, buckets=3)
+    paired = cuts.pair_with_scenarios(left, scen)
     assert sorted((r.x, r.scenario_id) for r in paired.collect()) == [(x, s) for x in range(7) for s in range(5)]
-    inline = cuts.pair_with_scenarios(left, scen)
-    assert sorted((r.x, r.scenario_id) for r in inline.collect()) == [(x, s) for x in range(7) for s in range(5)]
 
 
 @pytest.mark.parametrize("line, category, staff", [

@@ -159,3 +159,39 @@ def test_conform_a_frame_read_with_spark_csv(spark):
         ("Gamma", Decimal("100.00"), dt.date(2024, 4, 1), "", None)]
     with pytest.raises(ValueError):
         uploads.conform_ledger(read.drop("Date"))
+
+
+def dated_workbook() -> bytes:
+    """A workbook whose date cell holds a day number shown as a date."""
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(workbook())) as old, zipfile.ZipFile(buf, "w") as z:
+        for name in old.namelist():
+            text = old.read(name).decode().replace('<c r="E2" t="inlineStr"><is><t>2024-05-02</t></is></c>', '<c r="E2" s="1"><v>45414</v></c>')
+            z.writestr(name, text)
+        z.writestr("xl/styles.xml", '<styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><numFmts>'
+                   '<numFmt numFmtId="170" formatCode="dd/mm/yyyy"/></numFmts><cellXfs><xf numFmtId="0"/><xf numFmtId="170"/></cellXfs></styleSheet>')
+    return buf.getvalue()
+
+
+def test_one_bad_file_or_cell_does_not_stop_the_others(spark):
+    whole = io.BytesIO()
+    with zipfile.ZipFile(whole, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("xl/workbook.xml", "x" * 5000)
+    damaged = bytearray(whole.getvalue())
+    damaged[45:55] = b"\xff" * 10
+    head = "Project,Expense,Budget Line,Amount,Date\n"
+    files = [("a.xlsx", bytes(damaged)), ("b.csv", (head + 'A,"open quote ' + "x" * 200_000).encode()),
+             ("c.csv", (head + f"A,long,B,{'9' * 30},2024-01-01\nA,ok,B,5,2024-01-01\n").encode()), ("d.xlsx", dated_workbook())]
+    table = spark.createDataFrame([(i, n, dt.datetime(2024, 1, 1), c) for i, (n, c) in enumerate(files)], UPLOAD_SCHEMA)
+    raw = uploads.decode_uploads(table).cache()
+    rows = {(r.file_name, r.row_num): r for r in uploads.typed_rows(raw).collect()}
+    assert {r.file_name for r in raw.where(F.col("reason") == uploads.UNREADABLE).collect()} == {"a.xlsx"}
+    assert len(rows["b.csv", 1].expense) > 200_000
+    assert rows["c.csv", 1].amount is None and rows["c.csv", 2].amount == 5
+    assert rows["d.xlsx", 1].txn_date == dt.date(2024, 5, 2)
+
+
+def test_money_is_rounded_once(spark):
+    from spendgrid.functions.money import money_text
+    row = spark.range(1).select(money_text(F.lit(1.00496)).alias("a"), money_text(F.lit(-2.005).cast("decimal(10,3)")).alias("b")).first()
+    assert tuple(row) == ("$1.00", "$-2.01")
