@@ -28,6 +28,8 @@ TABLES = 16
 BIN_BITS = 16
 #: Vectors in a block of a bin.
 BLOCK = 2048
+#: Groups of fewer vectors are compared many at a time.
+SMALL_GROUP = 64
 #: Standard errors by which an estimate may be off.
 CONFIDENCE = 4.0
 _rotations: dict[tuple[int, int], np.ndarray] = {}
@@ -60,11 +62,9 @@ def encode(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return code, (code * turned).sum(1)
 
 
-def may_be_close(unit: np.ndarray, code: np.ndarray, factor: np.ndarray, threshold: float) -> np.ndarray:
-    """For vectors (rows) and codes (columns): whether the cosine may reach the threshold."""
-    estimate = (unit @ rotation(unit.shape[1], 0)) @ code.T / factor
-    error = CONFIDENCE * np.sqrt((1 - np.minimum(factor, 1.0) ** 2) / factor ** 2 / max(1, unit.shape[1] - 1))
-    return estimate + error >= threshold
+def allowance(factor: np.ndarray, size: int) -> np.ndarray:
+    """How far an estimate may lie below the true cosine."""
+    return CONFIDENCE * np.sqrt((1 - np.minimum(factor, 1.0) ** 2) / factor ** 2 / max(1, size - 1))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -94,26 +94,44 @@ def _binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     names=["id", "copies", "size", "bins", "vector"])
 
 
-def _linked(group: dict[str, np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Links in one pair of blocks: for each row the copies it is linked to, and the row its links lead to."""
-    bins, table, left, right = group["bins"], int(group["table"][0]), int(group["left"][0]), int(group["right"][0])
-    a = np.flatnonzero(group["block"] == left)
-    b = a if left == right else np.flatnonzero(group["block"] == right)
-    unit = _unit(group["vector"])
-    code, factor = encode(unit[b])
-    i, j = np.nonzero(may_be_close(unit[a], code, factor, threshold))
-    i, j = a[i], b[j]
-    keep = i < j if left == right else np.ones(len(i), bool)
-    i, j = i[keep], j[keep]
+def _candidates(rows: dict[str, np.ndarray], edges: np.ndarray, unit: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows in the same group whose estimated cosine may reach the threshold; ``edges`` are the groups' bounds."""
+    turned = unit @ rotation(unit.shape[1], 0)
+    code, factor = encode(unit)
+    enough = (threshold - allowance(factor, unit.shape[1])) * factor
+    sizes = np.diff(edges)
+    found = []
+    # Small groups together: each row with the next one of its group, then with the one after that, and so on.
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    i = np.flatnonzero(sizes[group] < SMALL_GROUP)
+    for step in range(1, SMALL_GROUP):
+        i = i[i + step < edges[group[i] + 1]]
+        if not len(i):
+            break
+        may = np.einsum("ij,ij->i", turned[i], code[i + step]) >= enough[i + step]
+        found.append((i[may], i[may] + step))
+    for p, q in zip(edges[:-1][sizes >= SMALL_GROUP].tolist(), edges[1:][sizes >= SMALL_GROUP].tolist()):
+        left, right, block = rows["left"][p], rows["right"][p], rows["block"][p:q]
+        a, b = p + np.flatnonzero(block == left), p + np.flatnonzero(block == right)
+        i, j = np.nonzero(turned[a] @ code[b].T >= enough[b])
+        keep = a[i] < b[j] if left == right else slice(None)
+        found.append((a[i][keep], b[j][keep]))
+    return tuple(np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
+
+
+def _links(rows: dict[str, np.ndarray], edges: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, to how many copies it is linked, and a row that its links lead to, one for all rows linked together."""
+    unit = _unit(rows["vector"])
+    i, j = _candidates(rows, edges, unit, threshold)
     # A pair that shares bins in several tables counts in the first of them.
-    new = ~(bins[i, :table] == bins[j, :table]).any(1)
+    before = np.arange(TABLES) < rows["table"][i, None]
+    new = ~((rows["bins"][i] == rows["bins"][j]) & before).any(1)
     i, j = i[new], j[new]
     close = np.concatenate([np.zeros(0, bool), *(np.einsum("ij,ij->i", unit[i[k:k + 65536]], unit[j[k:k + 65536]]) >= threshold for k in range(0, len(i), 65536))])
     i, j = i[close], j[close]
-    links = np.zeros(len(unit), np.int64)
-    np.add.at(links, i, group["copies"][j])
-    np.add.at(links, j, group["copies"][i])
-    root = np.arange(len(unit))
+    links, root = np.zeros(len(unit), np.int64), np.arange(len(unit))
+    np.add.at(links, i, rows["copies"][j])
+    np.add.at(links, j, rows["copies"][i])
     while True:
         low = np.minimum(root[i], root[j])
         after = root.copy()
@@ -121,33 +139,37 @@ def _linked(group: dict[str, np.ndarray], threshold: float) -> tuple[np.ndarray,
         np.minimum.at(after, root[j], low)
         after = after[after]
         if (after == root).all():
-            return links, root, np.flatnonzero(links)
+            return links, root
         root = after
 
 
 def _compare(threshold: float):
+    """Compare the vectors of each group; rows arrive sorted by group."""
+    names = ["table", "name", "size", "left", "right"]
+
+    def answer(table: pa.Table, last: bool) -> tuple[list[pa.RecordBatch], pa.Table]:
+        """Links within all groups that are complete, and the rows of the one that isn't."""
+        keys = np.stack([table[n].to_numpy() for n in names], axis=1)
+        edges = np.array([0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1).tolist(), *[len(keys)] * last])
+        out = []
+        # Vectors of one length at a time: these are the runs between changes of size.
+        alike = edges[:-1][np.append(True, keys[edges[1:-1], 2] != keys[edges[:-2], 2])] if len(edges) > 1 else edges[:0]
+        for p, q in zip(alike.tolist(), [*alike[1:].tolist(), int(edges[-1])]):
+            own = edges[(edges >= p) & (edges <= q)] - p
+            alone = np.repeat(np.diff(own) == 1, np.diff(own))
+            part = table.slice(p, q - p).filter(pa.array(~alone)).combine_chunks()
+            if not len(part):
+                continue
+            rows = {n: part[n].to_numpy() for n in ("table", "left", "right", "block", "copies", "id")}
+            for n in ("bins", "vector"):
+                rows[n] = np.asarray(part[n].combine_chunks().flatten()).reshape(len(part), -1)
+            links, root = _links(rows, np.append(0, np.cumsum(np.diff(own)[np.diff(own) > 1])), threshold)
+            linked, ids = np.flatnonzero(links), rows["id"]
+            out.append(pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(links[linked]), pa.array(ids[root[linked]])], names=["id", "links", "near"]))
+        return out, table.slice(int(edges[-1]))
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        names = ["table", "name", "size", "left", "right"]
-
-        def answer(table: pa.Table, last: bool) -> tuple[list[pa.RecordBatch], pa.Table]:
-            """Compare all groups that are complete; rows are sorted by group."""
-            keys = np.stack([table[n].to_numpy() for n in names], axis=1)
-            edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1).tolist(), *[len(keys)] * last]
-            out = []
-            for p, q in zip(edges[:-1], edges[1:]):
-                if q - p < 2:
-                    continue
-                part = table.slice(p, q - p).combine_chunks()
-                group = {n: part[n].to_numpy() for n in ("table", "left", "right", "block", "copies", "id")}
-                for n in ("bins", "vector"):
-                    group[n] = np.asarray(part[n].combine_chunks().flatten()).reshape(q - p, -1)
-                links, root, linked = _linked(group, threshold)
-                if len(linked):
-                    ids = group["id"]
-                    out.append(pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(links[linked]), pa.array(ids[root[linked]])], names=["id", "links", "near"]))
-            return out, table.slice(edges[-1])
-
         for batch in batches:
             held.append(batch)
             if sum(b.num_rows for b in held) >= 2 * BLOCK:

@@ -56,8 +56,10 @@ def test_no_benchmark_and_no_documents(spark):
     assert decontamination.find_leaks(docs.where("false"), bench).count() == 0
 
 
-def test_near_vectors_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(vector_codes, "BLOCK", 16)
+@pytest.mark.parametrize("block,small", [(16, 4), (2048, 64)])
+def test_near_vectors_match_brute_force(spark, monkeypatch, block, small):
+    monkeypatch.setattr(vector_codes, "BLOCK", block)
+    monkeypatch.setattr(vector_codes, "SMALL_GROUP", small)
     rng = np.random.default_rng(2)
     base = rng.standard_normal((60, 24))
     rows = [base, base[:20] + 0.05 * rng.standard_normal((20, 24)), np.repeat(base[:1], 5, 0), base[1] + 0.02 * rng.standard_normal((60, 24)), base[2:4] * 1e-30]
@@ -90,4 +92,4 @@ def test_estimates_are_unbiased_and_bounded():
     estimate = ((a @ vector_codes.rotation(64, 0)) * code).sum(1) / factor
     true = (a * b).sum(1)
     assert abs((estimate - true).mean()) < 0.01
-    assert vector_codes.may_be_close(a, code, factor, 0.95)[np.diag_indices(400)][true >= 0.95].all()
+    assert (estimate + vector_codes.allowance(factor, 64) >= true).all()
