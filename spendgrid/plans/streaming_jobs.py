@@ -16,13 +16,12 @@ from spendgrid.sources import snapshot
 from spendgrid.sources.tables import read_ledger, read_uploads
 from spendgrid.streaming import ledger_stream
 
-ARRIVAL_FILES = 4
-FILES_PER_BATCH = 2
+FILES_PER_BATCH = 1000
 
 
-def land_in_order(df: DataFrame, order_col: str, folder: str, files: int = ARRIVAL_FILES) -> None:
-    """Write ``df`` as ``files`` Parquet files, each a contiguous range of ``order_col``."""
-    df.repartitionByRange(files, order_col).write.mode("errorifexists").parquet(folder)
+def land_in_order(df: DataFrame, order_col: str, folder: str) -> None:
+    """Write ``df`` as Parquet files, each a contiguous range of ``order_col``; their number follows the data's size."""
+    df.repartitionByRange(order_col).write.mode("errorifexists").parquet(folder)
 
 
 def _drain(query) -> None:

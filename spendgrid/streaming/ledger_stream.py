@@ -8,9 +8,8 @@ with the number of projects, months and vendors, not with the ledger.
 
 Aggregates publish their complete result after each micro-batch as a new
 committed version of the output table (:mod:`spendgrid.sources.snapshot`); the
-upload stream replaces only the buckets of its table that a batch touches.  A
-batch that is replayed after a failure writes the same rows again, so restarts
-never double count.
+upload stream adds a folder for each batch.  A batch that is replayed after a
+failure replaces its own result, so restarts neither lose nor double rows.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from spendgrid.functions import money, periods
 from spendgrid.functions.text import vendor_key
@@ -63,79 +61,37 @@ def upload_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -
             .parquet(landing))
 
 
-UPLOAD_BUCKETS = 64
-
-
-def name_bucket(buckets: int = UPLOAD_BUCKETS) -> Column:
-    """Hash bucket of the file name; the current-rows table is partitioned by it."""
-    return F.pmod(F.xxhash64("file_name"), F.lit(buckets)).cast("int")
-
-
-def current_upload_rows(current: DataFrame | None, raw: DataFrame) -> DataFrame:
-    """Merge a batch of decoded uploads into the current rows: per file name the latest accepted upload wins.
+def current_rows(spark: SparkSession, output: str) -> DataFrame:
+    """Data rows of each file name's latest accepted upload, whatever order the uploads arrived in.
 
-    Besides its data rows, every accepted upload keeps one key row (``row_num``
-    null), so the latest upload of a name is known even when it has no data
-    rows.  The merge depends only on ``(uploaded_at, file_id)``: replaying a
-    batch, or receiving an older upload late, gives the same rows.
+    Besides its data rows every accepted upload has one key row (``row_num`` null), so the latest upload
+    of a name is known even when it has no data.
     """
-    accepted = raw.where(F.col("row_num").isNull() & (F.col("status") == uploads.LOADED))
-    keys = accepted.select("file_id", "file_name", "uploaded_at", F.lit(None).cast("int").alias("row_num"))
-    fresh = (uploads.typed_rows(raw).select("file_id", "file_name", "uploaded_at", *uploads.INGEST_COLUMNS[2:])
-             .unionByName(keys, allowMissingColumns=True))
-    both = fresh if current is None else current.unionByName(fresh)
-    best = (both.where(F.col("row_num").isNull()).groupBy("file_name")
-            .agg(F.max(F.struct("uploaded_at", "file_id")).alias("_best")))
-    merged = (both.join(best, "file_name")
-              .where(F.struct("uploaded_at", "file_id") == F.col("_best")).drop("_best"))
-    # A replayed batch brings rows already stored; they are whole copies.
-    return merged.distinct()
-
-
-def read_current_rows(spark: SparkSession, output: str) -> DataFrame | None:
-    """The whole current-rows table, key rows and bucket column included; None before the first batch."""
-    try:
-        return spark.read.parquet(output)
-    except AnalysisException:
-        return None
+    rows = spark.read.parquet(output)
+    latest = (rows.where("row_num is null").groupBy("file_name")
+              .agg(F.max(F.struct("uploaded_at", "file_id")).alias("latest")).select("file_name", "latest.*"))
+    return (rows.where("row_num is not null").join(latest, ["file_name", "uploaded_at", "file_id"], "left_semi")
+            .dropDuplicates(["file_id", "file_name", "row_num"]).select(*uploads.INGEST_COLUMNS))
 
 
-def current_rows(spark: SparkSession, output: str) -> DataFrame:
-    """Data rows of each file name's latest accepted upload."""
-    return spark.read.parquet(output).where(F.col("row_num").isNotNull()).select(*uploads.INGEST_COLUMNS)
-
+def run_uploads(stream: DataFrame, output: str, rejected: str, checkpoint: str) -> StreamingQuery:
+    """Decode each batch of uploads, store its rows, and set rejected files aside.
 
-def run_uploads(stream: DataFrame, output: str, rejected: str, checkpoint: str,
-                buckets: int = UPLOAD_BUCKETS) -> StreamingQuery:
-    """Decode each batch of uploads, replace rows of re-uploaded names, and set rejected files aside.
+    Read the rows that count with :func:`current_rows`.
 
-    Read the current rows with :func:`current_rows`.
-
-    The current rows are a Parquet table partitioned by a hash bucket of the file
-    name.  A batch reads only the buckets its accepted files fall in, merges
-    them, and replaces just those buckets (dynamic partition overwrite), so a
-    batch costs what it touches, not the whole table.  The merged rows are first
-    written to a staging folder so the table is never read and overwritten by
-    the same job.
+    Every batch has folders of its own, named by its number, and touches no other batch's.  So a job stopped
+    at any moment loses nothing: the batch it was writing is replayed and replaces its own folders only.
     """
-    staging = output.rstrip("/") + "-staging"
-
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         raw = uploads.decode_uploads(batch).cache()
         try:
-            accepted = (raw.where(F.col("row_num").isNull() & (F.col("status") == uploads.LOADED))
-                        .select(name_bucket(buckets).alias("bucket")).distinct())
-            current = read_current_rows(spark, output)
-            if current is not None:
-                current = current.join(F.broadcast(accepted), "bucket", "left_semi").drop("bucket")
-            merged = current_upload_rows(current, raw).withColumn("bucket", name_bucket(buckets))
-            merged.write.mode("overwrite").parquet(staging)
-            (spark.read.parquet(staging).repartition("bucket").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(output))
-            (raw.where(F.col("row_num").isNull() & (F.col("status") == uploads.REJECTED))
-             .select("file_id", "file_name", "uploaded_at", "reason", F.lit(batch_id).alias("batch_id"))
-             .write.mode("append").parquet(rejected))
+            keys = raw.where("row_num is null")
+            accepted = keys.where(F.col("status") == uploads.LOADED).select(
+                "file_id", "file_name", "uploaded_at", F.lit(None).cast("int").alias("row_num"))
+            rows = uploads.typed_rows(raw).select("file_id", "file_name", "uploaded_at", *uploads.INGEST_COLUMNS[2:])
+            rows.unionByName(accepted, allowMissingColumns=True).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+            keys.where(F.col("status") == uploads.REJECTED).select("file_id", "file_name", "uploaded_at", "reason").write.mode(
+                "overwrite").parquet(f"{rejected}/batch={batch_id}")
         finally:
             raw.unpersist()
 

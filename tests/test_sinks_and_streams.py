@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import glob
 import tempfile
 
 from ledgers import ledger
@@ -89,8 +90,15 @@ def test_upload_stream_keeps_the_latest_accepted_upload_per_name(spark):
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, UPLOAD_SCHEMA).write.mode("append").parquet(f"{folder}/landing/part{i}")
         stream = ledger_stream.upload_stream(spark, f"{folder}/landing/*", 10)
-        q = ledger_stream.run_uploads(stream, f"{folder}/out", f"{folder}/rejected", f"{folder}/ck", buckets=4)
+        q = ledger_stream.run_uploads(stream, f"{folder}/out", f"{folder}/rejected", f"{folder}/ck")
         q.awaitTermination()
     got = sorted((r.file_name, r.row_num, r.expense) for r in ledger_stream.current_rows(spark, f"{folder}/out").collect())
     assert got == [("b.csv", 1, "z")]
     assert [r.reason for r in spark.read.parquet(f"{folder}/rejected").collect()] == ["unsupported_extension"]
+    # The job stopped after its last batch was written but before it was recorded: the replay changes nothing.
+    commits = sorted(glob.glob(f"{folder}/ck/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+    for path in (commits[-1], f"{folder}/ck/commits/.{os.path.basename(commits[-1])}.crc"):
+        os.remove(path)
+    ledger_stream.run_uploads(ledger_stream.upload_stream(spark, f"{folder}/landing/*", 10), f"{folder}/out", f"{folder}/rejected", f"{folder}/ck").awaitTermination()
+    assert sorted((r.file_name, r.row_num, r.expense) for r in ledger_stream.current_rows(spark, f"{folder}/out").collect()) == got
+    assert spark.read.parquet(f"{folder}/rejected").count() == 1
