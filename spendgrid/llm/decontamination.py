@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendgrid.llm.sharing import share
 from spendgrid.llm.staging import stage
 from spendgrid.llm.words import Words, byte_table, scan, slices, span_hash
 
@@ -100,10 +101,10 @@ class WindowIndex:
 
 def _shingle_counts(docs: DataFrame, text_col: str, index: WindowIndex) -> dict[int, int]:
     """How often the documents have each shingle of the index."""
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = share(docs.sparkSession, index)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, table = shared.value, byte_table(_SEPARATORS, True)
+        index, table = shared(), byte_table(_SEPARATORS, True)
         total = np.zeros(len(index.shingles), np.int64)
         for batch in batches:
             for _, _, data, offsets in slices(batch.column(0)):
@@ -119,13 +120,13 @@ def _shingle_counts(docs: DataFrame, text_col: str, index: WindowIndex) -> dict[
 
 def _find(docs: DataFrame, id_col: str, text_col: str, index: WindowIndex) -> DataFrame:
     """Per document: id, text key, number of words, merged spans of hit words, and ids of occurring items."""
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = share(docs.sparkSession, index)
     schema = T.StructType([
         T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("text_key", T.LongType()), T.StructField("n_words", T.LongType()),
         T.StructField("spans", T.ArrayType(T.ArrayType(T.LongType()))), T.StructField("items", T.ArrayType(T.StringType()))])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, table = shared.value, byte_table(_SEPARATORS, True)
+        index, table = shared(), byte_table(_SEPARATORS, True)
         for batch in batches:
             for row, end, data, offsets in slices(batch.column(2)):
                 found = scan(data, offsets, table)

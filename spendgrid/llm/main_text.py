@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from spendgrid.llm.labelled_pages import labelled_pages
+from spendgrid.llm.sharing import share
 
 # Quoted values may hold ">" but not "<", so an unclosed quote ends at the next tag.
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+)>|</?[a-zA-Z!?][^>]*+>""", re.S)
@@ -211,13 +212,14 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str =
     long, and all rows and columns stay; an existing ``text_col`` is replaced.  A null or empty page, and one
     without an article, has the text "".  The model is trained on the library's labelled pages unless given.
     """
-    model = pages.sparkSession.sparkContext.broadcast(model or train(labelled_pages()))
+    shared = share(pages.sparkSession, model or train(labelled_pages()))
     names = [c for c in pages.columns if c != text_col or c == html_col]
     schema = T.StructType([pages.schema[c] for c in names if c != text_col] + [T.StructField(text_col, T.StringType())])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared()
         for batch in batches:
-            texts = [article_text(page.as_py(), model.value) for page in batch.column(names.index(html_col))]
+            texts = [article_text(page.as_py(), model) for page in batch.column(names.index(html_col))]
             kept = [c for c, name in zip(batch.columns, names) if name != text_col]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(texts, pa.string())], names=schema.names)
 

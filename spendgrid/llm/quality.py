@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendgrid.llm.sharing import share
 from spendgrid.llm.words import Words, byte_table, scan, slices
 
 #: Rows of the word table, dimensions of a vector, and entries that are not zero in a word's random vector.
@@ -188,15 +189,16 @@ def score_documents(docs: DataFrame, labelled: DataFrame, labels: DataFrame, id_
     rows = rows.mapInArrow(features, "x array<double>, label boolean").toPandas()
     x = np.stack(rows["x"].to_list()) if len(rows) else np.zeros((0, DIMENSIONS + 3))
     order = np.lexsort(x.T)  # the same network whatever order the rows arrive in
-    network = spark.sparkContext.broadcast(fit(x[order], rows["label"].to_numpy(bool)[order]))
+    network = share(spark, fit(x[order], rows["label"].to_numpy(bool)[order]))
 
     schema = T.StructType([f for f in docs.schema if f.name != score_col] + [T.StructField(score_col, T.DoubleType())])
     names = [f.name for f in schema][:-1]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = network()
         for batch in batches:
             texts = batch.column(names.index(text_col))
-            scores = [network.value.score(pool(data, offsets, shared.value)) for _, _, data, offsets in slices(texts)]
+            scores = [model.score(pool(data, offsets, shared.value)) for _, _, data, offsets in slices(texts)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate([np.zeros(0), *scores]))], names=schema.names)
 
     return docs.select(*names).mapInArrow(score, schema)
