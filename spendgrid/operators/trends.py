@@ -85,13 +85,41 @@ def cumulative_spend(ledger: DataFrame, projects: list[str]) -> DataFrame:
 
 
 def month_spend(ledger: DataFrame, month: int, year: int | None = None) -> DataFrame:
-    """One month's total and each project's share; without a year, the latest year having it."""
-    rows = ledger.where(F.col("txn_date").isNotNull() & (F.month("txn_date") == F.lit(month)))
-    chosen = F.lit(year) if year is not None else rows.agg(F.max(F.year("txn_date"))).scalar()
-    rows = rows.where(F.year("txn_date") == chosen)
-    per_project = rows.groupBy("project").agg(money.total("amount").alias("amount"))
-    month_total = per_project.agg(money.total("amount")).scalar()
-    return per_project.where(F.col("project").isNotNull()).select(
-        chosen.cast("int").alias("year"), F.lit(month).cast("int").alias("month"),
-        month_total.cast(money.TOTAL_TYPE).alias("month_total"), "project", "amount",
+    """One month's total and each project's share; without a year, the latest year having it.
+
+    The month is first summed per year and project; the year and its total are picked from those sums.
+    """
+    rows = ledger.where(F.month("txn_date") == month)
+    if year is not None:
+        rows = rows.where(F.col("txn_date").between(F.make_date(F.lit(year), F.lit(1), F.lit(1)),
+                                                    F.make_date(F.lit(year), F.lit(12), F.lit(31))))
+    sums = rows.groupBy(F.year("txn_date").alias("year"), "project").agg(money.total("amount").alias("amount"))
+    latest = sums.groupBy("year").agg(money.total("amount").cast(money.TOTAL_TYPE).alias("total")).agg(
+        F.max(F.struct("year", "total"))).scalar()
+    month_total = latest["total"]
+    return sums.where((F.col("year") == latest["year"]) & F.col("project").isNotNull()).select(
+        "year", F.lit(month).cast("int").alias("month"), month_total.alias("month_total"), "project", "amount",
         money.pct(F.col("amount"), month_total).alias("share_pct"))
+
+
+def spend_before_and_after(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per project of either ledger: amounts and rows in both, and the latest month's change in the new one.
+
+    The row without a project is the whole ledger, rows without a project included.
+    """
+    def sums(ledger: DataFrame, when: str) -> DataFrame:
+        return ledger.groupBy("project").agg(money.total("amount").alias(f"amount_{when}"),
+                                             F.count(F.lit(1)).alias(f"entries_{when}"))
+
+    figures = ["amount_before", "amount_after", "entries_before", "entries_after"]
+    both = sums(old, "before").unionByName(sums(new, "after"), allowMissingColumns=True)
+    added = [F.coalesce(F.sum(c), F.lit(0)).cast("long" if c.startswith("entries") else money.TOTAL_TYPE).alias(c)
+             for c in figures]
+    projects = both.where(F.col("project").isNotNull()).groupBy("project").agg(*added)
+    whole = both.agg(*added)
+    latest = [F.col("last_month"), F.col("change_pct").alias("month_change_pct")]
+    rows = projects.join(latest_month_change(new).select("project", *latest), "project", "left").unionByName(
+        whole.join(latest_month_change(new, ()).select(*latest), how="left"), allowMissingColumns=True)
+    change = (F.col("amount_after") - F.col("amount_before")).cast(money.TOTAL_TYPE)
+    return rows.select("project", "amount_before", "amount_after", change.alias("change"),
+                       "entries_before", "entries_after", "last_month", "month_change_pct")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendgrid.functions import money
@@ -30,12 +30,17 @@ def keyed(ledger: DataFrame) -> DataFrame:
 
 
 def vendor_metrics(ledger: DataFrame) -> DataFrame:
-    """Per non-empty vendor: total, mean and count of amounts, distinct projects and lines, dates.
+    """Per non-empty vendor: total, mean and count of amounts, distinct projects and lines, dates."""
+    return _metrics(keyed(ledger).where(F.col("vendor") != ""), F.lit(True)).select(*METRIC_COLUMNS)
+
+
+def _metrics(rows: DataFrame, selected: Column) -> DataFrame:
+    """Vendor metrics over all ``rows``, and whether ``selected`` holds for any (project, line) of the vendor.
 
     Rows are first summed per (vendor, project, budget line), so the distinct
     counts run over that small table instead of expanding every ledger row.
     """
-    base = keyed(ledger).where(F.col("vendor") != "").groupBy("vendor", "project", "budget_line").agg(
+    base = rows.groupBy("vendor", "project", "budget_line").agg(
         money.total("amount").alias("total_amount"),
         F.sum(F.col("amount").cast("double")).alias("_dsum"),
         F.count("amount").alias("transactions"),
@@ -50,6 +55,7 @@ def vendor_metrics(ledger: DataFrame) -> DataFrame:
         F.countDistinct("budget_line").alias("budget_lines"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
+        F.bool_or(selected).alias("selected"),
     )
 
 
@@ -57,14 +63,13 @@ def vendor_search(ledger: DataFrame, pattern: str | None = None, projects: Seque
                   lines: Sequence[str] = (), lo=None, hi=None) -> DataFrame:
     """Vendors with a row passing name pattern, project and line together, and a total in range.
 
-    Metrics cover all of the vendor's rows, not only the matching ones.
+    Metrics cover all of the vendor's rows, not only the matching ones.  The name is tested before
+    anything is summed; project and line are tested on the sums, in the same pass over the ledger.
     """
     rows = keyed(ledger).where(F.col("vendor") != "")
-    cond = members(projects, lines)
     if pattern is not None:
-        cond = cond & matches("vendor", pattern)
-    qualifying = rows.where(cond).select("vendor").distinct()
-    found = vendor_metrics(ledger).join(qualifying, "vendor", "left_semi")
+        rows = rows.where(matches("vendor", pattern))
+    found = _metrics(rows, members(projects, lines)).where("selected")
     if lo is not None:
         found = found.where(F.col("total_amount") >= F.lit(lo).cast("decimal(28,2)"))
     if hi is not None:

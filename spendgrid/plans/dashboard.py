@@ -12,7 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendgrid.operators import filters, hierarchy, lookups, report, staff, summaries, trends, vendors
+from spendgrid.operators import (
+    filters, hierarchy, lookups, payments, report, service_costs, staff, summaries, trends, vendors,
+)
 from spendgrid.functions.staff import is_staff_related
 from spendgrid.sources.tables import LEDGER_COLUMNS, read_ledger
 
@@ -32,6 +34,8 @@ POOLED_PROJECTS = ["Core Platform Operations", "Marketing"]
 VENDOR = "Norvane Cloud Services Ltd"
 VENDOR_PATTERN = "systems|cloud"
 VENDOR_TOTAL_RANGE = (1000, 100000000)
+VENDOR_LINES = ["Cloud Hosting", "Professional Services"]
+SAME_PAYMENT_DAYS = 7
 STAFF_CATEGORY = "Contractors"
 STAFF_DATES = (dt.date(2023, 7, 1), dt.date(2024, 6, 30))
 RECENT_MONTHS = 6
@@ -178,6 +182,21 @@ def vendor_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vendors.vendor_search(_ledger(spark, tables_dir), VENDOR_PATTERN, (), (), *VENDOR_TOTAL_RANGE)
 
 
+def vendor_search_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendors that worked on one of the chosen projects under one of the chosen budget lines."""
+    return vendors.vendor_search(_ledger(spark, tables_dir), projects=MEMBER_PROJECTS, lines=VENDOR_LINES)
+
+
+def duplicate_payment_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments of one amount to one vendor within a week of each other, with the money at stake."""
+    return payments.duplicate_payments(_ledger(spark, tables_dir), SAME_PAYMENT_DAYS)
+
+
+def spread_service_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cost of each project by service period, beside the amounts booked in that month."""
+    return service_costs.spread_service_costs(_ledger(spark, tables_dir))
+
+
 def vendor_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vendors.vendor_transactions(_ledger(spark, tables_dir), VENDOR).select(
         "vendor", "entry_id", "project", "budget_line", "amount", "txn_date", "position")
@@ -230,10 +249,5 @@ def spend_report_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.report_tables(_ledger(spark, tables_dir))
 
 
-def budget_tree_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hierarchy.tree_documents(_ledger(spark, tables_dir))
-
-
 def budget_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hierarchy.budget_tree(_ledger(spark, tables_dir))
-

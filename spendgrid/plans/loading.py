@@ -1,6 +1,7 @@
 """Loading jobs: ingest uploads, report on them, refresh the stored ledger, and export it.
 
-Jobs write below the shared work folder (:func:`spendgrid.session.work_dir`).
+Jobs write below the shared work folder (:func:`spendgrid.session.work_dir`), and the
+saved ledger below the storage folder (:func:`spendgrid.session.storage_dir`).
 Upload decoding is materialised once per run as a Parquet table, and every
 output of that run (typed rows, rejected files, diagnostics) is read from it, so
 the Python decoding step never runs twice and lost executors recompute from the
@@ -12,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendgrid.operators import trends
 from spendgrid.operators.hierarchy import tree_documents
 from spendgrid.operators.ranking import rank_rows
-from spendgrid.session import run_folder, work_dir
+from spendgrid.session import run_folder, storage_dir
 from spendgrid.sources import exports, snapshot, uploads
 from spendgrid.sources.tables import LEDGER_COLUMNS, read_ledger, read_uploads
 
@@ -22,58 +24,78 @@ SNAPSHOT_COLUMNS = LEDGER_COLUMNS + ["origin"]
 
 
 def decoded_uploads(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
-    """Decode every upload once into ``folder/raw`` and read it back."""
+    """Decode every upload once into ``folder/raw``, report on each beside it, and read the rows back."""
     uploads.decode_uploads(read_uploads(spark, tables_dir)).write.mode("errorifexists").parquet(f"{folder}/raw")
-    return spark.read.parquet(f"{folder}/raw")
+    raw = spark.read.parquet(f"{folder}/raw")
+    raw.where(F.col("row_num").isNull() & (F.col("status") == uploads.REJECTED)).select(
+        "file_id", "file_name", "uploaded_at", "reason").write.parquet(f"{folder}/rejected")
+    uploads.load_diagnostics(raw).write.parquet(f"{folder}/diagnostics")
+    return raw
 
 
-def ingest_ledger_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed ledger rows of every accepted upload; rejected files are written aside with their reason."""
+def load_uploads(spark: SparkSession, tables_dir: str) -> str:
+    """Load all uploads into a new folder: ``ledger``, ``rejected`` files with their reason, ``diagnostics``."""
     folder = run_folder(spark, "ingest")
     raw = decoded_uploads(spark, tables_dir, folder)
-    raw.where(F.col("row_num").isNull() & (F.col("status") == uploads.REJECTED)).select(
-        "file_id", "file_name", "uploaded_at", "reason").write.parquet(f"{folder}/rejected")
     uploads.typed_rows(raw).select(*uploads.INGEST_COLUMNS).write.parquet(f"{folder}/ledger")
-    return spark.read.parquet(f"{folder}/ledger")
+    return folder
+
+
+def ingest_ledger_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed ledger rows of every accepted upload; rejected files are written aside with their reason."""
+    return spark.read.parquet(f"{load_uploads(spark, tables_dir)}/ledger")
 
 
 def upload_load_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per upload: loaded or rejected, why, and counts of missing or unparseable values."""
-    folder = run_folder(spark, "ingest")
-    report = uploads.load_diagnostics(decoded_uploads(spark, tables_dir, folder))
-    report.write.parquet(f"{folder}/diagnostics")
-    return spark.read.parquet(f"{folder}/diagnostics")
+    return spark.read.parquet(f"{load_uploads(spark, tables_dir)}/diagnostics")
 
 
 def merge_uploads(stored: DataFrame, raw: DataFrame) -> DataFrame:
     """The stored ledger with each re-uploaded file name replaced by its latest accepted upload.
 
     Stored rows keep their values, once per ``entry_id``.  Upload rows get new
-    ``entry_id`` values above the stored maximum, numbered by ``(file_id,
-    row_num)`` so a rerun gives the same ids.
+    ``entry_id`` values above the stored maximum: a range for each file, in the
+    order of ``file_id``, so a rerun gives the same ids.
     """
     latest = uploads.latest_accepted(raw)
     kept = (stored.join(latest.select(F.col("file_name").alias("source_file")), "source_file", "left_anti")
             .transform(one_row_per_entry)
             .select(*LEDGER_COLUMNS, F.lit("stored").alias("origin")))
     fresh = uploads.typed_rows(raw).join(latest.select("file_id"), "file_id", "left_semi")
-    numbered = rank_rows(fresh, [("file_id", False), ("row_num", False)], rank_col="_n")
+    files = rank_rows(fresh.groupBy("file_id").agg(F.max("row_num").alias("_rows")), [("file_id", False)],
+                      value="_rows", running_col="_last", running_type="long")
+    numbered = fresh.join(files.select("file_id", (F.col("_last") - F.col("_rows")).alias("_before")), "file_id")
     base_id = stored.agg(F.coalesce(F.max("entry_id"), F.lit(0))).scalar()
     added = numbered.select(
-        (base_id + F.col("_n")).cast("long").alias("entry_id"), F.col("file_name").alias("source_file"),
+        (base_id + F.col("_before") + F.col("row_num")).cast("long").alias("entry_id"), F.col("file_name").alias("source_file"),
         "row_num", "project", "expense", "budget_line", "amount", "txn_date", "vendor", "start_date", "end_date",
         F.col("uploaded_at").alias("loaded_at"), F.lit("upload").alias("origin"))
     return kept.unionByName(added)
 
 
+def save_ledger(ledger: DataFrame) -> DataFrame:
+    """Replace the saved ledger, by transaction year, and return what was written."""
+    saved = snapshot.publish(ledger.select(*SNAPSHOT_COLUMNS, F.year("txn_date").alias("txn_year")),
+                             f"{storage_dir(ledger.sparkSession)}/ledger", ["txn_year"])
+    return saved.select(*SNAPSHOT_COLUMNS)
+
+
+def saved_ledger(spark: SparkSession) -> DataFrame:
+    """The ledger as it was saved last; every operator takes it in place of the stored table."""
+    return snapshot.read_current(spark, f"{storage_dir(spark)}/ledger").select(*SNAPSHOT_COLUMNS)
+
+
 def refresh_ledger_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge new uploads into the stored ledger and write it as the new snapshot, by transaction year."""
-    folder = run_folder(spark, "refresh")
-    raw = decoded_uploads(spark, tables_dir, folder)
-    merged = merge_uploads(read_ledger(spark, tables_dir), raw)
-    base = f"{work_dir(spark)}/spendgrid/ledger_snapshot"
-    snapshot.write_version(merged.withColumn("txn_year", F.year("txn_date")), base, ["txn_year"])
-    return snapshot.read_current(spark, base).select(*SNAPSHOT_COLUMNS)
+    """Merge new uploads into the stored ledger and save the result in place of the last one."""
+    raw = decoded_uploads(spark, tables_dir, run_folder(spark, "refresh"))
+    return save_ledger(merge_uploads(read_ledger(spark, tables_dir), raw))
+
+
+def upload_to_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load new uploads, save the ledger, and set each project's spend in it beside its spend before."""
+    saved = refresh_ledger_snapshot(spark, tables_dir)
+    return trends.spend_before_and_after(one_row_per_entry(read_ledger(spark, tables_dir)), saved)
 
 
 def one_row_per_entry(ledger: DataFrame) -> DataFrame:
@@ -88,11 +110,9 @@ def one_row_per_entry(ledger: DataFrame) -> DataFrame:
 
 
 def dedupe_reloaded_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per ``entry_id``, written as the new version of the stored ledger."""
+    """One row per ``entry_id``, saved in place of the last ledger."""
     deduped = one_row_per_entry(read_ledger(spark, tables_dir))
-    base = f"{work_dir(spark)}/spendgrid/ledger_deduplicated"
-    snapshot.write_version(deduped, base)
-    return snapshot.read_current(spark, base).select(*LEDGER_COLUMNS)
+    return save_ledger(deduped.withColumn("origin", F.lit("stored"))).select(*LEDGER_COLUMNS)
 
 
 def export_ledger_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,27 +1,37 @@
 """Streaming jobs over the stored tables.
 
-Each job lands its input table in a folder as a sequence of files ordered by
-load (or upload) time, streams that folder a few files per micro-batch until it
-is drained, and returns the published result.  Stopping and restarting a job at
-any point resumes from its checkpoint; the final rows are the same as the batch
-answer over the whole table.
+Each job lands its input table as files ordered by load (or upload) time, streams
+them in micro-batches until all are processed, and returns the published result.
+
+A job's folder is named by the files of its input table.  Run again on the same
+files, a job resumes where it was stopped, and returns the finished result if it
+was not; a changed table starts a new folder.  The final rows are the same as the
+batch answer over the whole table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spendgrid.session import run_folder
+from spendgrid.session import work_dir
 from spendgrid.sources import snapshot
-from spendgrid.sources.tables import read_ledger, read_uploads
+from spendgrid.sources.tables import files_stamp, read_ledger, read_uploads
 from spendgrid.streaming import ledger_stream
 
 FILES_PER_BATCH = 1000
 
 
-def land_in_order(df: DataFrame, order_col: str, folder: str) -> None:
-    """Write ``df`` as Parquet files, each a contiguous range of ``order_col``; their number follows the data's size."""
-    df.repartitionByRange(order_col).write.mode("errorifexists").parquet(folder)
+def job_folder(spark: SparkSession, job: str, tables_dir: str, table: str) -> str:
+    return f"{work_dir(spark)}/spendgrid/{job}/{files_stamp(spark, tables_dir, table)}"
+
+
+def land_in_order(df: DataFrame, order_col: str, base: str) -> str:
+    """Write ``df`` once as files, each a contiguous range of ``order_col``, as many as its size needs."""
+    version = (snapshot.current_version(df.sparkSession, base)
+               or snapshot.write_version(df.repartitionByRange(order_col), base))
+    return snapshot.version_path(base, version)
 
 
 def _drain(query) -> None:
@@ -30,29 +40,28 @@ def _drain(query) -> None:
         raise query.exception()
 
 
-def stream_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Spend per project and month, maintained as ledger rows arrive in load order."""
-    folder = run_folder(spark, "stream_monthly_spend")
-    land_in_order(read_ledger(spark, tables_dir), "loaded_at", f"{folder}/landing")
-    result = ledger_stream.monthly_spend(ledger_stream.ledger_rows(spark, f"{folder}/landing", FILES_PER_BATCH))
+def _maintain(spark: SparkSession, tables_dir: str, job: str, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    folder = job_folder(spark, job, tables_dir, "ledger_entries")
+    landing = land_in_order(read_ledger(spark, tables_dir), "loaded_at", f"{folder}/landing")
+    result = aggregate(ledger_stream.ledger_rows(spark, landing, FILES_PER_BATCH))
     _drain(ledger_stream.run_aggregate(result, f"{folder}/output", f"{folder}/checkpoint"))
     return snapshot.read_current(spark, f"{folder}/output")
 
 
+def stream_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend per project and month, maintained as ledger rows arrive in load order."""
+    return _maintain(spark, tables_dir, "stream_monthly_spend", ledger_stream.monthly_spend)
+
+
 def stream_vendor_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendor totals and last activity, maintained as ledger rows arrive in load order."""
-    folder = run_folder(spark, "stream_vendor_totals")
-    land_in_order(read_ledger(spark, tables_dir), "loaded_at", f"{folder}/landing")
-    result = ledger_stream.vendor_totals(ledger_stream.ledger_rows(spark, f"{folder}/landing", FILES_PER_BATCH))
-    _drain(ledger_stream.run_aggregate(result, f"{folder}/output", f"{folder}/checkpoint"))
-    return snapshot.read_current(spark, f"{folder}/output")
+    return _maintain(spark, tables_dir, "stream_vendor_totals", ledger_stream.vendor_totals)
 
 
 def stream_ledger_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current rows of each uploaded file name, maintained as uploads arrive in upload order."""
-    folder = run_folder(spark, "stream_uploads")
-    land_in_order(read_uploads(spark, tables_dir), "uploaded_at", f"{folder}/landing")
-    stream = ledger_stream.upload_stream(spark, f"{folder}/landing", FILES_PER_BATCH)
+    folder = job_folder(spark, "stream_uploads", tables_dir, "upload_files")
+    landing = land_in_order(read_uploads(spark, tables_dir), "uploaded_at", f"{folder}/landing")
+    stream = ledger_stream.upload_stream(spark, landing, FILES_PER_BATCH)
     _drain(ledger_stream.run_uploads(stream, f"{folder}/output", f"{folder}/rejected", f"{folder}/checkpoint"))
     return ledger_stream.current_rows(spark, f"{folder}/output")
-

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+STORAGE_CONF = "spendgrid.storage.dir"
+
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "spendgrid") -> SparkSession:
     """A local session configured the way the library expects (UTC, AQE on, UI off)."""
@@ -25,17 +27,26 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "spend
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, checkpoints and stream progress.
 
-    It is ``spark.checkpoint.dir`` when the cluster names one, else the
-    context's checkpoint folder, else a folder below the session's warehouse
-    (which a cluster keeps on shared storage).  The library never falls back
-    to a machine-local temporary folder.
+    It is ``spark.checkpoint.dir`` when the cluster names one, else the context's checkpoint folder.  A
+    local session without either uses its warehouse folder; on a cluster that is an error, as executors
+    would write to disks that the others can't read.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_spendgrid_work"
     return base.rstrip("/")
 
 
+def storage_dir(spark: SparkSession) -> str:
+    """The folder of tables that are kept: the saved ledger and the forecasts.
+
+    Set ``spendgrid.storage.dir`` to a lasting shared folder; without it they lie in the work folder.
+    """
+    return (spark.conf.get(STORAGE_CONF, None) or work_dir(spark) + "/spendgrid/tables").rstrip("/")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write below the shared work folder."""
     if not spark.sparkContext.getCheckpointDir():

@@ -22,6 +22,10 @@ def _commit_log(base: str) -> str:
     return f"{base.rstrip('/')}/commits"
 
 
+def version_path(base: str, version: str) -> str:
+    return f"{base.rstrip('/')}/versions/{version}"
+
+
 def write_version(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``base`` and make it current; returns its id."""
     spark = df.sparkSession
@@ -30,7 +34,7 @@ def write_version(df: DataFrame, base: str, partition_by: list[str] | None = Non
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{base.rstrip('/')}/versions/{version}")
+    writer.parquet(version_path(base, version))
     record = spark.createDataFrame([(version, now.replace(tzinfo=None))], "version string, committed_at timestamp")
     record.coalesce(1).write.mode("append").json(_commit_log(base))
     return version
@@ -49,4 +53,10 @@ def read_current(spark: SparkSession, base: str) -> DataFrame:
     version = current_version(spark, base)
     if version is None:
         raise FileNotFoundError(f"no committed version under {base}")
-    return spark.read.parquet(f"{base.rstrip('/')}/versions/{version}")
+    return spark.read.parquet(version_path(base, version))
+
+
+def publish(df: DataFrame, base: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Make ``df`` the current version of the table at ``base`` and return what was written."""
+    version = write_version(df, base, partition_by)
+    return df.sparkSession.read.parquet(version_path(base, version)).select(df.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LEDGER_COLUMNS = [
@@ -56,3 +57,10 @@ def read_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "spend_questions")
+
+
+def files_stamp(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A name for the present files of a table; it changes when a file is added, replaced or removed."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = read_table(spark, tables_dir, name).select(file.alias("file")).distinct()
+    return files.agg(F.hex(F.bit_xor("file")).alias("stamp")).first()["stamp"] or "empty"
