@@ -68,7 +68,12 @@ def test_filters_reach_the_scan(spark, small_tables):
     assert "PushedFilters: [IsNotNull(txn_date), IsNotNull(amount), GreaterThanOrEqual(txn_date" in plan
 
 
+def test_chosen_projects_reach_the_scan(spark, small_tables):
+    plan = _plan(job("filter_members")(spark, small_tables))
+    assert "In(project, [Core Platform Operations,Marketing])" in plan
+
+
 def test_forecast_reads_only_the_columns_it_needs(spark, small_tables):
-    plan = _plan(job("project_quarter_forecast")(spark, small_tables))
+    plan = _plan(job("fiscal_year_forecast")(spark, small_tables))
     schemas = set(re.findall(r"ReadSchema: (struct<[^>]*>)", plan))
     assert schemas == {"struct<project:string,amount:decimal(18,2),txn_date:date>"}

@@ -62,6 +62,37 @@ def test_streamed_monthly_spend_equals_batch_and_survives_restart(spark, small_t
         F.col("project").isNotNull() & F.col("txn_date").isNotNull()).count()
 
 
+def test_stream_job_runs_once_for_the_same_files_and_anew_for_changed_ones(spark):
+    from spendgrid.plans import streaming_jobs
+    tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    row = {"amount": 5, "txn_date": dt.date(2024, 1, 1)}
+    ledger(spark, [row]).write.parquet(f"{tables}/ledger_entries.parquet")
+    first = streaming_jobs.stream_monthly_spend(spark, tables)
+    again = streaming_jobs.stream_monthly_spend(spark, tables)
+    assert first.inputFiles() == again.inputFiles()
+    assert [(r.amount, r.entries) for r in again.collect()] == [(5, 1)]
+    ledger(spark, [row]).write.mode("append").parquet(f"{tables}/ledger_entries.parquet")
+    assert [(r.amount, r.entries) for r in streaming_jobs.stream_monthly_spend(spark, tables).collect()] == [(10, 2)]
+
+
+def test_jobs_store_their_tables_in_the_storage_folder(spark, small_tables):
+    from spendgrid.plans import forecasting, loading
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.conf.set("spendgrid.storage.dir", folder)
+    try:
+        for name in ("project_quarter_forecast", "monthly_regression_forecast"):
+            returned = getattr(forecasting, name)(spark, small_tables)
+            stored = snapshot.read_current(spark, f"{folder}/{name}")
+            assert stored.count() > 0 and stored.exceptAll(returned).isEmpty()
+        refreshed = loading.refresh_ledger_snapshot(spark, small_tables)
+        assert refreshed.count() == refreshed.select("entry_id").distinct().count()
+        assert loading.saved_ledger(spark).exceptAll(refreshed).isEmpty()
+        deduplicated = loading.dedupe_reloaded_entries(spark, small_tables)
+        assert loading.saved_ledger(spark).count() == deduplicated.count()
+    finally:
+        spark.conf.unset("spendgrid.storage.dir")
+
+
 def test_csv_timestamps_are_utc_whatever_the_session_zone(spark):
     df = ledger(spark, [{"amount": 1, "txn_date": dt.date(2024, 1, 1)}])
     old = spark.conf.get("spark.sql.session.timeZone")
