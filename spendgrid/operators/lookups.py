@@ -74,24 +74,18 @@ def term_lookup(ledger: DataFrame, term: str) -> DataFrame:
     2. else the first budget line containing it, split by project;
     3. else rows whose description matches the term as a regex, split by both.
     """
-    first = ledger.agg(
-        F.min_by(F.when(contains_ignore_case("project", term), F.col("project")),
-                 F.when(contains_ignore_case("project", term), _file_order())).alias("p"),
-        F.min_by(F.when(contains_ignore_case("budget_line", term), F.col("budget_line")),
-                 F.when(contains_ignore_case("budget_line", term), _file_order())).alias("l"),
-    )
-    p = first.select("p").scalar()
-    line = first.select("l").scalar()
+    in_project, in_line = contains_ignore_case("project", term), contains_ignore_case("budget_line", term)
+    cell = ["project", "budget_line"]
+    # Every row of a name that contains the term passes this filter, so tiers 1 and 2 need no other scan.
+    named = ledger.where(in_project | in_line).groupBy(*cell).agg(
+        money.total("amount").alias("amount"), F.min(_file_order()).alias("seen"))
+    first = lambda c, found: named.agg(F.min_by(F.when(found, F.col(c)), F.when(found, F.col("seen")))).scalar()
+    p, line = first("project", in_project), first("budget_line", in_line)
     tier = F.when(p.isNotNull(), 1).when(line.isNotNull(), 2).otherwise(3)
-    chosen = ledger.where(F.when(tier == 1, F.col("project") == p)
-                          .when(tier == 2, F.col("budget_line") == line)
-                          .otherwise(matches("expense", term)))
-    parts = chosen.groupBy("project", "budget_line").agg(money.total("amount").alias("amount"))
+    described = ledger.where((tier == 3) & matches("expense", term)).groupBy(*cell).agg(money.total("amount").alias("amount"))
+    parts = named.where(F.when(tier == 1, F.col("project") == p).otherwise(F.col("budget_line") == line)).drop("seen").union(described)
     total = parts.agg(money.total("amount")).scalar()
-    keep = F.when(tier == 1, F.col("budget_line").isNotNull()) \
-        .when(tier == 2, F.col("project").isNotNull()) \
-        .otherwise(F.col("project").isNotNull() & F.col("budget_line").isNotNull())
-    split = parts.where(keep)
+    split = parts.where((F.col("project").isNotNull() | (tier == 1)) & (F.col("budget_line").isNotNull() | (tier == 2)))
     return split.select(
         tier.cast("int").alias("tier"),
         F.when(tier == 1, p).when(tier == 2, line).otherwise(F.lit(term)).alias("matched"),

@@ -8,12 +8,9 @@ once, and search terms are matched with names through the letters they share.
 from __future__ import annotations
 
 import calendar
-import re
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from spendgrid.functions import money, periods
 from spendgrid.functions.text import strip_edges
@@ -66,15 +63,9 @@ def _grams(text: Column, size: int) -> Column:
     return F.when(many > 0, F.transform(F.sequence(F.lit(1), many), lambda i: F.substring(text, i, F.lit(size))))
 
 
-@F.pandas_udf(T.BooleanType())
-def _is_pattern(terms: pd.Series) -> pd.Series:
-    def valid(term: str) -> bool:
-        try:
-            re.compile(term)
-        except re.error:
-            return False
-        return "(?P" not in term
-    return terms.map(valid).astype(bool)
+def _is_pattern(term: str) -> Column:
+    """Whether the text compiles as a regular expression."""
+    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.col(term)).isNotNull()
 
 
 def term_splits(ledger: DataFrame, terms: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # Options that keep text exactly as it is: no trimming, quotes doubled, nulls empty.
 CSV_OPTIONS = {
-    "header": "true",
+    "header": "false",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
@@ -43,15 +43,18 @@ def as_text(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of headed UTF-8 CSV parts."""
-    as_text(df).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    """Write ``df`` as a folder of UTF-8 CSV parts that, joined in name order, are one file with one header line."""
+    text = as_text(df)
+    # Spark names the parts by their place in the union, so the header line comes first.
+    header = df.sparkSession.createDataFrame([tuple(text.columns)], text.schema)
+    header.union(text).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 _EMPTY_MARK = "\u0001empty\u0001"
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a headed CSV folder back with every column as text (quoted line breaks allowed).
+    """Read a folder of :func:`write_csv` back with every column as text (quoted line breaks allowed).
 
     An empty field is null and a quoted empty field (``""``) is the empty string,
     as they were written.
@@ -59,6 +62,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     raw = (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
            .option("emptyValue", _EMPTY_MARK).csv(path))
+    raw = raw.where(F.array(*columns) != F.array(*map(F.lit, columns)))  # all but the header line
     return raw.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in columns])
 
 

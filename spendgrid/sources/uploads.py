@@ -249,13 +249,13 @@ def _blank_to_null(c: str) -> Column:
     return F.when(F.col(c) == "", F.lit(None)).otherwise(F.col(c))
 
 
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?$"
+AMOUNT_PATTERN = r"^-?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]{0,2})?$"
 
 
 def parse_amount(c: str) -> Column:
-    """Trimmed text that is a plain number with at most two decimals, else null."""
+    """Trimmed text that is a number, plain or grouped in thousands, with at most two decimals, else null."""
     t = strip_edges(F.col(c))
-    return F.when(t.rlike(AMOUNT_PATTERN), t.try_cast("decimal(18,2)"))
+    return F.when(t.rlike(AMOUNT_PATTERN), F.replace(t, F.lit(","), F.lit("")).try_cast("decimal(18,2)"))
 
 
 def parse_date(c: str) -> Column:

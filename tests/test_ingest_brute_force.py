@@ -13,12 +13,12 @@ import pytest
 from spendgrid.plans import loading
 
 REQUIRED = ["Project", "Expense", "Budget Line", "Amount", "Date"]
-NUMBER = re.compile(r"-?[0-9]+(\.[0-9]{0,2})?")
+NUMBER = re.compile(r"-?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]{0,2})?")
 
 
 def amount(text):
     t = text.strip()
-    return Decimal(t).quantize(Decimal("0.01")) if NUMBER.fullmatch(t) else None
+    return Decimal(t.replace(",", "")).quantize(Decimal("0.01")) if NUMBER.fullmatch(t) else None
 
 
 def date(text):

@@ -30,6 +30,7 @@ CASES = [
     ("Filter  TRAVEL ", "filter", "TRAVEL", None, "Travel", 360),
     ("filter (q3)", "filter", "(q3)", None, "(q3)", 300),
     ("filter (q3", "filter", "(q3", None, None, None),
+    ("filter [[]", "filter", "[[]", None, None, None),
     ("filter nothing like it", "filter", "nothing like it", None, None, None),
     ("filter", "filter", "", None, None, None),
     ("What is the monthly variance?", "variance", None, None, "2023-02", 200),

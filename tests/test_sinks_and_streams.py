@@ -20,7 +20,7 @@ def test_csv_round_trip_keeps_every_value(spark):
             {"project": None, "expense": "", "vendor": "", "amount": None, "txn_date": None}]
     df = ledger(spark, rows)
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv"
-    exports.write_csv(df, path)
+    exports.write_csv(df.repartition(2, "entry_id"), path)
     back = {r.entry_id: r for r in exports.read_csv_text(spark, path, LEDGER_COLUMNS).collect()}
     first, second = back["1"], back["2"]
     assert (first.project, first.expense, first.vendor) == ('A, "quoted"', "two\nlines", "  padded\t")
@@ -28,7 +28,8 @@ def test_csv_round_trip_keeps_every_value(spark):
     assert (second.project, second.expense, second.vendor, second.amount) == (None, "", "", None)
     text = "".join(open(os.path.join(path, f), encoding="utf-8").read()
                    for f in sorted(os.listdir(path)) if f.endswith(".csv"))
-    assert text.startswith(",".join(LEDGER_COLUMNS) + "\n")
+    header = ",".join(LEDGER_COLUMNS) + "\n"
+    assert text.startswith(header) and text.count(header) == 1 and len(back) == 2
 
 
 def test_snapshot_switches_to_the_newest_committed_version(spark):

@@ -86,7 +86,7 @@ def test_rows_and_typing(raw):
     assert (one.expense, one.amount, one.txn_date, one.vendor) == ("Desk, chair", Decimal("12.50"),
                                                                      dt.date(2024, 3, 15), "Acme")
     two = rows[(1, 2)]
-    assert (two.expense, two.amount, two.txn_date, two.vendor) == ('Quote "big" job', None, dt.date(2024, 3, 15), "")
+    assert (two.expense, two.amount, two.txn_date, two.vendor) == ('Quote "big" job', Decimal("1234.00"), dt.date(2024, 3, 15), "")
     assert (two.start_date, two.end_date) == (dt.date(2024, 1, 1), None)
     assert (rows[(1, 3)].amount, rows[(1, 3)].txn_date) == (Decimal("-3.00"), dt.date(2024, 3, 15))
     blank = rows[(1, 4)]
@@ -103,7 +103,7 @@ def test_rows_and_typing(raw):
 def test_diagnostics(raw):
     d = {r.file_id: r for r in uploads.load_diagnostics(raw).collect()}
     assert len(d) == len(FILES)
-    assert (d[1].status, d[1].data_rows, d[1].null_amounts, d[1].null_txn_dates) == ("loaded", 5, 2, 1)
+    assert (d[1].status, d[1].data_rows, d[1].null_amounts, d[1].null_txn_dates) == ("loaded", 5, 1, 1)
     assert (d[1].start_dates_unparsed, d[1].end_dates_unparsed) == (False, True)
     assert d[2].vendor_column_missing and d[2].data_rows == 1
     assert (d[3].reason, d[5].reason, d[6].reason, d[8].reason) == (
