@@ -8,11 +8,21 @@ large for Spark to broadcast.
 
 from __future__ import annotations
 
+import random
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendgrid.llm.staging import stage
 
+#: Share of a site's pages above which a line is boilerplate.
+MAX_RATIO = 0.01
+#: Sketches of a page, and orders of its word pairs that make up one.
+SKETCHES, ORDERS = 5, 3
+#: Pages with fewer words count as near copies only if they are equal.
+MIN_WORDS = 8
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
@@ -22,27 +32,56 @@ def _bare(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r"))
 
 
-def boilerplate_lines(docs: DataFrame, site: str = "source", text_col: str = "text", max_ratio: float = 0.08,
+def _frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """Hashes of the lines on many different pages of a site: columns ``site``, ``pages`` and ``lines``."""
+    lines = (pages.select("site", "page", F.explode(_lines(F.col("text"))).alias("line"))
+             .select("site", "page", _bare(F.col("line")).alias("line")).where("line != ''")
+             .select("site", "page", F.xxhash64("line").alias("line")).distinct()
+             .groupBy("site", "line").agg(F.count("*").alias("with_line")).where(F.col("with_line") >= min_pages))
+    totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("pages"))
+    # A site has at most (lines a page) / max_ratio such lines, however many pages it has.
+    return (lines.join(totals, "site").where(F.col("with_line") > max_ratio * F.col("pages"))
+            .groupBy("site", "pages").agg(F.collect_set("line").alias("lines")))
+
+
+def _sketches(pairs: Column) -> Column:
+    """Hashes of a text, some of which its near copies share: each joins the smallest word pair of several orders."""
+    rng = random.Random(5)
+    masks = [F.lit(rng.getrandbits(63)) for _ in range(SKETCHES * ORDERS)]
+    smallest = [F.array_min(F.transform(pairs, partial(Column.bitwiseXOR, mask))) for mask in masks]
+    return F.array(*(F.xxhash64(F.lit(i), *smallest[i::SKETCHES]) for i in range(SKETCHES)))
+
+
+def boilerplate_lines(docs: DataFrame, site: str = "source", text_col: str = "text", max_ratio: float = MAX_RATIO,
                       min_pages: int = 3) -> DataFrame:
     """Hashes of each site's boilerplate lines: columns ``site`` and ``lines``.
 
     A line is boilerplate if it stands on more than ``max_ratio`` of the site's pages and on
     ``min_pages`` at least.  Pages with the same text count as one, so a page stored many times
-    doesn't turn its own text into boilerplate.  Lines are compared without surrounding blanks.
+    doesn't turn its own text into boilerplate.  Nor does a page with many near copies: these count
+    as one page with the line.  Lines are compared without surrounding blanks.
     """
     pages = docs.where(F.col(site).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(site).alias("site"), F.xxhash64(text_col).alias("page"), F.col(text_col).alias("text"))
-    lines = (pages.select("site", "page", F.explode(_lines(F.col("text"))).alias("line"))
-             .select("site", "page", _bare(F.col("line")).alias("line")).where("line != ''")
-             .select("site", "page", F.xxhash64("line").alias("line")).distinct()
-             .groupBy("site", "line").agg(F.count("*").alias("with_line")).where(F.col("with_line") >= min_pages))
-    totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("pages"))
-    # A site has at most (lines a page) / max_ratio such lines, however many pages it has.
-    return (lines.join(totals, "site").where(F.col("with_line") > max_ratio * F.col("pages"))
+    frequent = stage(_frequent_lines(pages, max_ratio, min_pages), "frequent-lines")
+    hashes = F.transform(_lines(F.col("text")), lambda line: F.xxhash64(_bare(line)))
+    found = (pages.join(frequent, "site").select("site", "page", "text", F.array_intersect(hashes, "lines").alias("found"))
+             .where(F.size("found") > 0).select("site", "page", "found", F.split(F.translate("text", "\n", " "), " ").alias("words")))
+    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.xxhash64(a, b))
+    sketched = (found.select("site", "page", "found", F.when(F.size("words") >= MIN_WORDS, pairs).alias("pairs"))
+                .select("site", "page", "found", F.when(F.col("pairs").isNotNull(), _sketches(F.col("pairs"))).otherwise(F.array("page")).alias("sketches")))
+    # Of near copies, the page with the smallest hash counts: it is the first one of all its sketches.
+    # An outer explode, as Spark would filter by the size of the sketches and compute them once more for it.
+    counted = (sketched.select("site", F.struct("page", F.size("sketches").alias("many"), "found").alias("page"), F.explode_outer("sketches").alias("sketch"))
+               .groupBy("site", "sketch").agg(F.min("page").alias("page"))
+               .groupBy("site", "page").agg(F.count("*").alias("first_of")).where(F.col("first_of") == F.col("page.many")))
+    return (counted.select("site", F.explode("page.found").alias("line")).groupBy("site", "line").agg(F.count("*").alias("with_line"))
+            .join(frequent.select("site", "pages"), "site")
+            .where((F.col("with_line") >= min_pages) & (F.col("with_line") > max_ratio * F.col("pages")))
             .groupBy("site").agg(F.collect_set("line").alias("lines")))
 
 
-def drop_boilerplate(docs: DataFrame, site: str = "source", text_col: str = "text", max_ratio: float = 0.08,
+def drop_boilerplate(docs: DataFrame, site: str = "source", text_col: str = "text", max_ratio: float = MAX_RATIO,
                      min_pages: int = 3, dropped_col: str = "lines_dropped") -> DataFrame:
     """``docs`` with boilerplate lines removed from its text, and how many were removed in ``dropped_col``.
 

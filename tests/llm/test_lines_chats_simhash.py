@@ -50,6 +50,23 @@ def test_site_boilerplate_is_dropped(spark):
     assert texts[60] == ("Menu\nx", 0) and texts[61] == (None, 0) and texts[62] == ("", 0)
 
 
+def test_rare_headers_go_and_near_copies_stay(spark):
+    # Made-up pages: 3 % have a header, 3 % a footer, and 100 are one notice with a few words changed.
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    pages = [[" ".join(words(30)), " ".join(words(12))] for _ in range(900)]
+    plain = ["\n".join(p) for p in pages]
+    texts = [f"Site news\n{t}" if i % 30 == 0 else f"{t}\nAll rights reserved" if i % 30 == 1 else t for i, t in enumerate(plain)]
+    notice = [words(25), words(8), words(40), words(6)]
+    for _ in range(100):
+        copy = [[w if rng.random() > 0.04 else words(1)[0] for w in line] for line in notice]
+        texts.append("\n".join(" ".join(line) for line in copy))
+    docs = spark.createDataFrame([(i, "a", t) for i, t in enumerate(texts)], "doc_id long, source string, text string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs).collect()}
+    assert [got[i] for i in range(900)] == plain
+    assert [got[i] for i in range(900, 1000)] == texts[900:]
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # Made-up chats: 1 is a snapshot of 2, 3 repeats 2, 4 shares its first turn only, 5 has a repeated row.
     rows = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "hello"), (3, 0, "user", "hi"), (3, 1, "assistant", "hello"),
