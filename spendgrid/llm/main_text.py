@@ -27,6 +27,8 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _PIECES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements whose content is no text of the page.
 _SKIPPED = frozenset("script style template noscript title textarea iframe svg select object".split())
+#: Those of them that reach to the end of the page if they are never closed.
+_SWALLOWING = frozenset("script style title textarea".split())
 #: Elements that begin and end a block of text.
 _BLOCKS = frozenset("""html body address article aside blockquote button center dd details dialog div dl dt fieldset figcaption figure footer form
  h1 h2 h3 h4 h5 h6 header hr label legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
@@ -52,6 +54,7 @@ def page_blocks(page: str) -> list[Block]:
     stack: list[tuple[str, tuple[str, ...], bool]] = [("", (), False)]
     parts: list[str] = []
     link, linked, at = False, 0, 0
+    never_closed: set[str] = set()
 
     def close_block() -> None:
         nonlocal linked
@@ -75,9 +78,14 @@ def page_blocks(page: str) -> list[Block]:
             continue
         tag, closing = found[2].lower(), found[1]
         if tag in _SKIPPED:
-            if not closing and not found[3].endswith("/"):
+            if not closing and not found[3].endswith("/") and tag not in never_closed:
                 end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
+                if end:
+                    at = end.end()
+                elif tag in _SWALLOWING:
+                    at = len(page)
+                else:
+                    never_closed.add(tag)
         elif tag == "a":
             link = not closing
         elif tag == "br":

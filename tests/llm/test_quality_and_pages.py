@@ -31,6 +31,13 @@ def test_viterbi_finds_the_best_of_all_labellings(model):
         assert worth(model.decode(blocks)) == pytest.approx(max(map(worth, every)))
 
 
+@pytest.mark.parametrize("tag, rest", [("svg", ["After"]), ("object", ["After"]), ("script", []), ("textarea", [])])
+def test_only_some_unclosed_elements_hide_the_rest_of_a_page(tag, rest):
+    # Made-up broken page: the element is never closed.
+    page = f"<p>Before</p><{tag} class='x'><p>After</p>"
+    assert [b.text for b in main_text.page_blocks(page)] == ["Before", *rest]
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a="</p>";</script></head><body class="menu">
 <nav><ul><li><a href="/a">Home</a></li></ul></nav><!-- <p>gone</p> --><div class="ad">Buy this now, it is good.</div>
 <article><h1>A  title&nbsp;&amp; more</h1><p>First <b>bo</b>ld&#33;
