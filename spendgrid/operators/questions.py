@@ -24,6 +24,8 @@ MONTHS = [m.lower() for m in calendar.month_name[1:]]
 MONTH = r"(?i)\b(" + "|".join(m for m in MONTHS if m != "may") + r")\b|\b(?:in|for)\s+(may)\b"
 #: Limit when a question names no amount.
 USUAL_LIMIT = 10000.0
+#: Search terms that are matched with a description at once, on average.
+TERMS_PER_BLOCK = 100
 _FILE_ORDER = ["loaded_at", "source_file", "row_num"]
 
 
@@ -68,6 +70,13 @@ def _is_pattern(term: str) -> Column:
     return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.col(term)).isNotNull()
 
 
+def term_blocks(terms: DataFrame) -> DataFrame:
+    """The distinct terms in rows of about ``TERMS_PER_BLOCK`` each, in the column ``patterns``."""
+    blocks = terms.agg(F.ceil(F.count("*") / TERMS_PER_BLOCK).alias("blocks"))  # one row
+    return (terms.crossJoin(blocks).groupBy(F.pmod(F.xxhash64("term"), F.col("blocks")).alias("block"))
+            .agg(F.collect_set("term").alias("patterns")).select("patterns"))
+
+
 def term_splits(ledger: DataFrame, terms: DataFrame) -> DataFrame:
     """For each search ``term`` the rows it selects, by project and budget line, as a single search gives them.
 
@@ -86,7 +95,7 @@ def term_splits(ledger: DataFrame, terms: DataFrame) -> DataFrame:
     cells = ledger.groupBy("project", "budget_line").agg(money.total().alias("amount"))
     by_name = [found.where(F.col("tier") == tier).join(cells, F.col(c) == F.col("name")).select("term", "tier", F.col("name").alias("matched"), "project", "budget_line", "amount")
                for tier, c in ((1, "project"), (2, "budget_line"))]
-    patterns = terms.join(found, "term", "left_anti").where(_is_pattern("term")).agg(F.collect_set("term").alias("patterns"))  # one row
+    patterns = term_blocks(terms.join(found, "term", "left_anti").where(_is_pattern("term")))
     matching = F.filter("patterns", lambda t: F.rlike(F.col("expense"), F.concat(F.lit("(?iu)"), t)))
     by_text = (ledger.where("expense is not null").crossJoin(patterns).select(F.explode(matching).alias("term"), "project", "budget_line", "amount")
                .groupBy("term", "project", "budget_line").agg(money.total().alias("amount"))

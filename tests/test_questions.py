@@ -5,7 +5,7 @@ import decimal
 
 import pytest
 
-from spendgrid.operators.questions import answer_questions
+from spendgrid.operators.questions import TERMS_PER_BLOCK, answer_questions, term_blocks
 from spendgrid.sources.tables import read_questions
 
 # Made-up rows: project, budget line, amount, date, description.
@@ -54,6 +54,13 @@ def ledger(spark):
     return spark.createDataFrame(rows, "project string, budget_line string, amount decimal(18,2), txn_date date, expense string, loaded_at timestamp, source_file string, row_num int")
 
 
+def test_many_terms_are_spread_over_rows(spark):
+    terms = [f"term {i}" for i in range(2000)]
+    blocks = [r.patterns for r in term_blocks(spark.createDataFrame([(t,) for t in terms], "term string")).collect()]
+    assert sorted(t for b in blocks for t in b) == sorted(terms)
+    assert max(map(len, blocks)) < 2 * TERMS_PER_BLOCK
+
+
 def test_answers(spark, ledger):
     asked = spark.createDataFrame([(i, c[0]) for i, c in enumerate(CASES)], "question_id long, question string")
     got = {r.question_id: r for r in answer_questions(asked, ledger).collect()}
