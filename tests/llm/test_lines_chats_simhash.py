@@ -67,6 +67,41 @@ def test_rare_headers_go_and_near_copies_stay(spark):
     assert [got[i] for i in range(900, 1000)] == texts[900:]
 
 
+def plain_boilerplate(docs, copies, ratio, least):
+    """Lines on more than ``ratio`` of a site's different pages, without pages whose id is in ``copies``."""
+    pages, found = defaultdict(set), defaultdict(set)
+    for i, site, text in docs:
+        if site is not None and text is not None:
+            pages[site].add(text)
+            if i not in copies:
+                for line in text.split("\n"):
+                    found[site, line.strip(" \t\r")].add(text)
+    return {(site, line) for (site, line), held in found.items() if line and len(held) >= least and len(held) > ratio * len(pages[site])}
+
+
+def test_menus_go_from_pages_made_up_mostly_of_them(spark):
+    # Made-up sites: on "a" every page has 150 words of menu and 30 of its own; on "b" a third of all
+    # pages are copies of one notice with a few words changed; "c" has both.
+    rng = random.Random(11)
+    words = lambda n: [f"w{rng.randrange(9000)}" for _ in range(n)]
+    menu = [" ".join(words(n)) for n in (40, 3, 60, 27, 20)]
+    page = lambda: "\n".join(menu[:2] + [" ".join(words(18)), " ".join(words(12))] + menu[2:])
+    notice = [words(25), words(8), words(40), words(6), words(70)]
+    copy = lambda: "\n".join(" ".join(w if rng.random() > 0.03 else words(1)[0] for w in line) for line in notice)
+    rows = [(i, "a", page()) for i in range(600)]
+    rows += [(1000 + i, "b", " ".join(words(40))) for i in range(400)] + [(2000 + i, "b", copy()) for i in range(200)]
+    rows += [(3000 + i, "c", page()) for i in range(400)] + [(4000 + i, "c", copy()) for i in range(200)]
+    rows += [(5000, "a", " ".join(words(300_000)) + "\n" + menu[0]), (5001, "a", None), (5002, None, menu[0]), (5003, "a", "")]
+    copies = {*range(2000, 2200), *range(4000, 4200)}
+    want = plain_boilerplate(rows, copies, 0.01, 3)
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = {r.doc_id: (r.text, r.lines_dropped) for r in line_dedup.drop_boilerplate(docs).collect()}
+    for i, site, text in rows:
+        kept = None if text is None else "\n".join(line for line in text.split("\n") if (site, line) not in want)
+        assert got[i] == (kept, 0 if text is None else text.count("\n") - kept.count("\n") + (kept == "" and text != "")), i
+    assert len(want) == 10 and line_dedup.drop_boilerplate(docs.where("false")).count() == 0
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # Made-up chats: 1 is a snapshot of 2, 3 repeats 2, 4 shares its first turn only, 5 has a repeated row.
     rows = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "hello"), (3, 0, "user", "hi"), (3, 1, "assistant", "hello"),
