@@ -94,23 +94,27 @@ def _binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     names=["id", "copies", "size", "bins", "vector"])
 
 
-def _candidates(rows: dict[str, np.ndarray], edges: np.ndarray, unit: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows in the same group whose estimated cosine may reach the threshold; ``edges`` are the groups' bounds."""
+def _candidates(rows: dict[str, np.ndarray], edges: np.ndarray, unit: np.ndarray, threshold: float, small_group: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows in the same group whose estimated cosine may reach the threshold; ``edges`` are the groups' bounds.
+
+    A group holds one block of a bin, or two, of which only rows of different blocks make pairs.
+    """
     turned = unit @ rotation(unit.shape[1], 0)
     code, factor = encode(unit)
     enough = (threshold - allowance(factor, unit.shape[1])) * factor
     sizes = np.diff(edges)
+    together = (sizes < small_group) & (rows["left"][edges[:-1]] == rows["right"][edges[:-1]])
     found = []
     # Small groups together: each row with the next one of its group, then with the one after that, and so on.
     group = np.repeat(np.arange(len(sizes)), sizes)
-    i = np.flatnonzero(sizes[group] < SMALL_GROUP)
-    for step in range(1, SMALL_GROUP):
+    i = np.flatnonzero(together[group])
+    for step in range(1, small_group):
         i = i[i + step < edges[group[i] + 1]]
         if not len(i):
             break
         may = np.einsum("ij,ij->i", turned[i], code[i + step]) >= enough[i + step]
         found.append((i[may], i[may] + step))
-    for p, q in zip(edges[:-1][sizes >= SMALL_GROUP].tolist(), edges[1:][sizes >= SMALL_GROUP].tolist()):
+    for p, q in zip(edges[:-1][~together].tolist(), edges[1:][~together].tolist()):
         left, right, block = rows["left"][p], rows["right"][p], rows["block"][p:q]
         a, b = p + np.flatnonzero(block == left), p + np.flatnonzero(block == right)
         i, j = np.nonzero(turned[a] @ code[b].T >= enough[b])
@@ -119,10 +123,10 @@ def _candidates(rows: dict[str, np.ndarray], edges: np.ndarray, unit: np.ndarray
     return tuple(np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
 
 
-def _links(rows: dict[str, np.ndarray], edges: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def _links(rows: dict[str, np.ndarray], edges: np.ndarray, threshold: float, small_group: int) -> tuple[np.ndarray, np.ndarray]:
     """For each row, to how many copies it is linked, and a row that its links lead to, one for all rows linked together."""
     unit = _unit(rows["vector"])
-    i, j = _candidates(rows, edges, unit, threshold)
+    i, j = _candidates(rows, edges, unit, threshold, small_group)
     # A pair that shares bins in several tables counts in the first of them.
     before = np.arange(TABLES) < rows["table"][i, None]
     new = ~((rows["bins"][i] == rows["bins"][j]) & before).any(1)
@@ -143,8 +147,8 @@ def _links(rows: dict[str, np.ndarray], edges: np.ndarray, threshold: float) ->
         root = after
 
 
-def _compare(threshold: float):
-    """Compare the vectors of each group; rows arrive sorted by group."""
+def _compare(threshold: float, block: int, small_group: int):
+    """Compare the vectors of each group; rows arrive sorted by group, with up to about ``block`` in each of its blocks."""
     names = ["table", "name", "size", "left", "right"]
 
     def answer(table: pa.Table, last: bool) -> tuple[list[pa.RecordBatch], pa.Table]:
@@ -163,7 +167,7 @@ def _compare(threshold: float):
             rows = {n: part[n].to_numpy() for n in ("table", "left", "right", "block", "copies", "id")}
             for n in ("bins", "vector"):
                 rows[n] = np.asarray(part[n].combine_chunks().flatten()).reshape(len(part), -1)
-            links, root = _links(rows, np.append(0, np.cumsum(np.diff(own)[np.diff(own) > 1])), threshold)
+            links, root = _links(rows, np.append(0, np.cumsum(np.diff(own)[np.diff(own) > 1])), threshold, small_group)
             linked, ids = np.flatnonzero(links), rows["id"]
             out.append(pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(links[linked]), pa.array(ids[root[linked]])], names=["id", "links", "near"]))
         return out, table.slice(int(edges[-1]))
@@ -172,7 +176,7 @@ def _compare(threshold: float):
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
-            if sum(b.num_rows for b in held) >= 2 * BLOCK:
+            if sum(b.num_rows for b in held) >= 2 * block:
                 done, rest = answer(pa.Table.from_batches(held), False)
                 yield from done
                 held = rest.to_batches()
@@ -209,7 +213,7 @@ def near_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
              .withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other"))
              .select(*group, "left", "right", "block", "id", "copies", "bins", "vector"))
     order = [*group, "left", "right"]
-    found = stage(pairs.repartition(*order).sortWithinPartitions(*order).mapInArrow(_compare(threshold), "id long, links long, near long"), "vector-links")
+    found = stage(pairs.repartition(*order).sortWithinPartitions(*order).mapInArrow(_compare(threshold, BLOCK, SMALL_GROUP), "id long, links long, near long"), "vector-links")
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("id", "near"))

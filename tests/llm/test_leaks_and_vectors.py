@@ -93,3 +93,18 @@ def test_estimates_are_unbiased_and_bounded():
     true = (a * b).sum(1)
     assert abs((estimate - true).mean()) < 0.01
     assert (estimate + vector_codes.allowance(factor, 64) >= true).all()
+
+
+def test_pairs_near_the_threshold_are_found(spark):
+    # Pairs of vectors at a cosine of 0.9505 to 0.96, among others that have no partner.
+    rng = np.random.default_rng(6)
+    base = rng.standard_normal((1500, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside = rng.standard_normal(base.shape)
+    aside -= (aside * base).sum(1, keepdims=True) * base
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    cosine = rng.uniform(0.9505, 0.96, (len(base), 1))
+    vectors = np.concatenate([base, cosine * base + np.sqrt(1 - cosine ** 2) * aside, rng.standard_normal((1000, 64))])
+    frame = spark.createDataFrame([(i, list(map(float, v))) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    linked = {r.vec_id for r in vector_codes.near_vector_groups(frame).where("n_links = 1").collect()}
+    assert len(linked) >= 2 * 0.95 * len(base) and max(linked) < 2 * len(base)
