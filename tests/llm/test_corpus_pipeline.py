@@ -21,3 +21,13 @@ def test_one_row_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(200))
     docs = spark.createDataFrame([(4, text, 1), (2, text, 2), (2, text, 2), (9, "other text", 3), (None, text, 4), (None, text, 5)], "doc_id long, text string, _first int")
     assert sorted((r.doc_id or 0, r._first) for r in simhash.drop_near_copies(docs).collect()) == [(0, 4), (0, 5), (2, 2), (9, 3)]
+
+
+def test_different_texts_under_one_id_stay(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(200)) for x in "abc")
+    docs = spark.createDataFrame([(1, a, "x"), (1, b, "x"), (2, a + " end", "y"), (2, c, "y"), (2, c, "y"), (3, None, "z"), (4, "", "z")], "doc_id long, text string, fingerprint string")
+    got = sorted(simhash.drop_near_copies(docs, max_bits=2).select("doc_id", "text", "fingerprint").collect(), key=str)
+    near = simhash.near_copy_groups(docs.where("text like 'a%'")).select("component_id").distinct().count() == 1
+    want = [(1, a, "x"), (1, b, "x"), (2, c, "y"), (3, None, "z")] + [(2, a + " end", "y")] * (not near)
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+    assert simhash.drop_near_copies(docs.where("false")).count() == 0

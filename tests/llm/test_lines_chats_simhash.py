@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from spendgrid.llm import chat_snapshots, components, line_dedup, simhash
 
@@ -126,8 +127,9 @@ def test_fingerprints_match_plain_version():
     assert simhash.fingerprint(b"w " * 70000, 3) == xxhash.xxh64_intdigest(b"w w w", seed=42)
 
 
-@pytest.mark.parametrize("bits", [1, 2])
-def test_links_connect_what_brute_force_connects(spark, bits):
+@pytest.mark.parametrize("bits,bucket", [(1, 256), (2, 256), (1, 3), (2, 3), (2, 0)])
+def test_links_connect_what_brute_force_connects(spark, monkeypatch, bits, bucket):
+    monkeypatch.setattr(simhash, "BUCKET", bucket)
     rng = random.Random(bits)
     values = [rng.getrandbits(64) for _ in range(40)]
     for v in values[:30]:
@@ -140,6 +142,21 @@ def test_links_connect_what_brute_force_connects(spark, bits):
     assert roots(got, values) == roots(pairs, values)
 
 
+def test_later_budgets_prune_more_than_equal_segments(spark):
+    # Pairs that are equal in the first three of seven segments, with 0 to 6 other bits changed.
+    rng = random.Random(4)
+    pairs = []
+    for _ in range(2000):
+        a = rng.getrandbits(63)
+        b = a
+        for bit in rng.sample(range(27, 63), rng.randrange(7)):
+            b ^= 1 << bit
+        pairs.append((a, b))
+    frame = spark.createDataFrame(pairs, "a long, b long")
+    left = {tuple(r) for r in frame.where(simhash.within_budgets(F.col("a"), F.col("b"), F.lit(0), 2)).collect()}
+    assert left == {(a, b) for a, b in pairs if ((a ^ b) & (1 << 54) - 1).bit_count() <= 1} and len(left) < len(pairs) / 2
+
+
 def test_groups_of_documents(spark):
     base = " ".join(f"word{i}" for i in range(400))
     rows = [(5, base), (3, base), (3, base), (9, base.upper()), (1, "something else entirely here"), (7, None), (8, " "), (None, base)]
