@@ -6,17 +6,27 @@ counts and digests, so two runs can be compared without moving texts.
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendgrid.llm import (chat_snapshots, decontamination, histogram_packing, line_dedup, main_text as pages, matrix_packing, quality,
-                           repeated_passages as passages, simhash, vector_codes)
+from spendgrid.llm import (chat_snapshots, decontamination, filter_audit as audit, histogram_packing, lexical_search, line_dedup, main_text as pages,
+                           matrix_packing, quality, repeated_passages as passages, simhash, token_counts, vector_codes)
+
+#: Tokens above which a document doesn't fit into one training sequence.
+TOKEN_LIMIT = 2048
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}.parquet")
 
 
+def sql(name: str) -> str:
+    """A job's result restated as a DuckDB statement over the same tables."""
+    return (resources.files("spendgrid.llm") / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def token_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as training matrices of 2048 token ids a row, packed best fit first."""
     return matrix_packing.pack_matrices(read(spark, tables_dir, "documents"))
@@ -84,3 +94,19 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each embedding, how many others are nearly parallel to it, and the group that they form."""
     return vector_codes.near_vector_groups(read(spark, tables_dir, "embeddings"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes and tokens each document has, and whether it is too long for one sequence."""
+    counted = token_counts.count_tokens(read(spark, tables_dir, "documents"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source in every order, and what of it was good or toxic."""
+    return audit.audit_filters(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents whose words match each benchmark item best."""
+    return lexical_search.search_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
