@@ -61,6 +61,14 @@ def reduced_forecast(timeline: DataFrame, cuts: DataFrame, by: tuple[str, ...])
         F.when(F.col("kind") == "forecast", F.col("amount") * factor).otherwise(F.col("amount")).alias("amount"))
 
 
+def compare_cuts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each project's forecast total and risk under every scenario in two ledgers; null where one has no forecast."""
+    old = before.select("project", "scenario_id", F.col("forecast_total").alias("total_before"), F.col("risk").alias("risk_before"))
+    new = after.select("project", "scenario_id", F.col("forecast_total").alias("total_after"), "cut", "remaining", F.col("risk").alias("risk_after"))
+    return old.join(new, ["project", "scenario_id"], "full").select(
+        "project", "scenario_id", "total_before", "total_after", "cut", "remaining", "risk_before", "risk_after")
+
+
 def days_since_activity(ledger: DataFrame, as_of) -> DataFrame:
     """Per project and per budget line: all-time spend, last date and idle days before ``as_of``."""
     if isinstance(as_of, (dt.date, dt.datetime)):

@@ -61,8 +61,19 @@ def ledger_predicate(start=None, end=None, lo=None, hi=None, projects=None, line
     return cond
 
 
+def _years(ledger: DataFrame, start, end) -> Column:
+    """The condition that dates put on the year column of a ledger stored by year, so that other years aren't read."""
+    cond = F.lit(True)
+    if "txn_year" in ledger.columns:
+        if start is not None:
+            cond = cond & (F.col("txn_year") >= F.year(_date(start)))
+        if end is not None:
+            cond = cond & (F.col("txn_year") <= F.year(_date(end)))
+    return cond
+
+
 def filter_date_range(ledger: DataFrame, start, end) -> DataFrame:
-    return ledger.where(date_range(start, end))
+    return ledger.where(_years(ledger, start, end) & date_range(start, end))
 
 
 def filter_amount_range(ledger: DataFrame, lo, hi) -> DataFrame:
@@ -79,7 +90,7 @@ def search_expense(ledger: DataFrame, pattern: str) -> DataFrame:
 
 
 def filter_ledger(ledger: DataFrame, **filters) -> DataFrame:
-    return ledger.where(ledger_predicate(**filters))
+    return ledger.where(_years(ledger, filters.get("start"), filters.get("end")) & ledger_predicate(**filters))
 
 
 def filter_counts(ledger: DataFrame, **filters) -> DataFrame:

@@ -14,6 +14,11 @@ from spendgrid.functions import money, periods
 from spendgrid.operators.ranking import rank_rows
 
 
+def count_entries(ledger: DataFrame) -> Column:
+    """The number of expenses: rows of a ledger, or what a summary of it counts in ``entries``."""
+    return F.sum("entries") if "entries" in ledger.columns else F.count(F.lit(1))
+
+
 def totals_by(ledger: DataFrame, *keys: str, entries: bool = False) -> DataFrame:
     """Sum of amounts per non-null key combination (map-side partial sums, one shuffle)."""
     cond = F.lit(True)
@@ -21,7 +26,7 @@ def totals_by(ledger: DataFrame, *keys: str, entries: bool = False) -> DataFrame
         cond = cond & F.col(k).isNotNull()
     aggs = [money.total("amount").alias("amount")]
     if entries:
-        aggs.append(F.count(F.lit(1)).alias("entries"))
+        aggs.append(count_entries(ledger).alias("entries"))
     return ledger.where(cond).groupBy(*keys).agg(*aggs)
 
 
@@ -71,7 +76,7 @@ def spend_cube(ledger: DataFrame, groupings: dict[str, list[str]], entries: bool
                 keys.append(c)
     aggs = [money.total("amount").alias("amount")]
     if entries:
-        aggs.append(F.count(F.lit(1)).alias("entries"))
+        aggs.append(count_entries(ledger).alias("entries"))
     base = ledger.groupBy(*keys).agg(*aggs)
     sums = ([F.sum("amount").cast(money.TOTAL_TYPE).alias("amount")]
             + ([F.sum("entries").alias("entries")] if entries else []))

@@ -17,22 +17,21 @@ AS_OF = dt.date(2025, 7, 1)
 CANDIDATES = 5
 
 
-def _project_forecast(spark: SparkSession, tables_dir: str):
-    timeline, series = fc.forecast(read_ledger(spark, tables_dir), fc.QUARTER, QUARTERS_AHEAD, START_MONTH)
+def project_cuts(ledger: DataFrame, scenarios: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each project's history and four-quarter forecast, and every scenario applied to that forecast."""
+    timeline, series = fc.forecast(ledger, fc.QUARTER, QUARTERS_AHEAD, START_MONTH)
     totals = fc.forecast_metrics(series, ("project",), QUARTERS_AHEAD)
-    return timeline, totals
+    return timeline, cuts.apply_scenarios(totals, scenarios, ("project",), QUARTERS_AHEAD)
 
 
 def budget_cut_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cut scenario applied to every project's four-quarter forecast."""
-    _, totals = _project_forecast(spark, tables_dir)
-    return cuts.apply_scenarios(totals, read_scenarios(spark, tables_dir), ("project",), QUARTERS_AHEAD)
+    return project_cuts(read_ledger(spark, tables_dir), read_scenarios(spark, tables_dir))[1]
 
 
 def reduced_forecast_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each project's history and its forecast scaled down under every scenario."""
-    timeline, totals = _project_forecast(spark, tables_dir)
-    applied = cuts.apply_scenarios(totals, read_scenarios(spark, tables_dir), ("project",), QUARTERS_AHEAD)
+    timeline, applied = project_cuts(read_ledger(spark, tables_dir), read_scenarios(spark, tables_dir))
     return cuts.reduced_forecast(timeline, applied, ("project",))
 
 

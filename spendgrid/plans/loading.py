@@ -13,20 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendgrid.operators import trends
+from spendgrid.operators import cuts, trends
 from spendgrid.operators.hierarchy import tree_documents
-from spendgrid.operators.ranking import rank_rows
+from spendgrid.plans.cutting import project_cuts
 from spendgrid.session import run_folder, storage_dir
-from spendgrid.sources import exports, snapshot, uploads
-from spendgrid.sources.tables import LEDGER_COLUMNS, read_ledger, read_uploads
+from spendgrid.sources import exports, ledger_store, snapshot, uploads
+from spendgrid.sources.tables import LEDGER_COLUMNS, read_ledger, read_scenarios, read_uploads
 
-SNAPSHOT_COLUMNS = LEDGER_COLUMNS + ["origin"]
 
-
-def decoded_uploads(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
-    """Decode every upload once into ``folder/raw``, report on each beside it, and read the rows back."""
-    uploads.decode_uploads(read_uploads(spark, tables_dir)).write.mode("errorifexists").parquet(f"{folder}/raw")
-    raw = spark.read.parquet(f"{folder}/raw")
+def decoded_uploads(files: DataFrame, folder: str) -> DataFrame:
+    """Decode each upload once into ``folder/raw``, report on it beside that, and read the rows back."""
+    uploads.decode_uploads(files).write.mode("errorifexists").parquet(f"{folder}/raw")
+    raw = files.sparkSession.read.parquet(f"{folder}/raw")
     raw.where(F.col("row_num").isNull() & (F.col("status") == uploads.REJECTED)).select(
         "file_id", "file_name", "uploaded_at", "reason").write.parquet(f"{folder}/rejected")
     uploads.load_diagnostics(raw).write.parquet(f"{folder}/diagnostics")
@@ -36,7 +34,7 @@ def decoded_uploads(spark: SparkSession, tables_dir: str, folder: str) -> DataFr
 def load_uploads(spark: SparkSession, tables_dir: str) -> str:
     """Load all uploads into a new folder: ``ledger``, ``rejected`` files with their reason, ``diagnostics``."""
     folder = run_folder(spark, "ingest")
-    raw = decoded_uploads(spark, tables_dir, folder)
+    raw = decoded_uploads(read_uploads(spark, tables_dir), folder)
     uploads.typed_rows(raw).select(*uploads.INGEST_COLUMNS).write.parquet(f"{folder}/ledger")
     return folder
 
@@ -51,68 +49,47 @@ def upload_load_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{load_uploads(spark, tables_dir)}/diagnostics")
 
 
-def merge_uploads(stored: DataFrame, raw: DataFrame) -> DataFrame:
-    """The stored ledger with each re-uploaded file name replaced by its latest accepted upload.
+def saved_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger with all uploads loaded so far; every operator takes it in place of the stored table."""
+    return ledger_store.current_rows(spark, ledger_store.open_ledger(spark, tables_dir))
 
-    Stored rows keep their values, once per ``entry_id``.  Upload rows get new
-    ``entry_id`` values above the stored maximum: a range for each file, in the
-    order of ``file_id``, so a rerun gives the same ids.
-    """
-    latest = uploads.latest_accepted(raw)
-    kept = (stored.join(latest.select(F.col("file_name").alias("source_file")), "source_file", "left_anti")
-            .transform(one_row_per_entry)
-            .select(*LEDGER_COLUMNS, F.lit("stored").alias("origin")))
-    fresh = uploads.typed_rows(raw).join(latest.select("file_id"), "file_id", "left_semi")
-    files = rank_rows(fresh.groupBy("file_id").agg(F.max("row_num").alias("_rows")), [("file_id", False)],
-                      value="_rows", running_col="_last", running_type="long")
-    numbered = fresh.join(files.select("file_id", (F.col("_last") - F.col("_rows")).alias("_before")), "file_id")
-    base_id = stored.agg(F.coalesce(F.max("entry_id"), F.lit(0))).scalar()
-    added = numbered.select(
-        (base_id + F.col("_before") + F.col("row_num")).cast("long").alias("entry_id"), F.col("file_name").alias("source_file"),
-        "row_num", "project", "expense", "budget_line", "amount", "txn_date", "vendor", "start_date", "end_date",
-        F.col("uploaded_at").alias("loaded_at"), F.lit("upload").alias("origin"))
-    return kept.unionByName(added)
-
-
-def save_ledger(ledger: DataFrame) -> DataFrame:
-    """Replace the saved ledger, by transaction year, and return what was written."""
-    saved = snapshot.publish(ledger.select(*SNAPSHOT_COLUMNS, F.year("txn_date").alias("txn_year")),
-                             f"{storage_dir(ledger.sparkSession)}/ledger", ["txn_year"])
-    return saved.select(*SNAPSHOT_COLUMNS)
-
-
-def saved_ledger(spark: SparkSession) -> DataFrame:
-    """The ledger as it was saved last; every operator takes it in place of the stored table."""
-    return snapshot.read_current(spark, f"{storage_dir(spark)}/ledger").select(*SNAPSHOT_COLUMNS)
+
+def load_new_uploads(spark: SparkSession, tables_dir: str) -> str:
+    """Load the uploads that the saved ledger doesn't know yet, and return the ledger's folder."""
+    base = ledger_store.open_ledger(spark, tables_dir)
+    new = ledger_store.new_uploads(read_uploads(spark, tables_dir), base)
+    ledger_store.load_decoded(spark, base, decoded_uploads(new, run_folder(spark, "refresh")))
+    return base
 
 
 def refresh_ledger_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge new uploads into the stored ledger and save the result in place of the last one."""
-    raw = decoded_uploads(spark, tables_dir, run_folder(spark, "refresh"))
-    return save_ledger(merge_uploads(read_ledger(spark, tables_dir), raw))
+    """Load new uploads into the saved ledger; each takes the place of the rows of its name."""
+    return ledger_store.current_rows(spark, load_new_uploads(spark, tables_dir)).select(*ledger_store.SAVED_COLUMNS)
 
 
 def upload_to_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load new uploads, save the ledger, and set each project's spend in it beside its spend before."""
-    saved = refresh_ledger_snapshot(spark, tables_dir)
-    return trends.spend_before_and_after(one_row_per_entry(read_ledger(spark, tables_dir)), saved)
+    base = load_new_uploads(spark, tables_dir)
+    return trends.spend_before_and_after(ledger_store.first_rows(spark, base), ledger_store.current_rows(spark, base))
 
 
-def one_row_per_entry(ledger: DataFrame) -> DataFrame:
-    """Drop the copies a rerun load appended.
+def replan_after_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load new uploads and show how they change each project's forecast and its risk under every cut scenario.
 
-    Rows sharing an ``entry_id`` are whole copies (same values in every column),
-    so removing duplicate rows leaves one row per ``entry_id``.  A whole-row
-    ``distinct`` runs as a hash aggregate; keeping the first row per key would
-    need a sort of the whole ledger.
+    Each project's new quarterly forecast, as reduced by each scenario, is stored as a table.
     """
-    return ledger.distinct()
+    base = load_new_uploads(spark, tables_dir)
+    scenarios = read_scenarios(spark, tables_dir)
+    _, before = project_cuts(ledger_store.first_rows(spark, base), scenarios)
+    timeline, after = project_cuts(ledger_store.current_rows(spark, base), scenarios)
+    reduced = cuts.reduced_forecast(timeline, after, ("project",)).where("kind = 'forecast'")
+    snapshot.write_version(reduced, f"{storage_dir(spark)}/reduced_project_forecast")
+    return cuts.compare_cuts(before, after)
 
 
 def dedupe_reloaded_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per ``entry_id``, saved in place of the last ledger."""
-    deduped = one_row_per_entry(read_ledger(spark, tables_dir))
-    return save_ledger(deduped.withColumn("origin", F.lit("stored"))).select(*LEDGER_COLUMNS)
+    """One row per ``entry_id`` of the ledger table, as the saved ledger holds it; loaded uploads stay there."""
+    return ledger_store.first_rows(spark, ledger_store.open_ledger(spark, tables_dir)).select(*LEDGER_COLUMNS)
 
 
 def export_ledger_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,37 +1,69 @@
 """Streaming jobs over the stored tables.
 
-Each job lands its input table as files ordered by load (or upload) time, streams
-them in micro-batches until all are processed, and returns the published result.
+A job lands the rows of its table's files in load (or upload) order, each file once,
+and streams what has landed in micro-batches until all is processed.  Its folder stays
+the same, so a later run goes on from the saved state and reads only files that are new.
+If a file it has read is changed or gone, the job starts anew in a folder of its own.
 
-A job's folder is named by the files of its input table.  Run again on the same
-files, a job resumes where it was stopped, and returns the finished result if it
-was not; a changed table starts a new folder.  The final rows are the same as the
-batch answer over the whole table.
+Whatever the order of files and runs, the result is that of one batch over the table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from spendgrid.session import work_dir
-from spendgrid.sources import snapshot
-from spendgrid.sources.tables import files_stamp, read_ledger, read_uploads
+from spendgrid.plans.loading import decoded_uploads
+from spendgrid.session import run_folder, work_dir
+from spendgrid.sources import ledger_store, snapshot
+from spendgrid.sources.tables import LEDGER_SCHEMA, UPLOAD_SCHEMA, files_stamp, table_files, table_path
 from spendgrid.streaming import ledger_stream
 
-FILES_PER_BATCH = 1000
-
-
-def job_folder(spark: SparkSession, job: str, tables_dir: str, table: str) -> str:
-    return f"{work_dir(spark)}/spendgrid/{job}/{files_stamp(spark, tables_dir, table)}"
-
-
-def land_in_order(df: DataFrame, order_col: str, base: str) -> str:
-    """Write ``df`` once as files, each a contiguous range of ``order_col``, as many as its size needs."""
-    version = (snapshot.current_version(df.sparkSession, base)
-               or snapshot.write_version(df.repartitionByRange(order_col), base))
-    return snapshot.version_path(base, version)
+#: Slices in load order in which new rows land; a micro-batch takes about one.
+SLICES = 3
+
+
+@dataclass
+class Landed:
+    """A job's folder, the paths that hold its landed rows, and how many of their files make up a slice."""
+
+    folder: str
+    rows: str
+    files_per_batch: int
+
+
+def land_new_files(spark: SparkSession, tables_dir: str, table: str, schema: StructType, order_col: str, job: str) -> Landed:
+    """Land the rows of those files of ``table`` that the job hasn't landed yet, earliest ``order_col`` first."""
+    home = f"{work_dir(spark)}/spendgrid/{job}/{uuid.uuid5(uuid.NAMESPACE_URL, table_path(tables_dir, table)).hex}"
+    present = table_files(spark, tables_dir, table)
+    landed = None
+    if snapshot.current_version(spark, f"{home}/landed") is not None:
+        landed = snapshot.read_current(spark, f"{home}/landed")
+        if not landed.join(present, present.columns, "left_anti").isEmpty():
+            landed = None
+    folder = f"{home}/{uuid.uuid4().hex}" if landed is None else landed.first()["folder"]
+    new = present if landed is None else present.join(landed, present.columns, "left_anti")
+    paths = [r.path for r in new.select("path").collect()]
+    if paths:
+        slices = []
+        rows = spark.read.schema(schema).parquet(*paths)
+        edges = rows.agg(F.percentile_approx(order_col, [i / SLICES for i in range(1, SLICES)])).first()[0] or []
+        place = sum((F.when(F.col(order_col) > F.lit(edge), 1).otherwise(0) for edge in edges), F.lit(0))
+        for number in range(len(edges) + 1):
+            slices.append(uuid.uuid4().hex)
+            rows.where(place == number).write.parquet(f"{folder}/landing/{slices[-1]}")
+        # Only slices named here are read, so a run stopped before this line leaves no rows behind.
+        more = new.withColumns({"folder": F.lit(folder), "slices": F.array(*map(F.lit, slices))})
+        snapshot.write_version(more if landed is None else landed.unionByName(more), f"{home}/landed")
+        landed = snapshot.read_current(spark, f"{home}/landed")
+    names = [r.slice for r in landed.select(F.explode("slices").alias("slice")).distinct().collect()]
+    place = f"{folder}/landing/{{{','.join(sorted(names))}}}"
+    return Landed(folder, place, max(1, len(spark.read.schema(schema).parquet(place).inputFiles()) // len(names)))
 
 
 def _drain(query) -> None:
@@ -41,11 +73,10 @@ def _drain(query) -> None:
 
 
 def _maintain(spark: SparkSession, tables_dir: str, job: str, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    folder = job_folder(spark, job, tables_dir, "ledger_entries")
-    landing = land_in_order(read_ledger(spark, tables_dir), "loaded_at", f"{folder}/landing")
-    result = aggregate(ledger_stream.ledger_rows(spark, landing, FILES_PER_BATCH))
-    _drain(ledger_stream.run_aggregate(result, f"{folder}/output", f"{folder}/checkpoint"))
-    return snapshot.read_current(spark, f"{folder}/output")
+    landed = land_new_files(spark, tables_dir, "ledger_entries", LEDGER_SCHEMA, "loaded_at", job)
+    result = aggregate(ledger_stream.ledger_rows(spark, landed.rows, landed.files_per_batch))
+    _drain(ledger_stream.run_aggregate(result, f"{landed.folder}/output", f"{landed.folder}/checkpoint"))
+    return snapshot.read_current(spark, f"{landed.folder}/output")
 
 
 def stream_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,8 +91,27 @@ def stream_vendor_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_ledger_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current rows of each uploaded file name, maintained as uploads arrive in upload order."""
-    folder = job_folder(spark, "stream_uploads", tables_dir, "upload_files")
-    landing = land_in_order(read_uploads(spark, tables_dir), "uploaded_at", f"{folder}/landing")
-    stream = ledger_stream.upload_stream(spark, landing, FILES_PER_BATCH)
-    _drain(ledger_stream.run_uploads(stream, f"{folder}/output", f"{folder}/rejected", f"{folder}/checkpoint"))
-    return ledger_stream.current_rows(spark, f"{folder}/output")
+    landed = land_new_files(spark, tables_dir, "upload_files", UPLOAD_SCHEMA, "uploaded_at", "stream_uploads")
+    stream = ledger_stream.upload_stream(spark, landed.rows, landed.files_per_batch)
+    _drain(ledger_stream.run_uploads(stream, f"{landed.folder}/output", f"{landed.folder}/rejected", f"{landed.folder}/checkpoint"))
+    return ledger_stream.current_rows(spark, f"{landed.folder}/output")
+
+
+def stream_spend_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend per project, budget line and day, updated with the saved ledger as uploads arrive.
+
+    Each micro-batch is loaded like any other uploads: one new state of the saved ledger holds its rows and
+    its share of the summary.  The ledger knows the uploads it has loaded, so a batch that is replayed after
+    a stop, or was loaded by another job, changes nothing.
+    """
+    base = ledger_store.open_ledger(spark, tables_dir)
+    ledger = files_stamp(spark, tables_dir, "ledger_entries")
+    landed = land_new_files(spark, tables_dir, "upload_files", UPLOAD_SCHEMA, "uploaded_at", f"stream_summary/{ledger}")
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        new = ledger_store.new_uploads(batch, base)
+        ledger_store.load_decoded(batch.sparkSession, base, decoded_uploads(new, run_folder(spark, "stream-load")))
+
+    stream = ledger_stream.upload_stream(spark, landed.rows, landed.files_per_batch)
+    _drain(stream.writeStream.foreachBatch(load).option("checkpointLocation", f"{landed.folder}/checkpoint").trigger(availableNow=True).start())
+    return ledger_store.current_summary(spark, base)

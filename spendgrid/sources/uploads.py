@@ -10,8 +10,8 @@ Rules:
 - the extension, ignoring case, picks the codec: ``.csv`` (UTF-8 text, comma
   separated, double-quote quoting with doubled quotes, LF or CRLF) or ``.xlsx``
   (first sheet, row 1 is the header); any other extension is rejected as
-  ``unsupported_extension``, and an ``.xlsx`` that is no readable workbook as
-  ``unreadable``;
+  ``unsupported_extension`` (so is a missing name), and an ``.xlsx`` that is no
+  readable workbook, or a file without content, as ``unreadable``;
 - the header must hold ``Project``, ``Expense``, ``Budget Line``, ``Amount`` and
   ``Date`` (exact, case-sensitive, any order), else ``missing_columns``;
   ``Vendor Name``, ``Start Date`` and ``End Date`` are optional; other columns
@@ -136,40 +136,56 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     raise KeyError("first sheet not found")
 
 
-def _xlsx_rows(content: bytes) -> list[list[str]]:
-    """Rows of the first sheet as text lists; row 1 first, gaps become empty lines."""
-    z = zipfile.ZipFile(io.BytesIO(content))
-    shared: list[str] = []
+def _shared_strings(z: zipfile.ZipFile) -> list[str]:
+    shared = []
     if "xl/sharedStrings.xml" in z.namelist():
-        sst = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-        for si in sst.iter(f"{_SHEET_NS}si"):
-            shared.append("".join(t.text or "" for t in si.iter(f"{_SHEET_NS}t")))
-    dates = _date_styles(z)
-    sheet = ElementTree.fromstring(z.read(_first_sheet_path(z)))
-    rows: dict[int, dict[int, str]] = {}
-    for row in sheet.iter(f"{_SHEET_NS}row"):
-        r = int(row.get("r")) if row.get("r") else (max(rows) + 1 if rows else 1)
-        cells = rows.setdefault(r, {})
-        for i, cell in enumerate(row.iter(f"{_SHEET_NS}c")):
-            m = _CELL_REF.match(cell.get("r") or "")
-            col = _column_index(m.group(1)) if m else i
-            cells[col] = _cell_text(cell, shared, dates)
-    out = []
-    for r in range(1, (max(rows) if rows else 0) + 1):
-        cells = rows.get(r, {})
-        width = max(cells) + 1 if cells else 0
-        out.append([cells.get(c, "") for c in range(width)])
-    return out
-
-
-def decode_file(file_name: str, content: bytes) -> tuple[str | None, list[str], Iterator[list[str]]]:
+        with z.open("xl/sharedStrings.xml") as part:
+            for _, element in ElementTree.iterparse(part):
+                if element.tag == f"{_SHEET_NS}si":
+                    shared.append("".join(t.text or "" for t in element.iter(f"{_SHEET_NS}t")))
+                    element.clear()
+    return shared
+
+
+def _sheet_rows(z: zipfile.ZipFile, shared: list[str], dates: set[int]) -> Iterator[list[str]]:
+    """Rows of the first sheet as text lists, row 1 first, each dropped from memory once it is read."""
+    with z.open(_first_sheet_path(z)) as part:
+        first, read = True, None
+        for event, element in ElementTree.iterparse(part, ("start", "end")):
+            if event == "start" and element.tag == f"{_SHEET_NS}sheetData":
+                read = element
+            elif event == "end" and element.tag == f"{_SHEET_NS}row":
+                cells: dict[int, str] = {}
+                for i, cell in enumerate(element.iter(f"{_SHEET_NS}c")):
+                    m = _CELL_REF.match(cell.get("r") or "")
+                    cells[_column_index(m.group(1)) if m else i] = _cell_text(cell, shared, dates)
+                if first and int(element.get("r") or 1) > 1:
+                    yield []  # an empty first row is left out of the file
+                first = False
+                yield [cells.get(c, "") for c in range(max(cells, default=-1) + 1)]
+                if read is not None:
+                    read.clear()
+
+
+def _xlsx_rows(content: bytes) -> Iterator[list[str]]:
+    """Rows of a workbook's first sheet; a workbook that can't be read to its end has none."""
+    z = zipfile.ZipFile(io.BytesIO(content))
+    shared, dates = _shared_strings(z), _date_styles(z)
+    for _ in _sheet_rows(z, shared, dates):
+        pass
+    return _sheet_rows(z, shared, dates)
+
+
+def decode_file(file_name: str | None, content: bytes | None) -> tuple[str | None, list[str], Iterator[list[str]]]:
     """``(reason, header, data_rows)``; ``reason`` is None when the file is accepted."""
-    ext = extension(file_name)
+    ext = extension(file_name or "")
+    if content is None and ext in ("csv", "xlsx"):
+        return UNREADABLE, [], iter(())
     if ext == "csv":
         rows = _csv_rows(content)
     elif ext == "xlsx":
         try:
-            rows = iter(_xlsx_rows(content))
+            rows = _xlsx_rows(content)
         except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, LookupError, ElementTree.ParseError,
                 ValueError, AttributeError, TypeError):
             return UNREADABLE, [], iter(())
@@ -196,7 +212,7 @@ def _decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     out: list[dict] = []
     for batch in batches:
         for rec in batch.itertuples(index=False):
-            reason, header, rows = decode_file(rec.file_name, bytes(rec.content))
+            reason, header, rows = decode_file(rec.file_name, None if rec.content is None else bytes(rec.content))
             base = {"file_id": rec.file_id, "file_name": rec.file_name, "uploaded_at": rec.uploaded_at,
                     "status": REJECTED if reason else LOADED, "reason": reason,
                     "has_vendor": reason is None and "Vendor Name" in header,

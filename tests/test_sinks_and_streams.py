@@ -4,10 +4,13 @@ import datetime as dt
 import os
 import glob
 import tempfile
+import time
 
 from ledgers import ledger
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
+from spendgrid.plans import streaming_jobs
 from spendgrid.sources import exports, snapshot
 from spendgrid.sources.tables import LEDGER_COLUMNS
 from spendgrid.streaming import ledger_stream
@@ -63,17 +66,40 @@ def test_streamed_monthly_spend_equals_batch_and_survives_restart(spark, small_t
         F.col("project").isNotNull() & F.col("txn_date").isNotNull()).count()
 
 
-def test_stream_job_runs_once_for_the_same_files_and_anew_for_changed_ones(spark):
-    from spendgrid.plans import streaming_jobs
+def test_stream_job_goes_on_with_new_files_only(spark):
     tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    row = {"amount": 5, "txn_date": dt.date(2024, 1, 1)}
-    ledger(spark, [row]).write.parquet(f"{tables}/ledger_entries.parquet")
-    first = streaming_jobs.stream_monthly_spend(spark, tables)
-    again = streaming_jobs.stream_monthly_spend(spark, tables)
-    assert first.inputFiles() == again.inputFiles()
-    assert [(r.amount, r.entries) for r in again.collect()] == [(5, 1)]
-    ledger(spark, [row]).write.mode("append").parquet(f"{tables}/ledger_entries.parquet")
-    assert [(r.amount, r.entries) for r in streaming_jobs.stream_monthly_spend(spark, tables).collect()] == [(10, 2)]
+    path = f"{tables}/ledger_entries.parquet"
+    rows = [{"amount": i, "txn_date": dt.date(2024, 1, 1), "loaded_at": dt.datetime(2024, 1, 1 + i)} for i in range(6)]
+    ledger(spark, rows).write.parquet(path)
+    seen = []
+
+    class Listener(StreamingQueryListener):
+        def onQueryStarted(self, event): pass
+        def onQueryTerminated(self, event): seen.append(None)
+        def onQueryIdle(self, event): pass
+        def onQueryProgress(self, event): seen.append(event.progress.numInputRows)
+
+    def run():
+        seen.clear()
+        result = streaming_jobs.stream_monthly_spend(spark, tables)
+        while None not in seen:
+            time.sleep(0.05)
+        return [(r.amount, r.entries) for r in result.collect()], [n for n in seen if n]
+
+    listener = Listener()
+    spark.streams.addListener(listener)
+    try:
+        total, batches = run()
+        assert total == [(15, 6)] and sum(batches) == 6 and len(batches) > 1
+        assert run() == ([(15, 6)], [])
+        ledger(spark, [{"amount": 5, "txn_date": dt.date(2024, 1, 3)}]).write.mode("append").parquet(path)
+        assert run() == ([(20, 7)], [1])
+        # A replaced file can't be taken back from the totals, so the job starts anew.
+        ledger(spark, rows[:3]).write.mode("overwrite").parquet(path)
+        total, batches = run()
+        assert total == [(3, 3)] and sum(batches) == 3
+    finally:
+        spark.streams.removeListener(listener)
 
 
 def test_jobs_store_their_tables_in_the_storage_folder(spark, small_tables):
@@ -85,11 +111,7 @@ def test_jobs_store_their_tables_in_the_storage_folder(spark, small_tables):
             returned = getattr(forecasting, name)(spark, small_tables)
             stored = snapshot.read_current(spark, f"{folder}/{name}")
             assert stored.count() > 0 and stored.exceptAll(returned).isEmpty()
-        refreshed = loading.refresh_ledger_snapshot(spark, small_tables)
-        assert refreshed.count() == refreshed.select("entry_id").distinct().count()
-        assert loading.saved_ledger(spark).exceptAll(refreshed).isEmpty()
-        deduplicated = loading.dedupe_reloaded_entries(spark, small_tables)
-        assert loading.saved_ledger(spark).count() == deduplicated.count()
+        assert loading.refresh_ledger_snapshot(spark, small_tables).inputFiles()[0].startswith(f"file://{folder}/ledger/")
     finally:
         spark.conf.unset("spendgrid.storage.dir")
 

@@ -5,6 +5,7 @@ All files here are made up for the test.
 
 import datetime as dt
 import io
+import tracemalloc
 import zipfile
 from decimal import Decimal
 
@@ -12,7 +13,6 @@ import pytest
 from ledgers import ledger
 from pyspark.sql import functions as F
 
-from spendgrid.plans.loading import merge_uploads
 from spendgrid.sources import uploads
 from spendgrid.sources.tables import UPLOAD_SCHEMA
 
@@ -113,23 +113,38 @@ def test_diagnostics(raw):
     assert d[3].data_rows == 0 and d[3].vendor_column_missing is False
 
 
-def test_merge_replaces_a_file_by_its_latest_accepted_upload(spark, raw):
-    stored = ledger(spark, [{"entry_id": 1, "source_file": "in/one.csv", "amount": 1, "txn_date": dt.date(2024, 1, 1)},
-                            {"entry_id": 2, "source_file": "old.csv", "row_num": 1, "amount": 2,
-                             "txn_date": dt.date(2024, 1, 1)},
-                            {"entry_id": 2, "source_file": "old.csv", "row_num": 1, "amount": 2,
-                             "txn_date": dt.date(2024, 1, 1)}])
-    merged = merge_uploads(stored, raw).collect()
-    by_file = {}
-    for r in merged:
-        by_file.setdefault(r.source_file, []).append(r)
-    assert [r.entry_id for r in by_file["old.csv"]] == [2]
-    assert [(r.project, r.origin) for r in by_file["in/one.csv"]] == [("Gamma", "upload")]
-    assert by_file["in/one.csv"][0].loaded_at == T0 + dt.timedelta(days=1)
-    ids = [r.entry_id for r in merged]
-    assert len(ids) == len(set(ids)) and min(i for i in ids if i != 2) > 2
-    again = sorted((r.entry_id, r.source_file, r.row_num) for r in merge_uploads(stored, raw).collect())
-    assert again == sorted((r.entry_id, r.source_file, r.row_num) for r in merged)
+def test_uploads_without_name_or_content_are_set_aside(spark):
+    files = [(1, None, T0, CSV_TWO.encode()), (2, "a.csv", T0, None), (3, "a.xlsx", T0, None), (4, None, T0, None), (5, "b.csv", T0, CSV_TWO.encode())]
+    raw = uploads.decode_uploads(spark.createDataFrame(files, UPLOAD_SCHEMA)).cache()
+    got = {r.file_id: (r.status, r.reason, r.data_rows) for r in uploads.load_diagnostics(raw).collect()}
+    assert got == {1: ("rejected", "unsupported_extension", 0), 2: ("rejected", "unreadable", 0), 3: ("rejected", "unreadable", 0),
+                   4: ("rejected", "unsupported_extension", 0), 5: ("loaded", None, 1)}
+
+
+def test_a_large_workbook_is_read_row_by_row():
+    head = "".join(f'<c r="{c}1" t="inlineStr"><is><t>{n}</t></is></c>' for c, n in zip("ABCDE", uploads.REQUIRED))
+    row = '<c r="A{0}"><v>7</v></c><c r="D{0}"><v>{0}</v></c>'
+    rows = "".join(f'<row r="{i}">{row.format(i)}</row>' for i in range(2, 100_002))
+    source = zipfile.ZipFile(io.BytesIO(workbook()))
+    start = source.read("xl/worksheets/sheet1.xml").decode().split("<row")[0]
+
+    def book(sheet):
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+            for name in source.namelist():
+                z.writestr(name, sheet if name.endswith("sheet1.xml") else source.read(name))
+        return buf.getvalue()
+
+    whole = book(f'{start}<row r="1">{head}</row>{rows}</sheetData></worksheet>')
+    tracemalloc.start()
+    reason, header, data = uploads.decode_file("big.xlsx", whole)
+    assert (reason, header, sum(int(r[3]) for r in data)) == (None, uploads.REQUIRED, sum(range(2, 100_002)))
+    assert tracemalloc.get_traced_memory()[1] < 5_000_000
+    tracemalloc.stop()
+    # Cut off near its end, the workbook has no rows at all.
+    assert uploads.decode_file("big.xlsx", book(f'{start}<row r="1">{head}</row>{rows}'))[0] == uploads.UNREADABLE
+    # Without a first row there is no header.
+    assert uploads.decode_file("big.xlsx", book(f'{start}<row r="2">{head}</row></sheetData></worksheet>'))[0] == uploads.MISSING
 
 
 def test_reading_files_from_paths_matches_the_upload_table(spark, raw):
