@@ -1,14 +1,17 @@
 """Answer typed spending questions from the figures that the other analyses define.
 
-A question asks for the first topic in ``TOPICS`` whose word it contains.  All
-questions are answered in one job: figures about the whole ledger are computed
-once, and search terms are matched with names through the letters they share.
+A question asks for the first topic in ``TOPICS`` whose word it contains.  The ledger
+is added up once, by project, budget line and month; all figures come from these
+sums.  Search terms meet names through the letters they share.  The other terms are
+sought in all descriptions at once, by one automaton; only those that are patterns are
+matched one by one.
 """
 
 from __future__ import annotations
 
 import calendar
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +27,10 @@ MONTHS = [m.lower() for m in calendar.month_name[1:]]
 MONTH = r"(?i)\b(" + "|".join(m for m in MONTHS if m != "may") + r")\b|\b(?:in|for)\s+(may)\b"
 #: Limit when a question names no amount.
 USUAL_LIMIT = 10000.0
-#: Search terms that are matched with a description at once, on average.
+#: Patterns that are matched with a description at once, on average.
 TERMS_PER_BLOCK = 100
+#: Plain search terms in one automaton, on average; more terms take another pass over the descriptions.
+TERMS_PER_PASS = 100_000
 _FILE_ORDER = ["loaded_at", "source_file", "row_num"]
 
 
@@ -49,6 +54,12 @@ def understand(questions: DataFrame) -> DataFrame:
         "term": F.when(asks("filter"), strip_edges(F.regexp_extract(q, r"(?is)\bfilter\b(.*)", 1)))})
 
 
+def month_cells(ledger: DataFrame) -> DataFrame:
+    """The ledger added up by project, budget line and month, with its entries of 0 or less and its first row in file order."""
+    return ledger.groupBy("project", "budget_line", periods.month_start("txn_date").alias("txn_date")).agg(
+        money.total().alias("amount"), F.count_if(F.col("amount") <= 0).alias("not_positive"), F.min(F.struct(*_FILE_ORDER)).alias("seen"))
+
+
 def month_splits(ledger: DataFrame) -> DataFrame:
     """Spend of every month by project; ``latest`` marks the last year that has the month."""
     cells = (ledger.where("txn_date is not null").groupBy(F.year("txn_date").alias("year"), F.month("txn_date").alias("month"), "project")
@@ -77,28 +88,69 @@ def term_blocks(terms: DataFrame) -> DataFrame:
             .agg(F.collect_set("term").alias("patterns")).select("patterns"))
 
 
-def term_splits(ledger: DataFrame, terms: DataFrame) -> DataFrame:
+def _folded(text: str) -> str:
+    """Text in which letters are equal if a pattern that ignores case takes them as equal."""
+    if text.isascii():
+        return text.lower()
+    single = lambda c, turned: turned if len(turned) == 1 else c
+    return "".join(single(c, single(c, c.upper()).lower()) for c in text)
+
+
+def _holding_terms(ledger: DataFrame, terms: list[str]) -> DataFrame:
+    """The rows whose description holds any of the plain ``terms``, once for each."""
+    @F.pandas_udf("array<string>")
+    def held(descriptions: pd.Series) -> pd.Series:
+        import ahocorasick
+
+        same: dict[str, list[str]] = {}
+        for term in terms:
+            same.setdefault(_folded(term), []).append(term)
+        automaton = ahocorasick.Automaton()
+        for word, alike in same.items():
+            automaton.add_word(word, alike)
+        automaton.make_automaton()
+        return descriptions.map(lambda text: sorted({t for _, alike in automaton.iter(_folded(text)) for t in alike}))
+
+    return ledger.where("expense is not null").select(F.explode(held("expense")).alias("term"), "project", "budget_line", "amount")
+
+
+def _described(ledger: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each term the rows whose description matches it as a pattern, ignoring case."""
+    plain = ~F.col("term").rlike(r"[\\^$.|?*+()\[\]{}]")
+    patterns = terms.where(~plain & _is_pattern("term"))
+    matching = F.filter("patterns", lambda t: F.rlike(F.col("expense"), F.concat(F.lit("(?iu)"), t)))
+    rows = ledger.where("expense is not null").crossJoin(term_blocks(patterns)).select(F.explode(matching).alias("term"), "project", "budget_line", "amount")
+    terms = terms.where(plain)
+    few = [r.term for r in terms.limit(TERMS_PER_PASS + 1).collect()]
+    if len(few) <= TERMS_PER_PASS:
+        return rows.union(_holding_terms(ledger, few)) if few else rows
+    passes = -(-terms.count() // TERMS_PER_PASS)
+    for number in range(passes):
+        part = terms.where(F.pmod(F.xxhash64("term"), F.lit(passes)) == number)
+        rows = rows.union(_holding_terms(ledger, [r.term for r in part.collect()]))
+    return rows
+
+
+def term_splits(ledger: DataFrame, terms: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     """For each search ``term`` the rows it selects, by project and budget line, as a single search gives them.
 
     The first project whose name contains the term, else the first budget line, else all rows whose
     description matches it as a pattern.  Terms and names meet on their first three letters, so no term is
-    compared with every name.
+    compared with every name.  ``cells`` may hold the result of ``month_cells`` if it exists already.
     """
+    cells = month_cells(ledger) if cells is None else cells
     terms = terms.where("term != ''").select("term", F.lower("term").alias("t")).distinct()
-    seen = [ledger.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("name")).agg(F.min(F.struct(*_FILE_ORDER)).alias("seen")).withColumn("tier", F.lit(tier))
+    seen = [cells.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("name")).agg(F.min("seen").alias("seen")).withColumn("tier", F.lit(tier))
             for tier, c in ((1, "project"), (2, "budget_line"))]
     low = F.lower("name")
     names = seen[0].union(seen[1]).withColumn("gram", F.explode(F.array_distinct(F.concat(*(
         F.coalesce(_grams(low, n), F.array().cast("array<string>")) for n in (1, 2, 3))))))
     found = (terms.withColumn("gram", F.substring("t", 1, 3)).join(names, "gram").where(low.contains(F.col("t")))
              .groupBy("term").agg(F.min_by(F.struct("tier", "name"), F.struct("tier", "seen")).alias("b")).select("term", "b.tier", "b.name"))
-    cells = ledger.groupBy("project", "budget_line").agg(money.total().alias("amount"))
-    by_name = [found.where(F.col("tier") == tier).join(cells, F.col(c) == F.col("name")).select("term", "tier", F.col("name").alias("matched"), "project", "budget_line", "amount")
+    pairs = cells.groupBy("project", "budget_line").agg(money.total("amount").alias("amount"))
+    by_name = [found.where(F.col("tier") == tier).join(pairs, F.col(c) == F.col("name")).select("term", "tier", F.col("name").alias("matched"), "project", "budget_line", "amount")
                for tier, c in ((1, "project"), (2, "budget_line"))]
-    patterns = term_blocks(terms.join(found, "term", "left_anti").where(_is_pattern("term")))
-    matching = F.filter("patterns", lambda t: F.rlike(F.col("expense"), F.concat(F.lit("(?iu)"), t)))
-    by_text = (ledger.where("expense is not null").crossJoin(patterns).select(F.explode(matching).alias("term"), "project", "budget_line", "amount")
-               .groupBy("term", "project", "budget_line").agg(money.total().alias("amount"))
+    by_text = (_described(ledger, terms.join(found, "term", "left_anti").select("term")).groupBy("term", "project", "budget_line").agg(money.total().alias("amount"))
                .select("term", F.lit(3).alias("tier"), F.col("term").alias("matched"), "project", "budget_line", "amount"))
     rows = by_name[0].union(by_name[1]).union(by_text)
     totals = rows.groupBy("term").agg(money.total("amount").alias("total"))
@@ -106,21 +158,21 @@ def term_splits(ledger: DataFrame, terms: DataFrame) -> DataFrame:
     return rows.where(named).join(totals, "term").withColumn("share_pct", F.when(F.col("tier") < 3, money.pct("amount", "total")))
 
 
-def _ledger_figures(ledger: DataFrame) -> DataFrame:
-    """One row for each topic about the whole ledger: ``intent``, ``monthly`` (asked per month), ``name`` and ``value``."""
-    months = totals_by(ledger.where("txn_date is not null").withColumn("month_start", periods.month_start("txn_date")), "month_start")
-    whole = months.select(F.lit("all").alias("project"), F.col("month_start").alias("txn_date"), "amount")
-    largest = lambda c: totals_by(ledger.where(F.col(c).isNotNull()), c).orderBy(F.desc("amount"), c).limit(1).select(F.col(c).alias("name"), F.col("amount").alias("value"))
+def _ledger_figures(cells: DataFrame) -> DataFrame:
+    """One row for each topic about the whole ledger, from its ``month_cells``: ``intent``, ``monthly`` (asked per month), ``name`` and ``value``."""
+    months = totals_by(cells, "txn_date")
+    whole = months.select(F.lit("all").alias("project"), "txn_date", "amount")
+    largest = lambda c: totals_by(cells, c).orderBy(F.desc("amount"), c).limit(1).select(F.col(c).alias("name"), F.col("amount").alias("value"))
     no_name = F.lit(None).cast("string").alias("name")
     parts = {
         ("variance", None): largest_monthly_swing(whole).select(F.col("month").alias("name"), F.col("change_pct").alias("value")),
         ("trend", None): recent_trend(whole).select(no_name, F.col("change_pct").alias("value")),
         ("average", True): months.agg(money.mean("amount").alias("value")).select(no_name, "value"),
-        ("average", False): totals_by(ledger.where("project is not null"), "project").select(money.mean("amount").alias("value")).select(no_name, "value"),
-        ("negative", None): ledger.where("amount <= 0").agg(F.count("*").alias("value")).select(no_name, "value"),
+        ("average", False): totals_by(cells, "project").select(money.mean("amount").alias("value")).select(no_name, "value"),
+        ("negative", None): cells.agg(F.coalesce(F.sum("not_positive"), F.lit(0)).alias("value")).select(no_name, "value"),
         ("budget line", None): largest("budget_line"),
         ("highest", None): largest("project"),
-        ("total", None): ledger.agg(money.total().alias("value")).select(no_name, "value"),
+        ("total", None): cells.agg(money.total().alias("value")).select(no_name, "value"),
     }
     rows = None
     for (intent, monthly), part in parts.items():
@@ -129,17 +181,18 @@ def _ledger_figures(ledger: DataFrame) -> DataFrame:
     return rows
 
 
-def answer_questions(questions: DataFrame, ledger: DataFrame, months: DataFrame | None = None, terms: DataFrame | None = None) -> DataFrame:
+def answer_questions(questions: DataFrame, ledger: DataFrame, cells: DataFrame | None = None, terms: DataFrame | None = None) -> DataFrame:
     """One row per question: what it asks for and the figure that answers it.
 
-    ``months`` and ``terms`` may hold the results of ``month_splits`` and ``term_splits`` if these exist already.
+    ``cells`` and ``terms`` may hold the results of ``month_cells`` and ``term_splits`` if these exist already.
     """
     asked = understand(questions)
-    months = (months or month_splits(ledger)).select("year", "month", "month_total", "latest").distinct()
-    terms = (terms or term_splits(ledger, asked.where("term is not null"))).select("term", "matched", "total").distinct()
+    cells = month_cells(ledger) if cells is None else cells
+    months = month_splits(cells).select("year", "month", "month_total", "latest").distinct()
+    terms = (term_splits(ledger, asked.where("term is not null"), cells) if terms is None else terms).select("term", "matched", "total").distinct()
     by_month = months.select(F.col("month").alias("m"), F.col("year").alias("y"), "month_total", "latest")
     totals = months.agg(F.collect_list(F.col("month_total").cast("double")).alias("month_totals"))  # one row
-    figures = _ledger_figures(ledger).select(F.col("intent").alias("topic"), "monthly", "name", "value")
+    figures = _ledger_figures(cells).select(F.col("intent").alias("topic"), "monthly", "name", "value")
     per_month = F.when(F.col("intent") == "average", _has(F.col("question"), "monthly"))
     joined = (asked.withColumn("per_month", per_month).crossJoin(totals)
               .join(by_month, (F.col("month") == F.col("m")) & F.when(F.col("year").isNull(), F.col("latest")).otherwise(F.col("year") == F.col("y")), "left")

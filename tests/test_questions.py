@@ -2,9 +2,12 @@
 
 import datetime as dt
 import decimal
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from spendgrid.operators import questions
 from spendgrid.operators.questions import TERMS_PER_BLOCK, answer_questions, term_blocks
 from spendgrid.sources.tables import read_questions
 
@@ -61,6 +64,18 @@ def test_many_terms_are_spread_over_rows(spark):
     assert max(map(len, blocks)) < 2 * TERMS_PER_BLOCK
 
 
+@pytest.mark.parametrize("per_pass", [100_000, 2])
+def test_plain_terms_are_found_in_all_descriptions(spark, ledger, monkeypatch, per_pass):
+    monkeypatch.setattr(questions, "TERMS_PER_PASS", per_pass)
+    terms = ["DISK", "disks", "fund", "ax", "x", "ÉTÉ", "été", "strasse", "s", "(q3)", "t.xi"]
+    extra = ledger.limit(1).withColumns({"expense": F.lit("Été à la Straße"), "amount": F.lit(7).cast("decimal(18,2)"), "project": F.lit(None).cast("string")})
+    rows = ledger.union(extra)
+    got = {r.term: r.total for r in questions.term_splits(rows, spark.createDataFrame([(t,) for t in terms], "term string")).collect()}
+    plain = {t: sum(decimal.Decimal(r.amount or 0) for r in rows.collect() if re.search(t.lower(), r.expense.lower())) for t in terms if t not in ("(q3)", "t.xi")}
+    assert {t: v for t, v in got.items() if t in plain} == {t: v for t, v in plain.items() if t in got}
+    assert {"disks", "DISK", "(q3)"} <= set(got) and "strasse" not in got
+
+
 def test_answers(spark, ledger):
     asked = spark.createDataFrame([(i, c[0]) for i, c in enumerate(CASES)], "question_id long, question string")
     got = {r.question_id: r for r in answer_questions(asked, ledger).collect()}
