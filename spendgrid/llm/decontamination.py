@@ -25,8 +25,10 @@ from spendgrid.llm.words import Words, byte_table, scan, slices, span_hash
 #: Words are digits, letters and everything beyond ASCII; capitals A-Z count as small letters.
 _SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 _FOLD = bytes(0x20 if b in _SEPARATORS else b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
-#: Benchmark windows compared in one pass over the documents; bounds what every task holds.
-WINDOWS_PER_PASS = 2_000_000
+#: Memory for the benchmark windows that one pass over the documents compares, in each task and on the driver.
+PASS_BYTES = 1 << 27
+#: What a window takes besides its words: up to eight shingles with their places.
+WINDOW_BYTES = 400
 SHINGLE_WORDS = 3
 
 
@@ -68,9 +70,11 @@ class WindowIndex:
         self.width = shingle[self.window]
         self.shingles = span_hash(sums, begin, begin + self.width)
 
-    def keep_rarest(self, counts: dict[int, int]) -> None:
-        """Keep one shingle of each window: the one that the corpus has least often."""
-        often = np.array([counts.get(h, 0) for h in self.shingles.view(np.int64).tolist()], np.int64)
+    def keep_rarest(self, shingles: np.ndarray, counts: np.ndarray) -> None:
+        """Keep one shingle of each window: the one that the corpus has least often, by the counts of sorted ``shingles``."""
+        at = np.searchsorted(shingles, self.shingles)
+        known = np.append(shingles, 0)[at] == self.shingles
+        often = np.where(known & (at < len(shingles)), np.append(counts, 0)[at], 0)
         order = np.lexsort((self.place, often, self.window))
         first = order[np.unique(self.window[order], return_index=True)[1]]
         self.window, self.place, self.width, self.shingles = (x[first] for x in (self.window, self.place, self.width, self.shingles))
@@ -99,8 +103,8 @@ class WindowIndex:
         return np.concatenate(at), np.concatenate(rows)
 
 
-def _shingle_counts(docs: DataFrame, text_col: str, index: WindowIndex) -> dict[int, int]:
-    """How often the documents have each shingle of the index."""
+def _shingle_counts(docs: DataFrame, text_col: str, index: WindowIndex) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of the index that the documents have, sorted, and how often they have each."""
     shared = share(docs.sparkSession, index)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,12 +114,14 @@ def _shingle_counts(docs: DataFrame, text_col: str, index: WindowIndex) -> dict[
             for _, _, data, offsets in slices(batch.column(0)):
                 found = scan(data, offsets, table)
                 total += np.bincount(index.matches(found, found.rolling())[1], minlength=len(total))
-        hit = np.flatnonzero(total)
+        # The same shingle of several windows is one entry: rows are sorted by shingle.
+        hit = np.flatnonzero((total > 0) & np.append(True, index.shingles[1:] != index.shingles[:-1])[:len(total)])
         yield pa.RecordBatch.from_arrays([pa.array(index.shingles[hit].view(np.int64)), pa.array(total[hit])], names=["shingle", "n"])
 
-    # Equal shingles of several windows are counted once for each; the greatest count is the corpus's.
-    counts = docs.select(text_col).mapInArrow(work, "shingle long, n long")
-    return {r.shingle: r.n for r in counts.groupBy("shingle").agg(F.sum("n").alias("n")).toLocalIterator()}
+    counts = docs.select(text_col).mapInArrow(work, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).toArrow()
+    shingles = counts["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], counts["n"].to_numpy()[order]
 
 
 def _find(docs: DataFrame, id_col: str, text_col: str, index: WindowIndex) -> DataFrame:
@@ -167,13 +173,14 @@ def _merged_length(spans):
 def _search(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_col: str, item_text_col: str, size: int) -> DataFrame:
     windows = benchmark_windows(benchmark, item_col, item_text_col, size)
     # Each pass takes a bounded share of the windows, so any benchmark fits into the tasks' memory.
-    passes = max(1, -(-windows.count() // WINDOWS_PER_PASS))
+    size_in_memory = windows.agg(F.sum(F.octet_length("words") + WINDOW_BYTES)).first()[0] or 0
+    passes = max(1, -(-size_in_memory // PASS_BYTES))
     part = F.pmod(F.xxhash64("words"), F.lit(passes))
     found = None
     for number in range(passes):
         index = WindowIndex(windows.where(part == number).toPandas(), size)
         index.prepare()
-        index.keep_rarest(_shingle_counts(docs, text_col, index) if len(index.words) else {})
+        index.keep_rarest(*_shingle_counts(docs, text_col, index))
         index.prepare()
         more = _find(docs, id_col, text_col, index)
         if found is None:

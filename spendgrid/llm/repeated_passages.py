@@ -210,7 +210,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     here = F.struct(*_TEXT, "first")
     equal = stretches.groupBy("key", "stretch").agg(F.count("*").alias("copies"), F.min(here).alias("taken"))
     unsure = equal.groupBy("key").agg((F.min("copies") == 1).alias("unsure"))
-    judged = stretches.join(equal.join(unsure, "key"), ["key", "stretch"])
+    # Written out, the side with one row for each stretch lets Spark split the joins below where very many copies meet.
+    judged = stretches.join(stage(equal.join(unsure, "key"), "judged-stretches"), ["key", "stretch"])
     open_here = F.col("unsure") & (F.col("taken") == here)
     by_text = judged.groupBy(*_TEXT).agg(
         F.collect_set(F.when(F.col("copies") > 1, F.struct("first", "many"))).alias("known"),
@@ -228,7 +229,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     left = first.where("opened is not null")
     windows = stage(left.select(*_TEXT, "kept", "opened").mapInArrow(
         _windows(size), "a long, b long, text_key long, text_bytes int, window int, weight int"), "windows")
-    twice = windows.groupBy("a", "b").agg(F.sum("weight").alias("n")).where("n > 1").select("a", "b")
+    twice = stage(windows.groupBy("a", "b").agg(F.sum("weight").alias("n")).where("n > 1").select("a", "b"), "repeated-windows")
     repeated = (windows.where("weight = 1").join(twice, ["a", "b"], "left_semi").groupBy(*_TEXT)
                 .agg(F.collect_set(F.struct(F.col("window").alias("first"), F.lit(1).alias("many"))).alias("more")))
     all_known = F.concat("known", F.coalesce("more", _none(by_text, "known")))

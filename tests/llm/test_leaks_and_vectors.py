@@ -34,9 +34,9 @@ def plain_leaks(docs, items, size):
     return sorted(out)
 
 
-@pytest.mark.parametrize("per_pass", [2_000_000, 40])
-def test_leaks_match_brute_force(spark, monkeypatch, per_pass):
-    monkeypatch.setattr(decontamination, "WINDOWS_PER_PASS", per_pass)
+@pytest.mark.parametrize("pass_bytes", [1 << 27, 20_000])
+def test_leaks_match_brute_force(spark, monkeypatch, pass_bytes):
+    monkeypatch.setattr(decontamination, "PASS_BYTES", pass_bytes)
     rng = random.Random(1)
     text = lambda n: " ".join(rng.choice(["the", "of", "Éa", "x9", "Rare", "to", "be"]) for _ in range(n))
     items = [(i, text(rng.choice([10, 12, 25]))) for i in range(12)] + [(90, "short item"), (91, None), (92, "?!"), (None, "no id here"), (0, "solo")]
@@ -108,3 +108,14 @@ def test_pairs_near_the_threshold_are_found(spark):
     frame = spark.createDataFrame([(i, list(map(float, v))) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     linked = {r.vec_id for r in vector_codes.near_vector_groups(frame).where("n_links = 1").collect()}
     assert len(linked) >= 2 * 0.95 * len(base) and max(linked) < 2 * len(base)
+
+
+def test_the_shingle_that_the_corpus_has_least_often_is_looked_for(spark):
+    docs = spark.createDataFrame([("a b c d",)] * 3 + [("b c d e",), ("x a b c",)], "text string")
+    windows = decontamination.benchmark_windows(spark.createDataFrame([(1, "a b c d e"), (2, "x a b c d")], "id long, text string"), "id", "text", 5).toPandas()
+    index = decontamination.WindowIndex(windows, 5)
+    index.prepare()
+    shingles, counts = decontamination._shingle_counts(docs, "text", index)
+    assert sorted(counts.tolist()) == [1, 1, 4, 4]  # "c d e", "x a b", "a b c" and "b c d"
+    index.keep_rarest(shingles, counts)
+    assert sorted(zip((windows["words"][w] for w in index.window), index.place)) == [(b"a b c d e", 2), (b"x a b c d", 0)]
