@@ -1,5 +1,7 @@
 """The stages together on the smallest tables."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from spendgrid.llm import simhash
 from spendgrid.llm.jobs import read
@@ -31,3 +33,26 @@ def test_different_texts_under_one_id_stay(spark):
     want = [(1, a, "x"), (1, b, "x"), (2, c, "y"), (3, None, "z")] + [(2, a + " end", "y")] * (not near)
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
     assert simhash.drop_near_copies(docs.where("false")).count() == 0
+
+
+def test_every_stage_takes_odd_rows_and_empty_tables(spark, small_tables):
+    docs = read(spark, small_tables, "documents")
+    good = docs.join(read(spark, small_tables, "labels").where("quality = 1"), "doc_id", "left_semi").select(docs.columns).orderBy("doc_id").limit(40)
+    leak = read(spark, small_tables, "benchmark").first().text
+    long = " ".join(f"w{i}" for i in range(200_000))
+    odd = [(9001, None), (9002, ""), (9003, long), (9004, leak), (9005, "two rows"), (9005, "two rows"), (9005, "another text under this id"), (None, "no id")]
+    odd = spark.createDataFrame([(i, t, None, None, None) for i, t in odd], docs.schema)
+    rows = good.union(odd).cache()
+    n = rows.count()
+    stages = dict(corpus_pipeline.STAGES)
+    assert stages["quality"](spark, rows, small_tables).count() <= n
+    unchanged = stages["line dedup"](spark, rows, small_tables)
+    assert unchanged.count() == n and unchanged.where("source is null").exceptAll(odd.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))).isEmpty()
+    kept = stages["near copies"](spark, odd, small_tables)
+    want = [(None, "no id"), (9001, None), (9003, long), (9004, leak), (9005, "two rows"), (9005, "another text under this id")]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(want, key=str)
+    clean = stages["benchmark leaks"](spark, odd, small_tables)
+    assert clean.count() == 7 and clean.where("doc_id = 9004").isEmpty()
+    assert stages["packing"](spark, odd, small_tables).select("doc_id").distinct().count() == 6
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.where("false"), small_tables).count() == 0, name
