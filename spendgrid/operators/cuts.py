@@ -119,17 +119,27 @@ def cut_candidates(priority: DataFrame, targets: DataFrame, k: int = 5) -> DataF
                          F.when(F.col("target") == 0, F.lit(None)).otherwise(pct).alias("pct_of_target"))
 
 
-def cuts_needed(priority: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per scenario and dimension: items, how many must be cut to reach the target, and whether it is."""
-    paired = pair_with_scenarios(priority.select("dimension", "rank", "running_amount"), targets)
-    below = F.col("running_amount").cast("double") < F.col("target")
+def cuts_needed(priority: DataFrame, targets: DataFrame, block: int = 1000) -> DataFrame:
+    """Per scenario and dimension: items, how many must be cut to reach the target, and whether it is.
+
+    The ranking is summed up in blocks of neighbouring ranks.  A block whose running amounts all lie below a
+    target, or all at or above it, is counted as a whole; only the items of the other blocks are compared one
+    by one.  Without negative amounts that is one block per scenario and dimension.
+    """
+    ranks = priority.select("dimension", F.col("rank").cast("long").alias("rank"), F.expr(f"(rank - 1) div {block}").alias("_block"),
+                            F.col("running_amount").cast("double").alias("_run"))
+    blocks = ranks.groupBy("dimension", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_run").alias("_low"), F.max("_run").alias("_high"))
+    paired = pair_with_scenarios(blocks, targets)
+    mixed = paired.where((F.col("_low") < F.col("target")) & (F.col("_high") >= F.col("target")))
+    inside = ranks.join(mixed.select("scenario_id", "dimension", "_block", "target"), ["dimension", "_block"]).groupBy(
+        "scenario_id", "dimension").agg(F.count_if(F.col("_run") < F.col("target")).alias("_inside"))
     counted = paired.groupBy("scenario_id", "dimension").agg(
-        F.first("target").alias("target"),
-        F.count(F.lit(1)).alias("items"),
-        F.count_if(below).alias("_below"),
-    ).withColumn("needed", F.least(F.col("_below") + 1, F.col("items")).cast("long"))
-    at_needed = paired.select("scenario_id", "dimension", F.col("rank").cast("long").alias("needed"),
-                              F.col("running_amount").alias("_run_at"))
-    return counted.join(at_needed, ["scenario_id", "dimension", "needed"], "left").select(
-        "scenario_id", "dimension", "target", F.col("items").cast("long").alias("items"), "needed",
-        (F.col("_run_at").cast("double") >= F.col("target")).alias("target_met"))
+        F.first("target").alias("target"), F.sum("_n").alias("items"),
+        F.sum(F.when(F.col("_high") < F.col("target"), F.col("_n")).otherwise(0)).alias("_whole"))
+    below = F.col("_whole") + F.coalesce(F.col("_inside"), F.lit(0))
+    needed = counted.join(inside, ["scenario_id", "dimension"], "left").select(
+        "scenario_id", "dimension", "target", "items", F.least(below + 1, F.col("items")).alias("needed"))
+    at_needed = ranks.select("dimension", F.col("rank").alias("needed"), "_run")
+    return needed.join(at_needed, ["dimension", "needed"], "left").select(
+        "scenario_id", "dimension", "target", "items", "needed", (F.col("_run") >= F.col("target")).alias("target_met"))

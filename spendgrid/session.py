@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORAGE_CONF = "spendgrid.storage.dir"
 
@@ -47,12 +48,21 @@ def storage_dir(spark: SparkSession) -> str:
     return (spark.conf.get(STORAGE_CONF, None) or work_dir(spark) + "/spendgrid/tables").rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write below the shared work folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(work_dir(spark) + "/checkpoints")
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared work folder."""
     return f"{work_dir(spark)}/spendgrid/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back; the table is removed when this process ends."""
+    spark = df.sparkSession
+    folder = run_folder(spark, job)
+    df.write.option("maxRecordsPerFile", 0).parquet(folder)
+    atexit.register(_remove_table, spark, folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def _remove_table(spark: SparkSession, folder: str) -> None:
+    if spark.sparkContext._jsc is not None:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -1,6 +1,7 @@
 """Budget cuts, cut rankings and staff rules on hand-worked inputs."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -57,3 +58,24 @@ def test_staff_rules(spark, line, category, staff):
     df = spark.createDataFrame([(line,)], "budget_line string")
     r = df.select(staff_category("budget_line").alias("c"), is_staff_related("budget_line").alias("s")).first()
     assert (r.c, r.s) == (category, staff)
+
+
+def test_items_to_cut_are_counted_the_same_by_blocks_as_one_by_one(spark):
+    rng = random.Random(3)
+    rows, counts = [], {}
+    for dimension in ("project", "budget_line"):
+        run = 0
+        for rank in range(1, 258):
+            run += rng.randint(-60, 100)  # refunds can make the running amount fall
+            rows.append((dimension, rank, Decimal(run)))
+    wanted = [(i, float(t)) for i, t in enumerate([-500, 0, 1, 777, 2500, 4000, 10**9])] + [(99, None)]
+    for dimension in ("project", "budget_line"):
+        runs = [r for d, _, r in rows if d == dimension]
+        for i, t in wanted:
+            needed = min(1 + (0 if t is None else sum(r < t for r in runs)), len(runs))
+            counts[i, dimension] = (t, len(runs), needed, None if t is None else runs[needed - 1] >= t)
+    priority = spark.createDataFrame(rows, "dimension string, rank int, running_amount decimal(28,2)")
+    targets = spark.createDataFrame(wanted, "scenario_id int, target double")
+    for block in (10, 1000):
+        got = cuts.cuts_needed(priority, targets, block).collect()
+        assert {(r.scenario_id, r.dimension): tuple(r[2:]) for r in got} == counts

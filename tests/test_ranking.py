@@ -3,6 +3,7 @@
 import random
 from decimal import Decimal
 
+import pytest
 
 from spendgrid.operators.ranking import rank_rows
 
@@ -60,3 +61,36 @@ def test_rank_rows_with_nulls_and_mixed_directions(spark):
         run += r[3]
         expected[r[0]] = (n, run)
     assert {r.id: (r.pos, r.run) for r in got} == expected
+
+
+@pytest.mark.parametrize("batch", ["7", "10000"])
+def test_rank_rows_carries_counts_over_files_and_batches(spark, batch):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    try:
+        rows = [(g, line, i, i - 40) for i in range(120) for g, line in ((None, "x"), ("a", None), ("a", "x"), (f"g{i}", "x"))]
+        df = spark.createDataFrame(rows, "g string, line string, id long, n int")
+        got = rank_rows(df, [("id", False)], group=["g", "line"], value="n", running_col="run", running_type="long", partitions=11).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(got) == len(rows)
+    for r in got:
+        alone = r.g is not None and r.g != "a"
+        assert (r.rank, r.run) == ((1, r.n) if alone else (r.id + 1, sum(range(-40, r.n + 1))))
+
+
+def test_ranks_are_read_from_sorted_files_without_another_shuffle_of_the_rows(spark):
+    df = spark.range(1000).selectExpr("id", "if(id % 3 = 0, concat('g', id), 'hot') AS g", "cast(id AS decimal(18,2)) AS amount")
+    for ranked in (rank_rows(df, [("id", True)]), rank_rows(df, [("id", True)], group=["g"], value="amount", running_col="run")):
+        plan = ranked._jdf.queryExecution().executedPlan().toString()
+        join = plan.index("BroadcastHashJoin")
+        assert plan.count("BroadcastHashJoin") == 1 and "SortMergeJoin" not in plan
+        # The side of the rows is the scan alone; shuffles belong to the small table of carried counts.
+        rows_side = plan[join:plan.index("BroadcastExchange")]
+        assert "FileScan parquet" in rows_side and "Exchange" not in rows_side.replace("BroadcastHashJoin", "")
+
+
+def test_ranking_an_empty_table_keeps_its_columns(spark):
+    df = spark.createDataFrame([], "g string, id long, amount decimal(18,2)")
+    got = rank_rows(df, [("id", False)], group=["g"], value="amount", running_col="run")
+    assert got.columns == ["g", "id", "amount", "rank", "run"] and got.count() == 0
+    assert rank_rows(df, [("id", False)]).count() == 0
