@@ -3,7 +3,8 @@
 An upload is one row ``(file_id, file_name, uploaded_at, content)``.  Decoding
 is the only step that needs Python: ``mapInPandas`` turns each file's bytes into
 raw text cells, streaming its rows out in batches, and every typing and
-validation rule afterwards is a Spark expression.
+validation rule afterwards is a Spark expression.  CSV files that lie in storage
+need no Python: Spark's own reader takes them.
 
 Rules:
 
@@ -26,7 +27,9 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import functools
 import io
+import operator
 import re
 import sys
 import zipfile
@@ -36,7 +39,7 @@ from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendgrid.functions.text import strip_edges
@@ -247,18 +250,69 @@ def decode_uploads(uploads: DataFrame, partitions: int | None = None) -> DataFra
             .mapInPandas(_decode_partition, RAW_SCHEMA))
 
 
-def read_ledger_files(spark, paths) -> DataFrame:
+CSV_NAMES = "*.[cC][sS][vV]"
+#: Every name that doesn't end in ".csv": it is shorter, or differs in one of the last four characters.
+OTHER_NAMES = "{?,??,???,*[^vV],*[^sS]?,*[^cC]??,*[^.]???}"
+
+
+def _csv_lines(spark: SparkSession, paths: str | list[str], columns: list[str]) -> DataFrame:
+    """All lines of CSV files as text cells, with their file and their order in it; ``_record`` is the text of a line of another width."""
+    reader = (spark.read.schema(", ".join(f"{c} string" for c in [*columns, "_record"]))
+              .option("columnNameOfCorruptRecord", "_record").option("columnPruning", False)
+              .option("pathGlobFilter", CSV_NAMES).option("multiLine", True).option("lineSep", "\n").option("escape", '"'))
+    return reader.csv(paths).select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_line"))
+
+
+def read_csv_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Raw cells of the CSV files among ``paths``, in any mix of layouts, by Spark's own reader.
+
+    Gives what :func:`decode_uploads` gives for the same files, with two differences: empty lines before the header are
+    skipped, and a carriage return at the end of a cell is dropped.  A first pass finds the widest header.
+    Quoted cells may hold line breaks, so one task reads a file from start to end; its rows stay together.
+    """
+    lines = _csv_lines(spark, paths, ["_first"])
+    headers = lines.groupBy("_file").agg(F.min_by(F.concat_ws(",", "_first", "_record"), "_line").alias("text"))
+    width = headers.agg(F.max(F.length(F.regexp_replace("text", "[^,]", "")))).first()[0] or 0
+
+    names = [f"_c{i}" for i in range(width + 1)]
+    cells = F.array(*(F.coalesce(F.regexp_replace(c, r"\r$", ""), F.lit("")) for c in names))
+    in_file = Window.partitionBy("_file").orderBy("_line").rowsBetween(Window.unboundedPreceding, 0)
+    filled = F.exists("cells", lambda cell: cell != "")
+    rows = (_csv_lines(spark, paths, names).select("_file", "_line", cells.alias("cells"))
+            .select("*", F.first("cells").over(in_file).alias("header"), F.count(F.lit(1)).over(in_file).alias("_place"),
+                    F.count_if(filled).over(in_file).alias("_filled"))
+            .where((F.col("_place") == 1) | filled))
+
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", CSV_NAMES).load(paths)
+             .select(F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"),
+                     F.col("modificationTime").alias("uploaded_at"), F.col("_metadata.file_path").alias("_file")))
+    marker = F.coalesce(F.col("_place"), F.lit(1)) == 1  # the header's line, or a file without lines
+
+    def has(name: str) -> Column:
+        return F.coalesce(F.array_contains("header", name), F.lit(False))
+
+    accepted = functools.reduce(operator.and_, map(has, REQUIRED))
+    given = {name: F.when(~marker & has(name), F.get("cells", F.array_position("header", name).cast("int") - 1)) for name in FIELDS}
+    return files.join(rows, "_file", "left").where(marker | accepted).select(
+        "file_id", "file_name", "uploaded_at", F.when(accepted, LOADED).otherwise(REJECTED).alias("status"),
+        F.when(~accepted, MISSING).alias("reason"), *((accepted & has(name)).alias(flag) for name, flag in
+                                                     zip(OPTIONAL, ("has_vendor", "has_start", "has_end"))),
+        F.when(~marker, F.col("_filled") - 1).cast("int").alias("row_num"),
+        *(given[name].alias(field) for name, field in FIELDS.items()))
+
+
+def read_ledger_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Raw cells of ledger files (CSV or workbooks) read from storage paths or folders.
 
-    Files are read with Spark's ``binaryFile`` source and decoded exactly like
+    CSV files go through :func:`read_csv_files`, all others are decoded exactly like
     uploads; ``file_name`` is the file's path, ``uploaded_at`` its modification
     time and ``file_id`` a stable hash of the path.  Pass the result to
     :func:`typed_rows` and :func:`load_diagnostics`.
     """
-    files = spark.read.format("binaryFile").load(paths)
-    return decode_uploads(files.select(
+    others = spark.read.format("binaryFile").option("pathGlobFilter", OTHER_NAMES).load(paths)
+    return read_csv_files(spark, paths).unionByName(decode_uploads(others.select(
         F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"),
-        F.col("modificationTime").alias("uploaded_at"), "content"))
+        F.col("modificationTime").alias("uploaded_at"), "content")))
 
 
 def _blank_to_null(c: str) -> Column:

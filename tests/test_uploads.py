@@ -210,3 +210,28 @@ def test_money_is_rounded_once(spark):
     from spendgrid.functions.money import money_text
     row = spark.range(1).select(money_text(F.lit(1.00496)).alias("a"), money_text(F.lit(-2.005).cast("decimal(10,3)")).alias("b")).first()
     assert tuple(row) == ("$1.00", "$-2.01")
+
+
+def test_csv_files_read_by_spark_equal_decoded_uploads(spark, tmp_path):
+    # Files made up for the test, some damaged on purpose.
+    header = b"Project,Expense,Budget Line,Amount,Date"
+    files = {
+        "plain file.csv": header + b"\nA,x,L,1,2024-01-01\n\n,,,,\nB,y,L,2,2024-01-02\n",
+        "wide.CSV": b'\xef\xbb\xbfNote,"Two\r\nlines",Date,Vendor Name,Amount,Budget Line,Expense,Project,Start Date\r\n'
+                    b'n,m,2024-01-01, V ,"1,000",L,"say ""hi"", then\r\nleave",A,\r\nshort,row\r\n,,,,5,,5" pipe,B,2024-01-01,more,cells\r\n,,,,7,,z,C,"2024-01-02"\r\n',
+        "no amount.csv": b"Project,Expense,Budget Line,Date\nA,x,L,2024-01-01\n",
+        "headed.csv": header, "empty.csv": b"", "csv": header, "notes.txt": b"text", "book.xlsx": b"no workbook",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    stored = spark.read.format("binaryFile").load(str(tmp_path))
+    decoded = uploads.decode_uploads(stored.selectExpr("xxhash64(path) AS file_id", "path AS file_name", "modificationTime AS uploaded_at", "content"))
+    read = uploads.read_ledger_files(spark, str(tmp_path))
+    assert read.columns == decoded.columns
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    assert rows(read) == rows(decoded)
+    csv_plan = uploads.read_csv_files(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in csv_plan and "MapInPandas" not in csv_plan
