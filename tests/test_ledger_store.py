@@ -4,6 +4,7 @@ All uploads here are made up for the test.
 """
 
 import datetime as dt
+import re
 import tempfile
 
 import pytest
@@ -106,3 +107,37 @@ def test_jobs_read_the_saved_ledger_if_told_so(spark, tables):
     finally:
         spark.conf.unset("spendgrid.ledger")
     assert found == {("P1", 102), ("P2", 4), ("P3", 6)}
+
+
+def test_only_entries_that_may_have_copies_are_compared_whole(spark, tables):
+    amounts = ledger_store.one_row_per_entry(read_ledger(spark, tables)).agg({"amount": "sum"})
+    read = re.findall(r"ReadSchema: (struct<[^>]*>)", amounts._jdf.queryExecution().executedPlan().toString())
+    assert "struct<entry_id:bigint,amount:decimal(18,2)>" in read and amounts.first()[0] == 18
+
+
+@pytest.mark.parametrize("word_bits", [1, 20])
+def test_copies_are_dropped_however_many_entries_share_a_bit(spark, monkeypatch, word_bits):
+    monkeypatch.setattr(ledger_store, "REPEAT_WORD_BITS", word_bits)
+    rows = [{"entry_id": i, "row_num": i, "project": None if i % 7 else "P"} for i in range(1, 400)]
+    odd = [{"entry_id": None, "row_num": n} for n in (1, 2, 2)]
+    found = ledger_store.one_row_per_entry(ledger(spark, rows + rows[::9] + rows[::90] + odd))
+    plain = ledger(spark, rows + odd[:2])
+    assert found.exceptAll(plain).isEmpty() and plain.exceptAll(found).isEmpty()
+
+
+def test_saved_rows_are_not_shuffled_to_load_uploads(spark, small_tables, tmp_path, monkeypatch):
+    plans, write = [], ledger_store._write_rows
+
+    def noted(rows, base):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, base)
+
+    monkeypatch.setattr(ledger_store, "_write_rows", noted)
+    spark.conf.set("spendgrid.storage.dir", str(tmp_path))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # small beside this ledger, as it is beside a large one
+    try:
+        loading.refresh_ledger_snapshot(spark, small_tables)
+    finally:
+        spark.conf.unset("spendgrid.storage.dir")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(plans) == 2 and re.search(r"BroadcastHashJoin \[source_file[^\n]*LeftAnti", plans[1])
