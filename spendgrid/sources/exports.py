@@ -8,6 +8,9 @@ from pyspark.sql import types as T
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+#: Rows of a CSV part, at most.
+PART_ROWS = 250_000
+
 # Options that keep text exactly as it is: no trimming, quotes doubled, nulls empty.
 CSV_OPTIONS = {
     "header": "false",
@@ -43,11 +46,14 @@ def as_text(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of UTF-8 CSV parts that, joined in name order, are one file with one header line."""
+    """Write ``df`` as a folder of UTF-8 CSV parts that, joined in name order, are one file with one header line.
+
+    Quoted cells may hold line breaks, so a part is read by one task; parts of ``PART_ROWS`` rows keep that task small.
+    """
     text = as_text(df)
     # Spark names the parts by their place in the union, so the header line comes first.
     header = df.sparkSession.createDataFrame([tuple(text.columns)], text.schema)
-    header.union(text).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    header.union(text).write.mode("errorifexists").options(**CSV_OPTIONS).option("maxRecordsPerFile", PART_ROWS).csv(path)
 
 
 _EMPTY_MARK = "\u0001empty\u0001"

@@ -156,3 +156,15 @@ def test_upload_stream_keeps_the_latest_accepted_upload_per_name(spark):
     ledger_stream.run_uploads(ledger_stream.upload_stream(spark, f"{folder}/landing/*", 10), f"{folder}/out", f"{folder}/rejected", f"{folder}/ck").awaitTermination()
     assert sorted((r.file_name, r.row_num, r.expense) for r in ledger_stream.current_rows(spark, f"{folder}/out").collect()) == got
     assert spark.read.parquet(f"{folder}/rejected").count() == 1
+
+
+def test_csv_parts_stay_small_and_join_into_one_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "PART_ROWS", 10)
+    df = ledger(spark, [{"expense": f"line {i}\nbreak"} for i in range(35)]).coalesce(1)
+    exports.write_csv(df, str(tmp_path / "csv"))
+    parts = [open(p, encoding="utf-8").read() for p in sorted(glob.glob(str(tmp_path / "csv" / "part-*")))]
+    assert max(part.count("line ") for part in parts) == 10
+    text = "".join(parts)
+    assert text.startswith("entry_id,source_file,") and text.count("entry_id") == 1
+    back = exports.read_csv_text(spark, str(tmp_path / "csv"), LEDGER_COLUMNS)
+    assert sorted(r.expense for r in back.collect()) == sorted(f"line {i}\nbreak" for i in range(35))
