@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendgrid import session
 from spendgrid.functions import money, periods
 from spendgrid.functions.text import vendor_key
 from spendgrid.operators.ranking import rank_rows
@@ -84,9 +85,10 @@ def unusual_expenses(ledger: DataFrame, factor: float = 20) -> DataFrame:
     counted = ledger.where(F.col("budget_line").isNotNull() & (F.col("amount") != 0)).select("*", size.alias("size"))
     sizes = counted.groupBy("budget_line", "size").agg(F.count("*").alias("n"))
     ranked = rank_rows(sizes, [("size", False)], group=["budget_line"], value="n", running_col="upto", running_type="long")
-    totals = sizes.groupBy("budget_line").agg(F.sum("n").alias("all"))
+    totals = ranked.groupBy("budget_line").agg(F.max("upto").alias("all"))
     usual = ranked.join(totals, "budget_line").where(2 * F.col("upto") >= F.col("all")).groupBy("budget_line").agg(F.min("size").alias("usual_size"))
-    found = counted.join(usual, "budget_line").where(F.col("size") > F.lit(factor) * F.col("usual_size"))
+    # Once written, the table's size is known, so the ledger isn't shuffled to meet a few budget lines.
+    found = counted.join(session.stored(usual, "usual-sizes"), "budget_line").where(F.col("size") > F.lit(factor) * F.col("usual_size"))
     return found.select("entry_id", "source_file", "row_num", "project", "budget_line", "vendor", "amount", "txn_date",
                         F.col("usual_size").cast("decimal(18,2)").alias("usual_size"), money.ratio("size", "usual_size").alias("times"))
 

@@ -1,12 +1,14 @@
 """Reviews of the ledger on hand-worked rows. All names, files and amounts are made up for the test."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
 from ledgers import ledger
 
 from spendgrid.operators import reviews
+from spendgrid.plans import reviewing
 from spendgrid.sources import uploads
 from spendgrid.sources.tables import UPLOAD_SCHEMA
 
@@ -60,3 +62,14 @@ def test_names_are_unified_once_and_for_all(spark):
     unified = reviews.with_unified_names(df, variants)
     assert unified.columns == df.columns and unified.count() == df.count() and reviews.name_variants(unified).isEmpty()
     assert {r.project for r in unified.collect()} == {"CAFÉ NORD", "R&D A/B", "R&D A B", " ", "", None, "Solo "}
+
+
+@pytest.mark.parametrize("job, key", [("unusual_expense_review", "budget_line")])
+def test_the_ledger_is_not_shuffled_to_meet_a_small_table(spark, small_tables, job, key):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # small beside this ledger, as it is beside a large one
+    try:
+        plan = getattr(reviewing, job)(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joined = {"budget_line": r"\[budget_line", "source_file": r"\[file_name"}[key]
+    assert re.search(rf"BroadcastHashJoin {joined}[^\n]*Inner", plan) and not re.search(rf"SortMergeJoin[^\n]*{joined}[^\n]*Inner", plan)
