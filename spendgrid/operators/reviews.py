@@ -38,7 +38,8 @@ def reupload_changes(stored: DataFrame, uploaded: DataFrame, accepted: DataFrame
     turn = lambda file_id, before, after: F.struct(file_id.alias("compared"), F.lit(before).alias("was"), F.lit(after).alias("is"))
     own = uploaded.select("file_id", *EXPENSE).join(versions, "file_id").select(
         "file_name", *EXPENSE, F.inline(F.array(turn(F.when(replaces, F.col("file_id")), 0, 1), turn(F.col("next"), 1, 0))))
-    first = versions.where("before is null and in_ledger").select("file_name", F.col("file_id").alias("compared"))
+    # Once written, the table's size is known, so the ledger isn't shuffled to meet the few files that were corrected.
+    first = session.stored(versions.where("before is null and in_ledger").select("file_name", F.col("file_id").alias("compared")), "corrected-files")
     old = stored.withColumnRenamed("source_file", "file_name").join(first, "file_name").select(
         "file_name", *EXPENSE, "compared", F.lit(1).alias("was"), F.lit(0).alias("is"))
     rows = own.union(old).where("compared is not null").withColumn("vendor", vendor_key("vendor"))

@@ -64,7 +64,7 @@ def test_names_are_unified_once_and_for_all(spark):
     assert {r.project for r in unified.collect()} == {"CAFÉ NORD", "R&D A/B", "R&D A B", " ", "", None, "Solo "}
 
 
-@pytest.mark.parametrize("job, key", [("unusual_expense_review", "budget_line")])
+@pytest.mark.parametrize("job, key", [("unusual_expense_review", "budget_line"), ("reupload_changes", "source_file")])
 def test_the_ledger_is_not_shuffled_to_meet_a_small_table(spark, small_tables, job, key):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # small beside this ledger, as it is beside a large one
     try:
