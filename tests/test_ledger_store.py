@@ -141,3 +141,9 @@ def test_saved_rows_are_not_shuffled_to_load_uploads(spark, small_tables, tmp_pa
         spark.conf.unset("spendgrid.storage.dir")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert len(plans) == 2 and re.search(r"BroadcastHashJoin \[source_file[^\n]*LeftAnti", plans[1])
+
+
+def test_a_larger_ledger_takes_more_tasks_to_count_ids(spark, monkeypatch):
+    monkeypatch.setattr(ledger_store, "IDS_PER_TASK", 3)
+    rows = ledger_store.one_row_per_entry(ledger(spark, [{"entry_id": i} for i in range(13)]))
+    assert re.search(r"hashpartitioning\(entry_id#\d+L, 5\)", rows._jdf.queryExecution().executedPlan().toString()) and rows.count() == 13
