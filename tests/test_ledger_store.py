@@ -9,6 +9,7 @@ import tempfile
 
 import pytest
 from ledgers import ledger
+from pyspark.sql import DataFrameWriter
 from rowcompare import compare
 
 from spendgrid.operators import filters, forecast, hierarchy, summaries, trends
@@ -147,3 +148,17 @@ def test_a_larger_ledger_takes_more_tasks_to_count_ids(spark, monkeypatch):
     monkeypatch.setattr(ledger_store, "IDS_PER_TASK", 3)
     rows = ledger_store.one_row_per_entry(ledger(spark, [{"entry_id": i} for i in range(13)]))
     assert re.search(r"hashpartitioning\(entry_id#\d+L, 5\)", rows._jdf.queryExecution().executedPlan().toString()) and rows.count() == 13
+
+
+def test_saved_rows_are_written_without_a_sort_by_year(spark, tables, monkeypatch):
+    conf, side_by_side, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **kwargs):
+        if "/rows/batch=" in path:
+            side_by_side.append(int(spark.conf.get(conf)))
+        return write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    before = spark.conf.get(conf)
+    loading.refresh_ledger_snapshot(spark, tables)
+    assert len(side_by_side) == 2 and min(side_by_side) >= 10 and spark.conf.get(conf) == before
