@@ -106,6 +106,8 @@ def _tidied(names: DataFrame) -> DataFrame:
     def lower(spellings: pd.Series) -> pd.Series:
         return spellings.map(lambda s: unicodedata.normalize("NFC", s.lower()))
 
+    # Spark moves a filter on a deterministic function of a grouping key below the grouping, to each row of the ledger.
+    tidy = tidy.asNondeterministic()
     return names.withColumn("tidy", tidy("spelling")).withColumn("meaning", lower("tidy"))
 
 
@@ -126,8 +128,11 @@ def name_variants(ledger: DataFrame) -> DataFrame:
 
 def with_unified_names(ledger: DataFrame, variants: DataFrame) -> DataFrame:
     """``ledger`` with each listed spelling replaced by its name; all else is unchanged."""
+    changed = variants.where("spelling != name")
+
     def rename(rows: DataFrame, column: str) -> DataFrame:
-        names = variants.where(F.col("dimension") == column).select(F.col("spelling").alias(column), F.col("name").alias("_name"))
-        return rows.join(names, column, "left").withColumn(column, F.coalesce("_name", column)).drop("_name")
+        names = changed.where(F.col("dimension") == column).select(F.col("spelling").alias(column), F.col("name").alias("_name"))
+        # Once written, the size of each list is known, so the ledger isn't shuffled to meet a short one.
+        return rows.join(session.stored(names, "unified-names"), column, "left").withColumn(column, F.coalesce("_name", column)).drop("_name")
 
     return reduce(rename, NAMED, ledger).select(ledger.columns)

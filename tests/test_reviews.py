@@ -73,3 +73,16 @@ def test_the_ledger_is_not_shuffled_to_meet_a_small_table(spark, small_tables, j
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     joined = {"budget_line": r"\[budget_line", "source_file": r"\[file_name"}[key]
     assert re.search(rf"BroadcastHashJoin {joined}[^\n]*Inner", plan) and not re.search(rf"SortMergeJoin[^\n]*{joined}[^\n]*Inner", plan)
+
+
+def test_names_are_tidied_once_a_spelling_not_once_a_row(spark):
+    plan = reviews.name_variants(ledger(spark, [{}]))._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.rindex("ArrowEvalPython") < plan.rindex("Aggregate [dimension")
+
+
+def test_the_ledger_stays_in_place_to_get_its_unified_names(spark):
+    variants = spark.createDataFrame([("vendor", "acme", "Acme"), ("vendor", "Acme", "Acme")], "dimension string, spelling string, name string")
+    unified = reviews.with_unified_names(ledger(spark, [{"vendor": v} for v in ("acme", "Acme", "Other", None)]), variants)
+    plan = unified._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
+    assert sorted(str(r.vendor) for r in unified.collect()) == ["Acme", "Acme", "None", "Other"]
