@@ -162,3 +162,8 @@ def test_saved_rows_are_written_without_a_sort_by_year(spark, tables, monkeypatc
     before = spark.conf.get(conf)
     loading.refresh_ledger_snapshot(spark, tables)
     assert len(side_by_side) == 2 and min(side_by_side) >= 10 and spark.conf.get(conf) == before
+
+
+def test_saved_rows_are_packed_tightly(spark, tables):
+    files = loading.refresh_ledger_snapshot(spark, tables).inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
