@@ -167,3 +167,13 @@ def test_saved_rows_are_written_without_a_sort_by_year(spark, tables, monkeypatc
 def test_saved_rows_are_packed_tightly(spark, tables):
     files = loading.refresh_ledger_snapshot(spark, tables).inputFiles()
     assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
+@pytest.mark.parametrize("word_bits", [1, 20])
+def test_only_what_uploads_may_change_is_added_up_again(spark, tables, monkeypatch, word_bits):
+    monkeypatch.setattr(ledger_store, "REPEAT_WORD_BITS", word_bits)
+    rows = loading.refresh_ledger_snapshot(spark, tables)
+    summary, plain = ledger_store.current_summary(spark, ledger_store.open_ledger(spark, tables)), ledger_store.summarize(rows)
+    assert sorted(map(str, summary.collect())) == sorted(map(str, plain.collect()))
+    kept = summary._jdf.queryExecution().optimizedPlan().toString().split("Union")[1].split("Aggregate [project")[0]
+    assert "Relation [project" in kept and "Repartition" not in kept
