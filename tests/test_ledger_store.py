@@ -177,3 +177,16 @@ def test_only_what_uploads_may_change_is_added_up_again(spark, tables, monkeypat
     assert sorted(map(str, summary.collect())) == sorted(map(str, plain.collect()))
     kept = summary._jdf.queryExecution().optimizedPlan().toString().split("Union")[1].split("Aggregate [project")[0]
     assert "Relation [project" in kept and "Repartition" not in kept
+
+
+def test_a_larger_ledger_takes_more_tasks_to_sum_up(spark, tables, monkeypatch):
+    plans, write = [], ledger_store._write_summary
+
+    def noted(parts, base):
+        plans.append(parts._jdf.queryExecution().executedPlan().toString())
+        return write(parts, base)
+
+    monkeypatch.setattr(ledger_store, "_write_summary", noted)
+    monkeypatch.setattr(ledger_store, "SUMMARY_ROWS_PER_TASK", 2)
+    assert loading.dedupe_reloaded_entries(spark, tables).count() == 9
+    assert re.search(r"hashpartitioning\(project#\d+, budget_line#\d+, txn_date#\d+, 5\)", plans[0])
